@@ -107,6 +107,19 @@ def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
 
 
+def table_partitions(spark: SparkSession, name: str) -> dict[int, list[str]]:
+    """Catalog partitions of a raw table: month -> load ids.
+
+    One entry per load and month, so the listing follows the number of loads
+    (hourly runs), not the data volume.
+    """
+    months: dict[int, list[str]] = {}
+    for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect():
+        spec = dict(part.split("=", 1) for part in row[0].split("/"))
+        months.setdefault(int(spec[PARTITION_KEY]), []).append(spec[LOAD_KEY])
+    return months
+
+
 def apply_retention(spark: SparkSession, name: str, as_of, rewrite_root: str) -> DataFrame:
     """Enforce the two-year lifetime on the catalog table ``name``.
 
@@ -119,10 +132,11 @@ def apply_retention(spark: SparkSession, name: str, as_of, rewrite_root: str) ->
     table = spark.table(name)
     plan = retention_plan(table, as_of).cache()
     actions = {r.yyyymm: r.action for r in plan.select("yyyymm", "action").collect()}
+    partitions = table_partitions(spark, name)
     rewrite = sorted(m for m, a in actions.items() if a == "rewrite")
-    drop = sorted(m for m, a in actions.items() if a == "drop")
+    written: set[tuple[int, str]] = set()
+    target = f"{rewrite_root.rstrip('/')}/retention={uuid.uuid4().hex}"
     if rewrite:
-        target = f"{rewrite_root.rstrip('/')}/retention={uuid.uuid4().hex}"
         kept = (table.where(F.col(PARTITION_KEY).isin(rewrite))
                 .where(is_kept(F.col("timestamp"), as_of)))
         (kept.repartition(PARTITION_KEY, LOAD_KEY)
@@ -130,17 +144,15 @@ def apply_retention(spark: SparkSession, name: str, as_of, rewrite_root: str) ->
          .write.partitionBy(PARTITION_KEY, LOAD_KEY).parquet(target))
         written = {(r[PARTITION_KEY], r[LOAD_KEY]) for r in
                    spark.read.parquet(target).select(PARTITION_KEY, LOAD_KEY).distinct().collect()}
-        existing = {(r[PARTITION_KEY], r[LOAD_KEY]) for r in
-                    table.where(F.col(PARTITION_KEY).isin(rewrite))
-                    .select(PARTITION_KEY, LOAD_KEY).distinct().collect()}
-        for month, load in sorted(existing):
+    for month, action in sorted(actions.items()):
+        if action == "keep":
+            continue
+        for load in partitions.get(month, []):
             spec = f"{PARTITION_KEY}={month}, {LOAD_KEY}='{load}'"
-            if (month, load) in written:
+            if action == "rewrite" and (month, load) in written:
                 location = f"{target}/{PARTITION_KEY}={month}/{LOAD_KEY}={load}"
                 spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{location}'")
             else:
                 spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({spec})")
-    for month in drop:
-        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({PARTITION_KEY}={month})")
     spark.catalog.refreshTable(name)
     return plan
