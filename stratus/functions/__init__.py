@@ -5,12 +5,12 @@ from stratus.functions.time import (
     shift_years, ts_lit, utc_date, utc_hour, year_month,
 )
 from stratus.functions.weather import (
-    DATA_SOURCE, fahrenheit, humidity_category, is_daytime, mentions,
-    round_half_up, temp_category, temperature_category,
+    DATA_SOURCE, exact, fahrenheit, humidity_category, is_daytime, mean_half_up,
+    mentions, round_half_up, temp_category, temperature_category,
 )
 
 __all__ = [
-    "DATA_SOURCE", "as_date", "as_utc", "day_bounds", "fahrenheit",
+    "DATA_SOURCE", "as_date", "exact", "mean_half_up", "as_utc", "day_bounds", "fahrenheit",
     "hour_start", "humidity_category", "is_daytime", "mentions",
     "parse_event_time", "plus_years", "round_half_up", "shift_years",
     "temp_category", "temperature_category", "ts_lit", "utc_date", "utc_hour",

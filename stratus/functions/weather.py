@@ -58,6 +58,34 @@ def round_half_up(value: Column, digits: int = 2) -> Column:
     return F.floor(value * scale + 0.5) / scale
 
 
+# Readings are summed as decimal(20, 10): exact for values with up to ten
+# decimals, and sums stay within decimal(30, 10), whose products below keep
+# all ten decimals (Spark narrows the scale only past 38 digits).
+EXACT_TYPE = "decimal(20,10)"
+EXACT_SUM_TYPE = "decimal(30,10)"
+
+
+def exact(value: Column) -> Column:
+    """A reading as an exact decimal, so sums do not depend on their order."""
+    return value.cast(EXACT_TYPE)
+
+
+def mean_half_up(total: Column, count: Column, digits: int = 2) -> Column:
+    """floor(total / count * 10^d + 0.5) / 10^d, computed exactly.
+
+    ``total`` is an exact decimal sum and ``count`` the number of values. The
+    floor is the integer division of (2 * 10^d * total + count) by
+    (2 * count), so a mean lying exactly on a half rounds up whatever order
+    the values were added in.
+    """
+    scale = F.lit(2 * 10 ** digits).cast("decimal(9,0)")
+    numerator = total.cast(EXACT_SUM_TYPE) * scale + count
+    denominator = count * 2
+    quotient = F.call_function("div", numerator, denominator)
+    floored = F.when((numerator < 0) & (numerator % denominator != 0), quotient - 1).otherwise(quotient)
+    return F.when(count > 0, floored / 10 ** digits)
+
+
 def mentions(text: Column, pattern: str) -> Column:
     """Case-sensitive substring test."""
     return text.contains(pattern)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.time import ts_lit, utc_date
 from stratus.functions.weather import (
-    humidity_category, mentions, round_half_up, temperature_category,
+    EXACT_SUM_TYPE, exact, humidity_category, mean_half_up, mentions, temperature_category,
 )
 
 
@@ -56,10 +56,12 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
 
     Two stages: a (city, date) aggregation shrinks the data to one row per
     city-day, then a city aggregation derives distinct-day counts, the
-    extreme days and the mean without any distinct aggregate.
+    extreme days and the mean without any distinct aggregate. Temperatures
+    are summed as exact decimals, so the half-up rounding of the mean is the
+    same however the rows are split across tasks.
     """
     per_day = obs.groupBy("city", utc_date(F.col("timestamp")).alias("date")).agg(
-        F.sum("temperature").alias("t_sum"),
+        F.sum(exact(F.col("temperature"))).alias("t_sum"),
         F.count("temperature").alias("t_count"),
         F.min("temperature").alias("t_min"),
         F.max("temperature").alias("t_max"),
@@ -67,7 +69,8 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
     )
     per_city = per_day.groupBy("city").agg(
         F.count("*").alias("days_analyzed"),
-        (F.sum("t_sum") / F.sum("t_count")).alias("mean"),
+        F.sum("t_sum").cast(EXACT_SUM_TYPE).alias("t_total"),
+        F.sum("t_count").alias("t_count"),
         F.min(F.struct("t_min", "date")).getField("date").alias("coldest_day"),
         F.min(F.struct((-F.col("t_max")).alias("neg_max"), "date")).getField("date").alias("warmest_day"),
         F.sum("rainy").alias("rainy_days"),
@@ -76,7 +79,7 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
     return per_city.select(
         "city",
         F.col("days_analyzed").cast("long").alias("days_analyzed"),
-        round_half_up(F.col("mean")).alias("avg_temperature"),
+        mean_half_up(F.col("t_total"), F.col("t_count")).alias("avg_temperature"),
         "coldest_day", "warmest_day",
         F.col("rainy_days").cast("long").alias("rainy_days"),
         F.col("distinct_rainy_days").cast("long").alias("distinct_rainy_days"),

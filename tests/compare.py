@@ -1,4 +1,9 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result.
+
+Floating-point values may differ in their last bits between engines (sums
+are added in different orders), so rows are matched after sorting on a
+coarse key and floats are compared with a small relative tolerance.
+"""
 
 from __future__ import annotations
 
@@ -23,15 +28,10 @@ def duckdb_rows(tables_dir: str, sql: str):
 
 
 def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, bool):
+    if value is None or isinstance(value, bool):
         return value
     if isinstance(value, (float, decimal.Decimal)):
-        value = float(value)
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
+        return float(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,8 +43,26 @@ def _norm(value):
     return value
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return "nan" if math.isnan(value) else round(value, 3)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), _coarse(v) if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows):
@@ -55,21 +73,26 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def diff_rows(got, want, limit: int = 5) -> list[str]:
+    got, want = normalized(got), normalized(want)
+    if len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)):
+        return []
+    problems = []
+    if len(got) != len(want):
+        problems.append(f"row count differs: spark={len(got)} sql={len(want)}")
+    coarse_got = Counter(tuple(_coarse(v) for v in r) for r in got)
+    coarse_want = Counter(tuple(_coarse(v) for v in r) for r in want)
+    missing = list((coarse_want - coarse_got).elements())
+    extra = list((coarse_got - coarse_want).elements())
+    problems.append(f"{len(missing)} rows only in sql, e.g. {missing[:limit]}")
+    problems.append(f"{len(extra)} rows only in spark, e.g. {extra[:limit]}")
+    return problems
+
+
 def diff(spark_df, tables_dir: str, sql: str, limit: int = 5) -> list[str]:
     """Differences between the Spark result and the SQL result (empty if equal)."""
     names, expected = duckdb_rows(tables_dir, sql)
     problems = []
     if list(spark_df.columns) != names:
         problems.append(f"columns differ: spark={spark_df.columns} sql={names}")
-    got = normalized(spark_rows(spark_df))
-    want = normalized(expected)
-    if len(got) != len(want):
-        problems.append(f"row count differs: spark={len(got)} sql={len(want)}")
-    got_count, want_count = Counter(got), Counter(want)
-    missing = sorted((want_count - got_count).elements(), key=_key)
-    extra = sorted((got_count - want_count).elements(), key=_key)
-    if missing:
-        problems.append(f"{len(missing)} rows only in sql, e.g. {missing[:limit]}")
-    if extra:
-        problems.append(f"{len(extra)} rows only in spark, e.g. {extra[:limit]}")
-    return problems
+    return problems + diff_rows(spark_rows(spark_df), expected, limit)
