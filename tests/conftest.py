@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import sys
 import tempfile
@@ -67,5 +69,13 @@ def raw_row(city="A", timestamp="2024-02-01 00:00:00", temperature=0.0, humidity
     return tuple(values[f.name] for f in RAW_SCHEMA.fields)
 
 
+def physical_plan(df) -> str:
+    """The physical plan text, as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
+
+
 def raw_frame(spark, rows):
     return spark.createDataFrame(rows, RAW_SCHEMA)

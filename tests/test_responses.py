@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratus.operators.responses import flatten_responses, rejected_responses
 from stratus.plans.ingest import classified_runs, run_quality_report, run_reports
@@ -122,4 +121,3 @@ def test_messages_decode_field_by_field(spark):
         (0, 6, None, None, None, None, None, None),
         (0, 7, "Абакан ", None, None, None, None, noon),
     ]
-    assert F is not None
