@@ -11,6 +11,7 @@ has finished.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +82,18 @@ def run_quality_report(runs: DataFrame) -> DataFrame:
             .withColumn("passed", F.col("failures") == 0))
 
 
-def load_id_of(run_hour: F.Column) -> F.Column:
-    """Load id of a poll run: ``run-YYYYMMDDHH`` of its UTC hour."""
+def run_key_of(run_hour: F.Column) -> F.Column:
+    """Name of a poll run: ``run-YYYYMMDDHH`` of its UTC hour; names sort by hour."""
     day = utc_date(run_hour)
     return F.format_string("run-%04d%02d%02d%02d", F.year(day), F.month(day), F.dayofmonth(day),
                            utc_hour(run_hour))
 
 
+def run_key(run_hour) -> str:
+    """Python twin of :func:`run_key_of` for one run hour."""
+    return as_utc(run_hour).strftime("run-%Y%m%d%H")
+
+
 def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
     """Good rows of passing runs with ``ingested_at`` set, and ``run_hour`` kept."""
     failing = reports.where(~F.col("passed")).select("run_hour")
@@ -100,39 +106,82 @@ def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
             .select("run_hour", *RAW_NAMES))
 
 
+LEDGER_SCHEMA = ("run_hour timestamp, load_id string, state string, responses long, good long, "
+                 "rejected long, failed_rules array<string>, passed boolean, rows_written long, "
+                 "written_at timestamp")
+STARTED, DONE = "started", "done"
+
+
 @dataclass
 class IngestResult:
     reports: DataFrame      # one row per run judged
     rows_written: int
 
 
+def ledger_rows(df: DataFrame, state: str, written_at) -> DataFrame:
+    """Rows in the ledger's shape; columns ``df`` lacks are typed nulls."""
+    out = df.withColumns({"state": F.lit(state), "written_at": ts_lit(written_at)})
+    fields = [f.strip().split(" ", 1) for f in LEDGER_SCHEMA.split(",")]
+    return out.select(*[(F.col(n) if n in out.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
+
+
+def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) -> DataFrame:
+    """Judge the classified ``runs`` and write the passing ones to the raw table.
+
+    ``loads`` maps each ``run_hour`` to the ``load_id`` its rows are written
+    under (one row per run, so its size follows the calendar, not the data).
+    Every (month, load) folder written is replaced as a whole, so writing the
+    same runs under the same load again never duplicates rows.
+    Returns the run reports with their ``load_id``.
+    """
+    reports = run_reports(runs).join(F.broadcast(loads), "run_hour").checkpoint(eager=True)
+    rows = passing_rows(runs, reports, written_at).join(F.broadcast(loads), "run_hour")
+    append_load(rows, raw_path, F.col("load_id"))
+    return reports
+
+
 def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, written_at,
                 ledger_path: str | None = None, snapshot_path: str | None = None,
-                skip_done: bool = True) -> IngestResult:
-    """Judge every run in ``responses`` and write the passing ones.
+                skip_done: bool = True, load_id: str | None = None) -> IngestResult:
+    """Judge every run in ``responses`` and write the passing ones as one load.
 
     The classified rows are checkpointed to the shared folder once, so the
     gate and the write see the same rows and JSON is parsed a single time.
-    With a ledger, runs already reported there are skipped (restart safety),
-    and the reports of this call are appended to it afterwards.
+    With a ledger, the call is restartable: runs reported ``done`` are
+    skipped, and before writing, each new run is recorded as ``started``
+    under the load id it is written with. A run left ``started`` by an
+    interrupted call is redone under its recorded load id, which replaces
+    whatever that call managed to write.
     """
+    load_id = load_id or f"load-{uuid.uuid4().hex}"
     runs = classified_runs(responses)
-    ledger = _read_if_exists(spark, ledger_path) if ledger_path and skip_done else None
-    if ledger is not None:
-        # One row per finished run: bounded by the hours in the data, not its volume.
-        done = ledger.select("run_hour").distinct()
+    ledger = _read_if_exists(spark, ledger_path) if ledger_path else None
+    carried = None
+    if ledger is not None and skip_done:
+        done = ledger.where(F.col("state") == DONE).select("run_hour").distinct()
         runs = runs.join(F.broadcast(done), "run_hour", "left_anti")
+        carried = (ledger.where(F.col("state") == STARTED).join(F.broadcast(done), "run_hour", "left_anti")
+                   .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
     runs = runs.checkpoint(eager=True)
-    reports = run_reports(runs).checkpoint(eager=True)
-    rows = passing_rows(runs, reports, written_at)
-    append_load(rows, raw_path, load_id_of(F.col("run_hour")))
+    loads = runs.select("run_hour").distinct()
+    if carried is not None:
+        loads = (loads.join(F.broadcast(carried), "run_hour", "left")
+                 .select("run_hour", F.coalesce("carried_load", F.lit(load_id)).alias("load_id")))
+    else:
+        loads = loads.withColumn("load_id", F.lit(load_id))
+    loads = loads.checkpoint(eager=True)
+    if ledger_path:
+        ledger_rows(loads.where(F.col("load_id") == load_id), STARTED, written_at) \
+            .write.mode("append").parquet(ledger_path)
+    reports = write_runs(runs, loads, raw_path, written_at)
     if snapshot_path:
-        snapshot = current_snapshot(rows.drop("run_hour"), written_at)
+        written_rows = passing_rows(runs, reports, written_at).drop("run_hour")
+        snapshot = current_snapshot(written_rows, written_at)
         snapshot.withColumn("written_at", ts_lit(written_at)).write.mode("append").parquet(snapshot_path)
     if ledger_path:
-        reports.withColumn("written_at", ts_lit(written_at)).write.mode("append").parquet(ledger_path)
+        ledger_rows(reports, DONE, written_at).write.mode("append").parquet(ledger_path)
     written = reports.agg(F.sum("rows_written")).first()[0] or 0
-    return IngestResult(reports=reports, rows_written=int(written))
+    return IngestResult(reports=reports.select(*RUN_REPORT_NAMES), rows_written=int(written))
 
 
 def batch_ingest(spark: SparkSession, responses: DataFrame, run_hour, as_of, raw_path: str,
@@ -140,17 +189,17 @@ def batch_ingest(spark: SparkSession, responses: DataFrame, run_hour, as_of, raw
     """Ingest the one poll run whose responses landed in [run_hour, run_hour + 1h)."""
     start = as_utc(run_hour)
     run = between_instants(responses, start, start + dt.timedelta(hours=1), "fetched_at")
+    key = run_key(start)
     return ingest_runs(spark, run, raw_path, as_of, ledger_path=ledger_path,
-                       snapshot_path=snapshot_path, skip_done=False)
+                       snapshot_path=snapshot_path, skip_done=False, load_id=key)
 
 
 def backfill(spark: SparkSession, responses: DataFrame, raw_path: str, ledger_path: str,
              written_at=None) -> IngestResult:
     """Ingest every landed response as the run it belongs to, each gated alone.
 
-    A restarted backfill skips runs already in the ledger; a run interrupted
-    between its write and its ledger entry is written again, replacing its
-    own load rather than adding to it.
+    All runs are written as one load. A restarted backfill skips runs the
+    ledger reports done and redoes interrupted ones under their own load id.
     """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
     return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path)

@@ -2,15 +2,19 @@
 
 Responses arrive as a file stream in landing order. Every micro-batch:
 
-1. classifies its responses and stores them as pending rows under its
-   batch id (a replayed batch replaces its own pending rows);
-2. finds the runs that are complete: runs earlier than the newest run hour
-   seen so far, which received rows in this batch or were not judged yet;
-3. judges those runs on all of their pending rows and writes the passing
-   ones as loads of the raw table (one load per run, replaced on replay),
-   then records the run reports in the ledger under the batch id.
-
-A run is therefore judged once the next run has started landing. When a
+1. classifies its responses once and stores them as pending rows under its
+   batch id, with the rejected ones and a per-run row count (a replayed
+   batch replaces its own folders);
+2. finds the runs that are due: runs not judged yet that are older than the
+   newest run seen so far, since a run is complete once the next one lands;
+3. judges the due runs on all their pending rows and writes the passing
+   ones to the raw table as this batch's load, then records the run reports
+   in the ledger under the batch id.
+
+Writing a batch's runs as one load (``batch-N``) keeps the number of raw
+table folders proportional to the number of micro-batches, and a replayed
+batch rewrites exactly its own load. Responses that land for a run already
+judged are kept aside as late instead of changing a published run. When a
 source is drained (``available_now``), :func:`flush` judges the last runs.
 Progress lives in the stream checkpoint, so a restart resumes after the
 last committed batch without duplicate or missing rows.
@@ -26,24 +30,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.plans.ingest import classified_runs, load_id_of, passing_rows, run_reports
-from stratus.plans.storage import append_load
+from stratus.plans.ingest import DONE, classified_runs, ledger_rows, run_key_of, write_runs
 from stratus.streaming.sinks import BATCH_KEY
 
 
 @dataclass
 class IngestPaths:
     raw: str        # the raw observation table
-    pending: str    # classified responses, by run load id and batch id
+    pending: str    # classified responses, one folder per batch
     index: str      # per batch, the runs it touched and their row counts
     ledger: str     # run reports, one folder per batch
     rejects: str    # rejected responses with their reason, one folder per batch
+    late: str       # responses that landed after their run was judged
 
     @classmethod
     def under(cls, root: str, raw: str | None = None) -> "IngestPaths":
         root = root.rstrip("/")
         return cls(raw=raw or f"{root}/raw_weather", pending=f"{root}/pending", index=f"{root}/run_index",
-                   ledger=f"{root}/run_ledger", rejects=f"{root}/rejected")
+                   ledger=f"{root}/run_ledger", rejects=f"{root}/rejected", late=f"{root}/late")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -53,34 +57,39 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *keys: str) -> None:
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH_KEY, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys, BATCH_KEY).parquet(path))
+     .partitionBy(BATCH_KEY).parquet(path))
 
 
-def _loads(df: DataFrame | None, where=None) -> set[str]:
-    """Distinct run load ids of a small bookkeeping table."""
+def _keys(df: DataFrame | None, where=None) -> set[str]:
+    """Distinct run keys of a bookkeeping table (one row per run and batch)."""
     if df is None:
         return set()
     if where is not None:
         df = df.where(where)
-    return {r.load_id for r in df.select("load_id").distinct().collect()}
+    return {r.run_key for r in df.select("run_key").distinct().collect()}
 
 
-def judge_runs(spark: SparkSession, paths: IngestPaths, loads: list[str], batch_id: int,
+def batch_load_id(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
+def judge_runs(spark: SparkSession, paths: IngestPaths, keys: list[str], batch_id: int,
                written_at=None) -> None:
-    """Judge the given runs (by load id) on all their pending rows and write
-    the passing ones."""
-    if not loads:
+    """Judge the runs named by ``keys`` on all their pending rows, write the
+    passing ones as this batch's load and record the reports."""
+    if not keys:
         return
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    runs = (spark.read.parquet(paths.pending).where(F.col("load_id").isin(loads))
-            .drop(BATCH_KEY, "load_id"))
-    reports = run_reports(runs).withColumn("load_id", load_id_of(F.col("run_hour"))).checkpoint(eager=True)
-    rows = passing_rows(runs, reports, written_at)
-    append_load(rows, paths.raw, load_id_of(F.col("run_hour")))
-    _overwrite_batch(reports.withColumn("written_at", F.lit(written_at)), paths.ledger, batch_id)
+    due = spark.createDataFrame([(k,) for k in keys], "run_key string")
+    runs = (spark.read.parquet(paths.pending).join(F.broadcast(due), "run_key")
+            .drop(BATCH_KEY, "run_key"))
+    loads = runs.select("run_hour").distinct().withColumn("load_id", F.lit(batch_load_id(batch_id)))
+    reports = write_runs(runs, loads, paths.raw, written_at)
+    ledger = ledger_rows(reports, DONE, written_at).withColumn("run_key", run_key_of(F.col("run_hour")))
+    _overwrite_batch(ledger, paths.ledger, batch_id)
 
 
 class IngestBatch:
@@ -91,32 +100,34 @@ class IngestBatch:
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         spark = responses.sparkSession
-        runs = (classified_runs(responses).withColumn("load_id", load_id_of(F.col("run_hour")))
+        runs = (classified_runs(responses).withColumn("run_key", run_key_of(F.col("run_hour")))
                 .checkpoint(eager=True))
         _overwrite_batch(runs.where(F.col("reject_reason").isNotNull())
                          .select("response_id", "city", "fetched_at", "run_hour", "reject_reason"),
                          self.paths.rejects, batch_id)
-        _overwrite_batch(runs, self.paths.pending, batch_id, "load_id")
-        _overwrite_batch(runs.groupBy("load_id").count(), self.paths.index, batch_id)
+        _overwrite_batch(runs.groupBy("run_key").count(), self.paths.index, batch_id)
         # The index and the ledger hold one row per run and batch: their size
-        # follows the calendar span, not the data volume. Load ids sort by hour.
+        # follows the calendar span, not the data volume. Run keys sort by hour.
         index = _read(spark, self.paths.index)
-        touched = _loads(index, F.col(BATCH_KEY) == batch_id)
-        loads = _loads(index)
-        if not loads:
-            return
-        newest = max(loads)
-        judged = _loads(_read(spark, self.paths.ledger), F.col(BATCH_KEY) < batch_id)
-        due = sorted(k for k in loads if k < newest and (k not in judged or k in touched))
+        touched = _keys(index, F.col(BATCH_KEY) == batch_id)
+        judged = _keys(_read(spark, self.paths.ledger), F.col(BATCH_KEY) < batch_id)
+        late = sorted(touched & judged)
+        if late:
+            _overwrite_batch(runs.where(F.col("run_key").isin(late)), self.paths.late, batch_id)
+        _overwrite_batch(runs.where(~F.col("run_key").isin(late)) if late else runs,
+                         self.paths.pending, batch_id)
+        known = _keys(index)
+        newest = max(known) if known else None
+        due = sorted(k for k in known - judged if k < newest)
         judge_runs(spark, self.paths, due, batch_id)
 
 
 def flush(spark: SparkSession, paths: IngestPaths, batch_id: int, written_at=None) -> None:
-    """Judge every pending run not judged yet, the newest included (use when
-    the source is drained and no later run will arrive)."""
-    loads = _loads(_read(spark, paths.index))
-    judged = _loads(_read(spark, paths.ledger))
-    judge_runs(spark, paths, sorted(loads - judged), batch_id, written_at)
+    """Judge every run not judged yet, the newest included (use when the
+    source is drained and no later run will arrive)."""
+    known = _keys(_read(spark, paths.index))
+    judged = _keys(_read(spark, paths.ledger))
+    judge_runs(spark, paths, sorted(known - judged), batch_id, written_at)
 
 
 def start_ingest(responses: DataFrame, paths: IngestPaths, checkpoint: str,

@@ -108,3 +108,18 @@ def test_backfill_restart_skips_finished_runs(spark, scratch):
     second = ingest.backfill(spark, responses, raw, ledger)
     assert second.rows_written == 1 and second.reports.count() == 1
     assert sorted(r.city for r in spark.read.parquet(raw).collect()) == ["City0", "City2"]
+
+
+def test_interrupted_backfill_is_redone_under_its_own_load(spark, scratch):
+    responses = _responses(spark, [(10, 5.0), (11, 6.0)])
+    raw, ledger = f"{scratch}/raw", f"{scratch}/ledger"
+    # An interrupted call: its intents are recorded and its rows written, but no run is done.
+    started = ingest.backfill(spark, responses, raw, ledger)
+    ledger_df = spark.read.parquet(ledger)
+    load = ledger_df.where("state = 'started'").select("load_id").first()[0]
+    ledger_df.where("state = 'started'").write.mode("overwrite").parquet(f"{scratch}/ledger2")
+    assert started.rows_written == 2
+    again = ingest.backfill(spark, responses, raw, f"{scratch}/ledger2")
+    assert again.rows_written == 2
+    loads = {r.load_id for r in spark.read.parquet(raw).select("load_id").distinct().collect()}
+    assert loads == {load} and spark.read.parquet(raw).count() == 2
