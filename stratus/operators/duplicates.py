@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from stratus.schemas import RAW_NAMES
 
+# Repeated keys are broadcast to the scan up to this many; beyond it both
+# sides are shuffled on the key instead.
+BROADCAST_KEY_LIMIT = 2_000_000
 
-def duplicate_keys(obs: DataFrame) -> DataFrame:
+
+def duplicate_keys(obs: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Per repeated (city, timestamp): copies, distinct versions, first and
     last write time.
 
-    The rows are hash-partitioned once by (city, timestamp). Both the
-    distinct-row count and the key count then run inside those partitions,
-    because a partitioning on the key satisfies grouping by any superset of it.
+    First only the narrow key columns are shuffled to find the repeated keys
+    (partial counts combine before the shuffle). Full rows are then fetched
+    for those keys alone: through a broadcast semi-join when their number is
+    within ``broadcast_limit`` (checked, not assumed), otherwise through a
+    shuffle on the key. The distinct-row count and the key count then run
+    inside the key partitioning, since a partitioning on the key satisfies
+    grouping by any superset of it.
     """
-    rows = obs.select(*RAW_NAMES).repartition("city", "timestamp")
-    versions = rows.groupBy(*RAW_NAMES).agg(F.count("*").alias("n"))
-    per_key = versions.groupBy("city", "timestamp").agg(
+    rows = obs.select(*RAW_NAMES)
+    repeated = (rows.groupBy("city", "timestamp").count().where(F.col("count") > 1)
+                .select("city", "timestamp").checkpoint(eager=True))
+    n_repeated = repeated.count()
+    keys = F.broadcast(repeated) if n_repeated <= broadcast_limit else repeated
+    copies = rows.join(keys, ["city", "timestamp"], "left_semi").repartition("city", "timestamp")
+    versions = copies.groupBy(*RAW_NAMES).agg(F.count("*").alias("n"))
+    return versions.groupBy("city", "timestamp").agg(
         F.sum("n").cast("long").alias("copies"),
         F.count("*").cast("long").alias("versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return per_key.where(F.col("copies") > 1)

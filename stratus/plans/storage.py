@@ -81,8 +81,10 @@ def publish_table(df: DataFrame, name: str, root: str,
     version = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
+        # Range partitioning on the partition and sort columns balances tasks
+        # even when the partition column has few values (e.g. years).
+        out = out.repartitionByRange(*partition_by, *sort_by)
+    if sort_by or partition_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("errorifexists")
     if partition_by:
