@@ -332,17 +332,13 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the raw table as inserts; return the current-weather table."""
+    """Stream the raw table as hourly inserts; return the current-weather table."""
     prepare_session(spark)
     root = new_job_dir(spark, "snapshot_stream")
     source = tables.stream_observations(spark, _path(tables_dir, "raw_weather"))
     snapshot_stream.start_snapshots(source, f"{root}/weather_current", f"{root}/checkpoint",
                                     available_now=True).awaitTermination()
-    try:
-        return snapshot_stream.current_from_log(spark, f"{root}/weather_current")
-    except Exception:
-        return spark.createDataFrame([], "city string, current_temp double, current_humidity int, "
-                                         "current_pressure int, current_wind_speed double, last_updated timestamp")
+    return snapshot_stream.current_from_log(spark, f"{root}/weather_current")
 
 
 def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Keep the current-weather table up to date from a stream of inserts.
 
-Each micro-batch of appended observations is treated as one insert: its
-snapshot (per city, the latest reading fresh at the insert's write time,
-the newest ``ingested_at`` of the batch) is appended to the snapshot log
-under the batch id. Readers fold the log into one row per city.
+The raw table is read as a stream of appended rows. Rows are written by
+hourly inserts, so within each micro-batch the rows of every UTC hour of
+``ingested_at`` form one insert: its snapshot holds, per city, the latest
+reading that is fresh at the end of that hour. Snapshots are appended to the
+snapshot log under the micro-batch id (a replayed batch replaces its own
+folder); readers fold the log into one row per city.
 """
 
 from __future__ import annotations
@@ -12,20 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.operators.current import current_snapshot
+from stratus.operators.current import snapshots_per_insert
 from stratus.schemas import SNAPSHOT_NAMES
 from stratus.streaming.sinks import BATCH_KEY, FileChangeLog
 
 
 class SnapshotAppender:
+    """``foreachBatch`` function appending the snapshots of a batch's inserts."""
+
     def __init__(self, path: str):
         self.log = FileChangeLog(path)
 
-    def __call__(self, insert: DataFrame, batch_id: int) -> None:
-        as_of = insert.agg(F.max("ingested_at")).first()[0]
-        if as_of is None:
-            return
-        self.log(current_snapshot(insert, as_of), batch_id)
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        self.log(snapshots_per_insert(rows), batch_id)
 
 
 def start_snapshots(observations: DataFrame, log_path: str, checkpoint: str,
@@ -39,8 +40,8 @@ def start_snapshots(observations: DataFrame, log_path: str, checkpoint: str,
 
 def current_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Per city, the snapshot with the greatest ``last_updated``; on ties,
-    the one from the latest batch."""
+    the one from the latest insert, then the latest batch."""
     log = spark.read.parquet(log_path)
-    ranked = F.struct("last_updated", BATCH_KEY, *SNAPSHOT_NAMES[1:-1])
+    ranked = F.struct("last_updated", "insert_hour", BATCH_KEY, *SNAPSHOT_NAMES[1:-1])
     best = log.groupBy("city").agg(F.max(ranked).alias("_best"))
     return best.select("city", *[F.col(f"_best.{c}").alias(c) for c in SNAPSHOT_NAMES[1:]])

@@ -120,3 +120,19 @@ def test_stream_ingest_equals_backfill_and_resumes(spark, scratch, data_root):
     backfilled = spark.read.parquet(backfilled_path).select(*RAW_NAMES[:-1])
     assert streamed.count() > 0
     assert diff_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in backfilled.collect()]) == []
+
+
+def test_stream_snapshots_equal_the_batch_snapshot_log(spark, scratch, data_root):
+    from stratus.operators.current import current_from_snapshots, snapshots_per_insert
+    from stratus.streaming import snapshots as snapshot_stream
+
+    source = f"{data_root}/sf0.001/raw_weather.parquet"
+    landing = f"{scratch}/raw"
+    land_in_chunks(source, landing, "ingested_at", 3)
+    log, checkpoint = f"{scratch}/current", f"{scratch}/checkpoint"
+    snapshot_stream.start_snapshots(stream_observations(spark, landing, max_files_per_trigger=1), log, checkpoint,
+                                    available_now=True).awaitTermination()
+    got = snapshot_stream.current_from_log(spark, log)
+    want = current_from_snapshots(snapshots_per_insert(read_observations(spark, source)))
+    assert got.count() > 0
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
