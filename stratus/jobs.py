@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import shift_years, ts_lit
-from stratus.operators import current, daily, duplicates, enrich, quality, responses, rollups
+from stratus.operators import audits, current, daily, duplicates, enrich, quality, responses, rollups
 from stratus.operators import retention as lifetime
 from stratus.operators.filters import between_dates, between_instants, for_city, since
 from stratus.plans import ingest as ingest_plan
@@ -152,6 +152,23 @@ def duplicate_observation_keys(spark: SparkSession, tables_dir: str) -> DataFram
     return duplicates.duplicate_keys(observations(spark, tables_dir))
 
 
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored city spellings that fold to the same name."""
+    return audits.city_name_variants(observations(spark, tables_dir))
+
+
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, how late (or early) readings were written."""
+    return audits.ingest_lag_report(observations(spark, tables_dir))
+
+
+def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested cities with their latest reading, flagged when none is from the last day."""
+    obs = observations(spark, tables_dir)
+    locations = tables.read_locations(spark, _path(tables_dir, "locations"))
+    return audits.stale_locations(locations, obs, newest_reading(obs))
+
+
 # ---------------------------------------------------------------- models and rollups
 
 def staging_current(spark: SparkSession, tables_dir: str) -> DataFrame:

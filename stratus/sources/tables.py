@@ -33,6 +33,21 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return _project(df, schema, keep=(PARTITION_KEY,))
 
 
+LOCATION_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("timezone", T.IntegerType()),
+    T.StructField("lang", T.StringType()),
+])
+
+
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """The request list: the (city, country) pairs the poller asks for."""
+    return _project(spark.read.parquet(path), LOCATION_SCHEMA)
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed API responses: id, request, HTTP status, body text, landing time."""
     return _project(spark.read.parquet(path), RESPONSE_SCHEMA)

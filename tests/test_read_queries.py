@@ -137,3 +137,27 @@ def test_empty_input_gives_empty_output(spark):
     assert current.latest_per_city(empty).count() == 0
     assert daily.city_stats(empty).count() == 0
     assert ts("2024-01-01 00:00:00").tzinfo is not None
+
+
+def test_city_name_variants_fold_case_padding_and_yo(spark):
+    from stratus.operators.audits import city_name_variants
+    rows = [raw_row(c) for c in ["Ёлкино", "елкино ", "Елкино", "Kazan", "kazan ", "Perm"]]
+    got = {r.normalized_city: (r.variants, r.readings) for r in city_name_variants(raw_frame(spark, rows)).collect()}
+    assert got == {"елкино": (["Ёлкино", "Елкино", "елкино "], 3), "kazan": (["Kazan", "kazan "], 2)}
+
+
+def test_stale_locations_flag_missing_and_old_cities(spark):
+    from stratus.operators.audits import stale_locations
+    obs = raw_frame(spark, [raw_row("A", "2024-02-01 11:00:00"), raw_row("B", "2024-01-20 11:00:00")])
+    locations = spark.createDataFrame([("A", "RU"), ("B", "RU"), ("C", "RU"), ("A", "KZ")], "city string, country string")
+    got = {(r.city, r.country): (r.readings, r.stale) for r in stale_locations(locations, obs, AS_OF).collect()}
+    assert got == {("A", "RU"): (1, False), ("B", "RU"): (1, True), ("C", "RU"): (0, True), ("A", "KZ"): (0, True)}
+
+
+def test_ingest_lag_report_counts_late_and_early_writes(spark):
+    from stratus.operators.audits import ingest_lag_report
+    rows = [raw_row("A", "2024-02-01 10:00:00", ingested_at="2024-02-01 10:05:00"),
+            raw_row("A", "2024-02-01 10:00:00", ingested_at="2024-02-03 10:00:00"),
+            raw_row("A", "2024-02-01 10:00:00", ingested_at="2024-02-01 09:59:00")]
+    got = ingest_lag_report(raw_frame(spark, rows)).first()
+    assert (got.readings, got.late_readings, got.early_readings, got.max_lag_seconds) == (3, 1, 1, 172800.0)
