@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,7 +307,7 @@ def backfill_ingest_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _raw_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return storage.read_raw_table(spark, path).drop(tables.PARTITION_KEY)
-    except Exception:
+    except AnalysisException:  # nothing passed the gate, so no table was written
         return spark.createDataFrame([], RAW_SCHEMA)
 
 
