@@ -32,6 +32,17 @@ MISSING_FIELD = "missing_field"
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    Filters on fields of a parsed struct are otherwise pushed below the
+    projection that parses it, with the parse inlined into every predicate.
+    Producing the struct through a one-element ``inline`` (a generator) keeps
+    later filters above it, so each body is parsed a single time.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def _body(path: str) -> Column:
     return F.col(f"_body.{path}")
 
@@ -39,17 +50,20 @@ def _body(path: str) -> Column:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body (``_body``) and a ``reject_reason``
     that is null exactly for good responses."""
-    parsed = responses.withColumn("_body", F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS))
+    parsed = parse_once(responses, F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS), "_body")
     first = F.get(_body("weather"), 0)
     complete = F.lit(True)
     for path in REQUIRED_PATHS:
         complete = complete & _body(path).isNotNull()
     complete = complete & first.getField("description").isNotNull() & first.getField("icon").isNotNull()
+    # A complete parse implies a valid JSON object with a non-empty weather
+    # array, so only incomplete bodies pay for the second, validating parse.
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit(HTTP_ERROR))
+        .when(complete, F.lit(None).cast("string"))
         .when(F.json_object_keys("body").isNull(), F.lit(INVALID_JSON))
         .when(F.size(_body("weather")) == 0, F.lit(EMPTY_WEATHER))
-        .when(~complete, F.lit(MISSING_FIELD))
+        .otherwise(F.lit(MISSING_FIELD))
     )
     return parsed.withColumn("reject_reason", reason)
 
