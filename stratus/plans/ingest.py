@@ -25,7 +25,7 @@ from stratus.operators.quality import ingest_rules
 from stratus.operators.responses import (
     classify_responses, observation_columns, with_run_hour,
 )
-from stratus.plans.storage import append_load
+from stratus.plans.storage import append_load, with_defaults
 from stratus.schemas import OBSERVATION_NAMES, RAW_NAMES
 
 # Above this many failing runs the anti-join shuffles instead of broadcasting.
@@ -100,10 +100,8 @@ def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
     n_failing = failing.count()
     if n_failing <= BROADCAST_RUN_LIMIT:
         failing = F.broadcast(failing)
-    good = runs.where(F.col("reject_reason").isNull())
-    return (good.join(failing, "run_hour", "left_anti")
-            .withColumn("ingested_at", ts_lit(written_at))
-            .select("run_hour", *RAW_NAMES))
+    good = runs.where(F.col("reject_reason").isNull()).drop("ingested_at")
+    return with_defaults(good.join(failing, "run_hour", "left_anti"), written_at).select("run_hour", *RAW_NAMES)
 
 
 LEDGER_SCHEMA = ("run_hour timestamp, load_id string, state string, responses long, good long, "

@@ -23,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.time import year_month
+from stratus.functions.time import ts_lit, year_month
+from stratus.functions.weather import DATA_SOURCE
 from stratus.operators.retention import is_kept, retention_plan
 from stratus.schemas import RAW_NAMES
 from stratus.sources.tables import PARTITION_KEY
@@ -35,6 +36,13 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def with_defaults(obs: DataFrame, written_at) -> DataFrame:
+    """Fill the columns the raw table defaults when a writer leaves them out:
+    ``data_source`` is the provider tag and ``ingested_at`` the write time."""
+    defaults = {"data_source": F.lit(DATA_SOURCE), "ingested_at": ts_lit(written_at)}
+    return obs.withColumns({c: v for c, v in defaults.items() if c not in obs.columns})
+
+
 def with_layout(obs: DataFrame, load_id) -> DataFrame:
     """The 19 raw columns plus the partition columns of the raw table;
     ``load_id`` is a fixed id or a column computed from ``obs``."""

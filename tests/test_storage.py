@@ -123,3 +123,11 @@ def test_interrupted_backfill_is_redone_under_its_own_load(spark, scratch):
     assert again.rows_written == 2
     loads = {r.load_id for r in spark.read.parquet(raw).select("load_id").distinct().collect()}
     assert loads == {load} and spark.read.parquet(raw).count() == 2
+
+
+def test_defaults_fill_only_missing_columns(spark, sample):
+    written = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    filled = storage.with_defaults(sample.drop("data_source", "ingested_at"), written).first()
+    assert (filled.data_source, filled.ingested_at) == ("openweathermap", dt.datetime(2024, 3, 1))
+    kept = storage.with_defaults(sample, written).first()
+    assert kept.ingested_at != dt.datetime(2024, 3, 1)
