@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.time import as_utc, ts_lit
+from stratus.operators.joins import broadcast_if_small
 
 # The request list is fixed in size (one row per requested city); above this
 # many rows it is joined by shuffle instead of broadcast.
@@ -65,9 +66,7 @@ def stale_locations(locations: DataFrame, obs: DataFrame, as_of,
         F.max("timestamp").alias("last_observation"),
         F.count("*").cast("long").alias("readings"),
     )
-    requests = locations.select("city", "country").distinct()
-    if requests.count() <= BROADCAST_LOCATION_LIMIT:
-        requests = F.broadcast(requests)
+    requests = broadcast_if_small(locations.select("city", "country").distinct(), BROADCAST_LOCATION_LIMIT)
     bound = as_utc(as_of) - window
     joined = requests.join(latest, ["city", "country"], "left")
     return joined.select(

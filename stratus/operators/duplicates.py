@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import broadcast_if_small
 from stratus.schemas import RAW_NAMES
 
 # Repeated keys are broadcast to the scan up to this many; beyond it both
@@ -27,8 +28,7 @@ def duplicate_keys(obs: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -
     rows = obs.select(*RAW_NAMES)
     repeated = (rows.groupBy("city", "timestamp").count().where(F.col("count") > 1)
                 .select("city", "timestamp").checkpoint(eager=True))
-    n_repeated = repeated.count()
-    keys = F.broadcast(repeated) if n_repeated <= broadcast_limit else repeated
+    keys = broadcast_if_small(repeated, broadcast_limit)
     copies = rows.join(keys, ["city", "timestamp"], "left_semi").repartition("city", "timestamp")
     versions = copies.groupBy(*RAW_NAMES).agg(F.count("*").alias("n"))
     return versions.groupBy("city", "timestamp").agg(

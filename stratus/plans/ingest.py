@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stratus.functions.time import as_utc, ts_lit, utc_date, utc_hour
 from stratus.operators.current import current_snapshot
 from stratus.operators.filters import between_instants
+from stratus.operators.joins import broadcast_if_small
 from stratus.operators.quality import ingest_rules
 from stratus.operators.responses import (
     classify_responses, observation_columns, with_run_hour,
@@ -28,9 +29,6 @@ from stratus.operators.responses import (
 from stratus.plans.storage import append_load, with_defaults
 from stratus.schemas import OBSERVATION_NAMES, RAW_NAMES
 
-# Above this many failing runs the anti-join shuffles instead of broadcasting.
-BROADCAST_RUN_LIMIT = 1_000_000
-
 RUN_REPORT_NAMES = ["run_hour", "responses", "good", "rejected", "failed_rules", "passed", "rows_written"]
 
 
@@ -96,10 +94,7 @@ def run_key(run_hour) -> str:
 
 def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
     """Good rows of passing runs with ``ingested_at`` set, and ``run_hour`` kept."""
-    failing = reports.where(~F.col("passed")).select("run_hour")
-    n_failing = failing.count()
-    if n_failing <= BROADCAST_RUN_LIMIT:
-        failing = F.broadcast(failing)
+    failing = broadcast_if_small(reports.where(~F.col("passed")).select("run_hour"))
     good = runs.where(F.col("reject_reason").isNull()).drop("ingested_at")
     return with_defaults(good.join(failing, "run_hour", "left_anti"), written_at).select("run_hour", *RAW_NAMES)
 
@@ -132,8 +127,9 @@ def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) ->
     same runs under the same load again never duplicates rows.
     Returns the run reports with their ``load_id``.
     """
-    reports = run_reports(runs).join(F.broadcast(loads), "run_hour").checkpoint(eager=True)
-    rows = passing_rows(runs, reports, written_at).join(F.broadcast(loads), "run_hour")
+    loads = broadcast_if_small(loads)
+    reports = run_reports(runs).join(loads, "run_hour").checkpoint(eager=True)
+    rows = passing_rows(runs, reports, written_at).join(loads, "run_hour")
     append_load(rows, raw_path, F.col("load_id"))
     return reports
 
@@ -156,14 +152,15 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
     ledger = _read_if_exists(spark, ledger_path) if ledger_path else None
     carried = None
     if ledger is not None and skip_done:
-        done = ledger.where(F.col("state") == DONE).select("run_hour").distinct()
-        runs = runs.join(F.broadcast(done), "run_hour", "left_anti")
-        carried = (ledger.where(F.col("state") == STARTED).join(F.broadcast(done), "run_hour", "left_anti")
-                   .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
+        done = broadcast_if_small(ledger.where(F.col("state") == DONE).select("run_hour").distinct())
+        runs = runs.join(done, "run_hour", "left_anti")
+        carried = broadcast_if_small(
+            ledger.where(F.col("state") == STARTED).join(done, "run_hour", "left_anti")
+            .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
     runs = runs.checkpoint(eager=True)
     loads = runs.select("run_hour").distinct()
     if carried is not None:
-        loads = (loads.join(F.broadcast(carried), "run_hour", "left")
+        loads = (loads.join(carried, "run_hour", "left")
                  .select("run_hour", F.coalesce("carried_load", F.lit(load_id)).alias("load_id")))
     else:
         loads = loads.withColumn("load_id", F.lit(load_id))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratus.operators.joins import broadcast_if_small
 from stratus.plans.ingest import DONE, classified_runs, ledger_rows, run_key_of, write_runs
 from stratus.streaming.sinks import BATCH_KEY
 
@@ -84,7 +85,7 @@ def judge_runs(spark: SparkSession, paths: IngestPaths, keys: list[str], batch_i
         return
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
     due = spark.createDataFrame([(k,) for k in keys], "run_key string")
-    runs = (spark.read.parquet(paths.pending).join(F.broadcast(due), "run_key")
+    runs = (spark.read.parquet(paths.pending).join(broadcast_if_small(due), "run_key")
             .drop(BATCH_KEY, "run_key"))
     loads = runs.select("run_hour").distinct().withColumn("load_id", F.lit(batch_load_id(batch_id)))
     reports = write_runs(runs, loads, paths.raw, written_at)
