@@ -80,13 +80,19 @@ def batch_load_id(batch_id: int) -> str:
 def judge_runs(spark: SparkSession, paths: IngestPaths, keys: list[str], batch_id: int,
                written_at=None) -> None:
     """Judge the runs named by ``keys`` on all their pending rows, write the
-    passing ones as this batch's load and record the reports."""
+    passing ones as this batch's load and record the reports.
+
+    The run index tells which batches hold rows of these runs, so only those
+    batch folders of the pending table are read.
+    """
     if not keys:
         return
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
+    index = spark.read.parquet(paths.index).where(F.col("run_key").isin(keys))
+    batches = sorted({r[0] for r in index.select(BATCH_KEY).distinct().collect()})
     due = spark.createDataFrame([(k,) for k in keys], "run_key string")
-    runs = (spark.read.parquet(paths.pending).join(broadcast_if_small(due), "run_key")
-            .drop(BATCH_KEY, "run_key"))
+    pending = spark.read.parquet(paths.pending).where(F.col(BATCH_KEY).isin(batches))
+    runs = pending.join(broadcast_if_small(due), "run_key").drop(BATCH_KEY, "run_key")
     loads = runs.select("run_hour").distinct().withColumn("load_id", F.lit(batch_load_id(batch_id)))
     reports = write_runs(runs, loads, paths.raw, written_at)
     ledger = ledger_rows(reports, DONE, written_at).withColumn("run_key", run_key_of(F.col("run_hour")))
