@@ -209,7 +209,7 @@ def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollups of every hourly insert, merged per (city, date, hour)."""
-    return rollups.merge_hourly(rollups.rollups_per_insert(observations(spark, tables_dir)))
+    return rollups.merge_hourly(rollups.rollups_per_insert(observations(spark, tables_dir), cluster=True))
 
 
 def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,6 +79,32 @@ def unique_report(df: DataFrame, column: str) -> DataFrame:
             .withColumn("passed", F.col("failures") == 0))
 
 
+def column_tests(df: DataFrame, rules: Sequence[Rule], unique: str) -> DataFrame:
+    """Row rules plus a uniqueness test on ``unique``, in one pass.
+
+    Rows are counted per value of ``unique`` (no new shuffle when ``df`` is
+    already partitioned by it), then totalled; the uniqueness failures are
+    the non-null values counted more than once. The uniqueness row follows
+    the first rule on the same column.
+    """
+    per_value = df.groupBy(unique).agg(
+        F.count("*").alias("_n"), *[F.count_if(r.failing).alias(f"_f{i}") for i, r in enumerate(rules)])
+    totals = per_value.agg(
+        *[F.coalesce(F.sum(f"_f{i}"), F.lit(0)).alias(f"_f{i}") for i in range(len(rules))],
+        F.count_if(F.col(unique).isNotNull() & (F.col("_n") > 1)).alias(f"_f{len(rules)}"))
+    ordered = list(rules)
+    position = next((i + 1 for i, r in enumerate(rules) if r.column_name == unique), 0)
+    ordered.insert(position, Rule("unique", unique, F.lit(False)))
+    names = [f"_f{i}" for i in range(len(rules))]
+    names.insert(position, f"_f{len(rules)}")
+    entries = F.array(*[
+        F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"),
+                 F.col(n).cast("long").alias("failures"))
+        for r, n in zip(ordered, names)
+    ])
+    return totals.select(F.inline(entries)).withColumn("passed", F.col("failures") == 0)
+
+
 class QualityGateError(Exception):
     """Raised when a batch fails a quality rule; nothing has been written."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stratus.operators.daily import daily_fact
 from stratus.operators.filters import since_yesterday
 from stratus.operators.latest import latest_per_key
-from stratus.operators.quality import quality_report, staging_rules, unique_report
+from stratus.operators.quality import column_tests, staging_rules
 from stratus.plans.storage import publish_table, publish_view
 from stratus.schemas import RAW_NAMES
 
@@ -26,8 +26,7 @@ def staging_current(obs: DataFrame, as_of) -> DataFrame:
 
 def staging_quality_report(staging: DataFrame) -> DataFrame:
     """The six column tests of the staging model, one row per test."""
-    rows = quality_report(staging, staging_rules())
-    return rows.unionByName(unique_report(staging, "city"))
+    return column_tests(staging, staging_rules(), unique="city")
 
 
 @dataclass
