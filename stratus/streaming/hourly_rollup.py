@@ -4,8 +4,9 @@ The raw table is read as a stream. A stateful aggregation keeps, per
 (city, UTC date, UTC hour), running sums, counts and the condition set; late
 rows still update their group since no time window bounds the state. Each
 micro-batch emits the groups that changed (update mode) and upserts them
-into the rollup table, which is partitioned by date: only the dates touched
-by the batch are rewritten.
+into the rollup table, which is partitioned by month (``yyyymm`` of the
+date): only the months touched by the batch are rewritten, and a month
+holds a few rows per city and hour, so files stay large.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ def rollup_state(obs: DataFrame) -> DataFrame:
             ))
 
 
+MONTH = "yyyymm"
+
+
 class RollupUpsert:
     """``foreachBatch`` sink replacing changed groups in a date-partitioned table.
 
@@ -54,22 +58,25 @@ class RollupUpsert:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        stamped = changed.withColumn("created_at", ts_lit(dt.datetime.now(dt.timezone.utc)))
-        stamped = stamped.select(*HOURLY_ROLLUP_NAMES).checkpoint(eager=True)
-        # Distinct dates of one micro-batch: bounded by the calendar span it covers.
-        dates = [r.date for r in stamped.select("date").distinct().collect()]
-        if not dates:
+        stamped = (changed.withColumn("created_at", ts_lit(dt.datetime.now(dt.timezone.utc)))
+                   .select(*HOURLY_ROLLUP_NAMES)
+                   .withColumn(MONTH, (F.year("date") * 100 + F.month("date")).cast("int"))
+                   .checkpoint(eager=True))
+        # Months of one micro-batch: bounded by the calendar span it covers.
+        months = [r[0] for r in stamped.select(MONTH).distinct().collect()]
+        if not months:
             return
         merged = stamped
         existing = self._existing(spark)
         if existing is not None:
-            keep = (existing.where(F.col("date").isin(dates))
+            keep = (existing.where(F.col(MONTH).isin(months))
                     .join(stamped.select(*ROLLUP_KEYS), ROLLUP_KEYS, "left_anti"))
-            merged = keep.select(*HOURLY_ROLLUP_NAMES).unionByName(stamped)
+            merged = keep.select(*HOURLY_ROLLUP_NAMES, MONTH).unionByName(stamped)
         merged = merged.checkpoint(eager=True)
-        (merged.repartition("date").sortWithinPartitions("date", "city", "hour")
+        (merged.repartitionByRange(MONTH, "city", "date", "hour")
+         .sortWithinPartitions(MONTH, "city", "date", "hour")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(self.path))
+         .partitionBy(MONTH).parquet(self.path))
 
 
 def start_hourly_rollup(observations: DataFrame, table_path: str, checkpoint: str,
