@@ -21,15 +21,15 @@ def duplicate_keys(obs: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -
     (partial counts combine before the shuffle). Full rows are then fetched
     for those keys alone: through a broadcast semi-join when their number is
     within ``broadcast_limit`` (checked, not assumed), otherwise through a
-    shuffle on the key. The distinct-row count and the key count then run
-    inside the key partitioning, since a partitioning on the key satisfies
-    grouping by any superset of it.
+    shuffle on the key. Distinct rows are then counted with map-side
+    combining, so identical copies collapse on every task before any
+    shuffle; a key copied a billion times costs one row per task.
     """
     rows = obs.select(*RAW_NAMES)
     repeated = (rows.groupBy("city", "timestamp").count().where(F.col("count") > 1)
                 .select("city", "timestamp").checkpoint(eager=True))
     keys = broadcast_if_small(repeated, broadcast_limit)
-    copies = rows.join(keys, ["city", "timestamp"], "left_semi").repartition("city", "timestamp")
+    copies = rows.join(keys, ["city", "timestamp"], "left_semi")
     versions = copies.groupBy(*RAW_NAMES).agg(F.count("*").alias("n"))
     return versions.groupBy("city", "timestamp").agg(
         F.sum("n").cast("long").alias("copies"),

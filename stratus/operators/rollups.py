@@ -40,19 +40,16 @@ def hourly_rollup(obs: DataFrame, created_at) -> DataFrame:
             .select(*HOURLY_ROLLUP_NAMES))
 
 
-def rollups_per_insert(obs: DataFrame, cluster: bool = False) -> DataFrame:
+def rollups_per_insert(obs: DataFrame) -> DataFrame:
     """The rollup each hourly insert adds: rows grouped by the UTC hour of
     ``ingested_at`` and rolled up on their own, stamped at the hour's end.
 
-    With ``cluster`` the rows are first hash-partitioned by (city, date,
-    hour): the per-insert rollup and a following :func:`merge_hourly` then
-    share that one shuffle. Each insert holds few rows per key, so partial
-    aggregation before a shuffle would not shrink the data anyway.
+    Rows combine on each task before the shuffle, so copies of one reading
+    within an insert collapse early; :func:`merge_hourly` then shuffles only
+    rollup rows.
     """
     insert_hour = hour_start(F.col("ingested_at"))
     keyed = _with_hour_keys(obs).withColumn("_insert", insert_hour)
-    if cluster:
-        keyed = keyed.repartition(*ROLLUP_KEYS)
     rolled = keyed.groupBy("_insert", *ROLLUP_KEYS).agg(*_rollup_measures())
     return (rolled.withColumn("created_at", F.col("_insert") + F.expr("INTERVAL 1 HOUR"))
             .select(*HOURLY_ROLLUP_NAMES))

@@ -51,17 +51,25 @@ def with_layout(obs: DataFrame, load_id) -> DataFrame:
         *RAW_NAMES, year_month(F.col("timestamp")).alias(PARTITION_KEY), LOAD_KEY)
 
 
-def write_observations(obs: DataFrame, path: str, load_id="initial") -> None:
-    """Write observations into the raw table layout at ``path``.
+def sorted_slices(laid_out: DataFrame) -> DataFrame:
+    """Rows in contiguous (month, load, city, time) slices, sorted within each.
 
-    Range partitioning on (month, city, time) gives each task a contiguous
-    slice, so files come out sorted by city then time and a hot city is
-    split across several tasks instead of landing on one.
+    Range partitioning gives each task a slice of the sort order, so files
+    come out sorted by city then time. The input position closes the range
+    key, so even one (city, time) key copied a third of all rows is split
+    across tasks instead of landing on one.
     """
-    laid_out = with_layout(obs, load_id)
-    ordered = (laid_out.repartitionByRange(PARTITION_KEY, "city", "timestamp")
-               .sortWithinPartitions(PARTITION_KEY, LOAD_KEY, "city", "timestamp"))
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    keys = [PARTITION_KEY, LOAD_KEY, "city", "timestamp"]
+    return (laid_out.withColumn("_position", F.monotonically_increasing_id())
+            .repartitionByRange(*keys, "_position")
+            .sortWithinPartitions(*keys)
+            .drop("_position"))
+
+
+def write_observations(obs: DataFrame, path: str, load_id="initial") -> None:
+    """Write observations into the raw table layout at ``path``."""
+    (sorted_slices(with_layout(obs, load_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_KEY, LOAD_KEY).parquet(path))
 
 
@@ -149,9 +157,7 @@ def apply_retention(spark: SparkSession, name: str, as_of, rewrite_root: str) ->
     if rewrite:
         kept = (table.where(F.col(PARTITION_KEY).isin(rewrite))
                 .where(is_kept(F.col("timestamp"), as_of)))
-        (kept.repartition(PARTITION_KEY, LOAD_KEY)
-         .sortWithinPartitions(PARTITION_KEY, LOAD_KEY, "city", "timestamp")
-         .write.partitionBy(PARTITION_KEY, LOAD_KEY).parquet(target))
+        sorted_slices(kept).write.partitionBy(PARTITION_KEY, LOAD_KEY).parquet(target)
         written = {(r[PARTITION_KEY], r[LOAD_KEY]) for r in
                    spark.read.parquet(target).select(PARTITION_KEY, LOAD_KEY).distinct().collect()}
     for month, action in sorted(actions.items()):
