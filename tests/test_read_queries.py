@@ -161,3 +161,15 @@ def test_ingest_lag_report_counts_late_and_early_writes(spark):
             raw_row("A", "2024-02-01 10:00:00", ingested_at="2024-02-01 09:59:00")]
     got = ingest_lag_report(raw_frame(spark, rows)).first()
     assert (got.readings, got.late_readings, got.early_readings, got.max_lag_seconds) == (3, 1, 1, 172800.0)
+
+
+def test_a_key_copied_many_times_is_counted_whole(spark):
+    from stratus.operators.duplicates import duplicate_keys
+    hot = [raw_row("Hot", "2024-02-01 10:00:00", 1.0)] * 3000
+    other = [raw_row("Hot", "2024-02-01 10:00:00", 1.0, ingested_at="2024-02-02 00:00:00"),
+             raw_row("Cold", "2024-02-01 10:00:00", 2.0)]
+    rows = raw_frame(spark, hot + other).repartition(8)
+    got = [(r.city, r.copies, r.versions) for r in duplicate_keys(rows, broadcast_limit=0).collect()]
+    assert got == [("Hot", 3001, 2)]
+    got = [(r.city, r.copies, r.versions) for r in duplicate_keys(rows).collect()]
+    assert got == [("Hot", 3001, 2)]
