@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stratus.functions.time import shift_years, ts_lit
 from stratus.operators import audits, current, daily, duplicates, enrich, quality, responses, rollups
 from stratus.operators import retention as lifetime
-from stratus.operators.filters import between_dates, between_instants, for_city, since
+from stratus.operators.filters import between_dates, between_instants
 from stratus.plans import ingest as ingest_plan
 from stratus.plans import models, storage
 from stratus.schemas import RAW_NAMES, RAW_SCHEMA
@@ -108,9 +108,7 @@ def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily history of the busiest city over the 30 days up to as_of, by date."""
     obs = observations(spark, tables_dir)
-    end = newest_reading(obs).date()
-    rows = between_dates(for_city(obs, busiest_city(obs)), end - dt.timedelta(days=STATS_DAYS), end)
-    return daily.daily_history(rows, by_city=False).orderBy("date")
+    return daily.city_history(obs, busiest_city(obs), as_of=newest_reading(obs), days=STATS_DAYS)
 
 
 def daily_history_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,14 +126,13 @@ def list_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-day statistics of the busiest city."""
     obs = observations(spark, tables_dir)
-    recent = since(for_city(obs, busiest_city(obs)), newest_reading(obs), dt.timedelta(days=STATS_DAYS))
-    return daily.city_stats(recent)
+    return daily.recent_city_stats(obs, newest_reading(obs), busiest_city(obs), days=STATS_DAYS)
 
 
 def city_stats_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-day statistics of every city, in one pass."""
     obs = observations(spark, tables_dir)
-    return daily.city_stats(since(obs, newest_reading(obs), dt.timedelta(days=STATS_DAYS)))
+    return daily.recent_city_stats(obs, newest_reading(obs), days=STATS_DAYS)
 
 
 def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

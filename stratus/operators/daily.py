@@ -7,13 +7,16 @@ partial row per task and day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.time import ts_lit, utc_date
+from stratus.functions.time import as_utc, ts_lit, utc_date
 from stratus.functions.weather import (
     EXACT_SUM_TYPE, exact, humidity_category, mean_half_up, mentions, temperature_category,
 )
+from stratus.operators.filters import between_dates, for_city, since
 
 
 def daily_fact(obs: DataFrame, time_col: str = "timestamp") -> DataFrame:
@@ -86,6 +89,31 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
     )
 
 
+def city_history(obs: DataFrame, city: str, start=None, end=None, as_of=None,
+                 days: int = 30) -> DataFrame:
+    """Daily history of one city over [start, end], in date order.
+
+    Missing dates default to ``as_of``'s UTC date minus ``days`` and
+    ``as_of``'s UTC date. An unknown city or an empty range gives no rows.
+    """
+    if start is None or end is None:
+        if as_of is None:
+            raise ValueError("give start and end, or as_of to derive them")
+        today = as_utc(as_of).date()
+        start = today - dt.timedelta(days=days) if start is None else start
+        end = today if end is None else end
+    rows = between_dates(for_city(obs, city), start, end)
+    return daily_history(rows, by_city=False).orderBy("date")
+
+
+def recent_city_stats(obs: DataFrame, as_of, city: str | None = None, days: int = 30,
+                      pattern: str = "rain") -> DataFrame:
+    """Statistics over readings after ``as_of - days`` (no upper bound), for
+    one city, or for every city in one pass when ``city`` is None."""
+    rows = obs if city is None else for_city(obs, city)
+    return city_stats(since(rows, as_of, dt.timedelta(days=days)), pattern)
+
+
 def history_table(obs: DataFrame, as_of) -> DataFrame:
     """Daily history rows: measures, sun times, modal condition and weather flags."""
     desc = F.col("weather_description")

@@ -173,3 +173,12 @@ def test_a_key_copied_many_times_is_counted_whole(spark):
     assert got == [("Hot", 3001, 2)]
     got = [(r.city, r.copies, r.versions) for r in duplicate_keys(rows).collect()]
     assert got == [("Hot", 3001, 2)]
+
+
+def test_history_dates_default_from_as_of(obs):
+    from stratus.operators.daily import city_history, recent_city_stats
+    got = [r.date for r in city_history(obs, "D", as_of=AS_OF).collect()]
+    assert got == [dt.date(2024, 1, 2), dt.date(2024, 1, 30)]
+    assert [r.date for r in city_history(obs, "D", as_of=AS_OF, days=29).collect()] == [dt.date(2024, 1, 30)]
+    assert recent_city_stats(obs, AS_OF, "D").first().days_analyzed == 1
+    assert recent_city_stats(obs, AS_OF).count() == 4
