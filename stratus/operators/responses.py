@@ -111,6 +111,16 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
             .select("response_id", "city", "status", "fetched_at", "reject_reason"))
 
 
+def split_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good observation rows and rejected responses from one classification;
+    together they cover every ``response_id`` exactly once."""
+    classified = classify_responses(responses)
+    good = good_observations(classified, keep=("response_id", "fetched_at"))
+    rejects = (classified.where(F.col("reject_reason").isNotNull())
+               .select("response_id", "city", "status", "fetched_at", "reject_reason"))
+    return good.select("response_id", "fetched_at", *OBSERVATION_NAMES), rejects
+
+
 def with_run_hour(df: DataFrame, column: str = "fetched_at") -> DataFrame:
     """Tag rows with their poll run: the UTC hour start of the landing time."""
     return df.withColumn("run_hour", hour_start(F.col(column)))

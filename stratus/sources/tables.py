@@ -48,8 +48,14 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return _project(spark.read.parquet(path), LOCATION_SCHEMA)
 
 
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed API responses: id, request, HTTP status, body text, landing time."""
+def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed API responses: id, request, HTTP status, body text, landing time.
+
+    ``fmt`` is ``parquet`` or ``json`` (one JSON record per line holding the
+    same fields, the body as a string); JSON is read with the declared schema.
+    """
+    if fmt == "json":
+        return spark.read.schema(RESPONSE_SCHEMA).json(path)
     return _project(spark.read.parquet(path), RESPONSE_SCHEMA)
 
 

@@ -121,3 +121,18 @@ def test_messages_decode_field_by_field(spark):
         (0, 6, None, None, None, None, None, None),
         (0, 7, "Абакан ", None, None, None, None, noon),
     ]
+
+
+def test_split_rejects_covers_every_response(landed):
+    from stratus.operators.responses import split_rejects
+    good, rejects = split_rejects(landed)
+    assert good.count() + rejects.count() == landed.count()
+    assert good.columns[:2] == ["response_id", "fetched_at"]
+
+
+def test_responses_land_as_json_lines(spark, landed, scratch):
+    from stratus.sources.tables import read_responses
+    landed.write.json(f"{scratch}/landing")
+    back = read_responses(spark, f"{scratch}/landing", fmt="json")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in landed.collect())
+    assert flatten_responses(back).count() == 5
