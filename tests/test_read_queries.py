@@ -182,3 +182,13 @@ def test_history_dates_default_from_as_of(obs):
     assert [r.date for r in city_history(obs, "D", as_of=AS_OF, days=29).collect()] == [dt.date(2024, 1, 30)]
     assert recent_city_stats(obs, AS_OF, "D").first().days_analyzed == 1
     assert recent_city_stats(obs, AS_OF).count() == 4
+
+
+def test_both_latest_plans_pick_the_same_rows(spark, data_root):
+    from stratus.operators.latest import latest_per_key
+    from stratus.schemas import RAW_NAMES
+    from stratus.sources.tables import read_observations
+    obs = read_observations(spark, f"{data_root}/odd/raw_weather.parquet").select(*RAW_NAMES)
+    narrow = latest_per_key(obs, ["city"], columns=RAW_NAMES)
+    grouped = latest_per_key(obs, ["city"], columns=RAW_NAMES, key_limit=0)
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, grouped.collect()))
