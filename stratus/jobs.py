@@ -167,6 +167,13 @@ def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.stale_locations(locations, obs, newest_reading(obs))
 
 
+def response_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested city: responses landed, good, and rejected by reason."""
+    locations = tables.read_locations(spark, _path(tables_dir, "locations"))
+    classified = responses.classify_responses(landed_responses(spark, tables_dir))
+    return audits.response_outcomes(locations, classified)
+
+
 # ---------------------------------------------------------------- models and rollups
 
 def staging_current(spark: SparkSession, tables_dir: str) -> DataFrame:

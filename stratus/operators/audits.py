@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from stratus.functions.time import as_utc, ts_lit
 from stratus.operators.joins import broadcast_if_small
+from stratus.operators.responses import EMPTY_WEATHER, HTTP_ERROR, INVALID_JSON, MISSING_FIELD
 
 # The request list is fixed in size (one row per requested city); above this
 # many rows it is joined by shuffle instead of broadcast.
 BROADCAST_LOCATION_LIMIT = 1_000_000
 LATE_AFTER = dt.timedelta(hours=1)
+REJECT_REASONS = [HTTP_ERROR, INVALID_JSON, EMPTY_WEATHER, MISSING_FIELD]
 
 
 def normalized_city(city: F.Column) -> F.Column:
@@ -74,3 +76,25 @@ def stale_locations(locations: DataFrame, obs: DataFrame, as_of,
         F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("readings"),
         F.coalesce(F.col("last_observation") <= ts_lit(bound), F.lit(True)).alias("stale"),
     )
+
+
+def response_outcomes(locations: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per requested (city, country): responses landed, good ones, and how
+    many ended in each reject reason. Requested pairs with no response at
+    all appear with zero counts; responses for pairs not in the request list
+    are kept too, so no response goes uncounted.
+
+    Responses are reduced to one row per (city, country) before the join,
+    so both sides of the full outer join are small.
+    """
+    reason = F.col("reject_reason")
+    counts = classified.groupBy("city", "country").agg(
+        F.count("*").cast("long").alias("responses"),
+        F.count_if(reason.isNull()).cast("long").alias("good"),
+        *[F.count_if(reason == r).cast("long").alias(r) for r in REJECT_REASONS],
+    )
+    requests = locations.select("city", "country").distinct()
+    joined = requests.join(counts, ["city", "country"], "full_outer")
+    measures = ["responses", "good", *REJECT_REASONS]
+    return joined.select("city", "country", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m)
+                                               for m in measures])

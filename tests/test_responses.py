@@ -136,3 +136,14 @@ def test_responses_land_as_json_lines(spark, landed, scratch):
     back = read_responses(spark, f"{scratch}/landing", fmt="json")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in landed.collect())
     assert flatten_responses(back).count() == 5
+
+
+def test_response_outcomes_count_every_request(spark, landed):
+    from stratus.operators.audits import response_outcomes
+    from stratus.operators.responses import classify_responses
+    locations = spark.createDataFrame([("Kazan", "RU"), ("Perm", "RU")], "city string, country string")
+    got = {(r.city, r.country): r for r in response_outcomes(locations, classify_responses(landed)).collect()}
+    kazan = got[("Kazan", "RU")]
+    assert (kazan.responses, kazan.good, kazan.http_error, kazan.invalid_json, kazan.empty_weather,
+            kazan.missing_field) == (17, 5, 3, 3, 1, 5)
+    assert got[("Perm", "RU")].responses == 0
