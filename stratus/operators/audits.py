@@ -11,8 +11,8 @@ from stratus.functions.time import as_utc, ts_lit
 from stratus.operators.joins import broadcast_if_small
 from stratus.operators.responses import EMPTY_WEATHER, HTTP_ERROR, INVALID_JSON, MISSING_FIELD
 
-# The request list is fixed in size (one row per requested city); above this
-# many rows it is joined by shuffle instead of broadcast.
+# Per-city summaries hold one row per city spelling seen; above this many
+# rows they are joined by shuffle instead of broadcast.
 BROADCAST_LOCATION_LIMIT = 1_000_000
 LATE_AFTER = dt.timedelta(hours=1)
 REJECT_REASONS = [HTTP_ERROR, INVALID_JSON, EMPTY_WEATHER, MISSING_FIELD]
@@ -61,16 +61,18 @@ def stale_locations(locations: DataFrame, obs: DataFrame, as_of,
     """Every requested (city, country) with its latest reading, its number of
     readings, and whether it has none after ``as_of - window``.
 
-    Readings are reduced to one row per (city, country) before the join; the
-    request list is broadcast when its size is within the checked bound.
+    Readings are reduced to one row per (city, country) before the join,
+    and that reduced side is broadcast when its counted size is within the
+    bound (the request list is the preserved side of the outer join, which
+    a broadcast join cannot build on).
     """
     latest = obs.groupBy("city", "country").agg(
         F.max("timestamp").alias("last_observation"),
         F.count("*").cast("long").alias("readings"),
     )
-    requests = broadcast_if_small(locations.select("city", "country").distinct(), BROADCAST_LOCATION_LIMIT)
+    requests = locations.select("city", "country").distinct()
     bound = as_utc(as_of) - window
-    joined = requests.join(latest, ["city", "country"], "left")
+    joined = requests.join(broadcast_if_small(latest, BROADCAST_LOCATION_LIMIT), ["city", "country"], "left")
     return joined.select(
         "city", "country", "last_observation",
         F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("readings"),
