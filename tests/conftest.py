@@ -4,23 +4,19 @@ import contextlib
 import datetime as dt
 import io
 import os
-import sys
 import tempfile
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-sys.path.insert(0, ROOT)
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+from stratus.schemas import RAW_SCHEMA
+from stratus.session import build_session
+
+# Timestamps collected to Python are rendered in the process time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import SparkSession  # noqa: E402
-
-from stratus.schemas import RAW_SCHEMA  # noqa: E402
-from stratus.session import build_session  # noqa: E402
-
 UTC = dt.timezone.utc
 
 
