@@ -11,6 +11,7 @@ from stratus.schemas import RESPONSE_SCHEMA
 from stratus.streaming.messages import parse_messages
 
 FETCHED = dt.datetime(2024, 1, 1, 12, 0, 30, tzinfo=dt.timezone.utc)
+# A made-up API answer for the tests.
 GOOD = {"coord": {"lat": 50.5, "lon": 30.25},
         "main": {"temp": -5.0, "feels_like": -9.5, "humidity": 80, "pressure": 1012},
         "wind": {"speed": 3.5}, "clouds": {"all": 75},
@@ -34,6 +35,7 @@ def variant(**changes):
 
 @pytest.fixture(scope="module")
 def landed(spark):
+    # Made-up responses for the test, several deliberately broken.
     bodies = [
         (1, 200, json.dumps(GOOD)),
         (2, 200, variant(weather=[{"description": "ясно", "icon": "01d"}, {"description": "x" * 300, "icon": ""}])),

@@ -78,6 +78,7 @@ def test_publish_table_replaces_in_full(spark, scratch):
 
 
 def _responses(spark, temps):
+    # Made-up API answers for the test, one per (hour, temperature).
     body = ('{{"coord":{{"lat":1.0,"lon":2.0}},"main":{{"temp":{t},"feels_like":1.0,"humidity":50,"pressure":1000}},'
             '"wind":{{"speed":1.0}},"clouds":{{"all":5}},"weather":[{{"description":"clear sky","icon":"01d"}}],'
             '"dt":1704110400,"sys":{{"sunrise":1704088800,"sunset":1704114000}},"timezone":0}}')

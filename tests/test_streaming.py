@@ -24,6 +24,7 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp",
 
 
 def _land_messages(folder, batch_no, messages, first_offset):
+    """Land made-up topic records for the test as one file (one micro-batch)."""
     os.makedirs(folder, exist_ok=True)
     broker = dt.datetime(2024, 1, 1, 14, 0, tzinfo=dt.timezone.utc)
     rows = {
