@@ -64,35 +64,37 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_KEY).parquet(path))
 
 
-def _keys(df: DataFrame | None, where=None) -> set[str]:
+def batch_load_id(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
+def _run_keys(df: DataFrame | None, spark: SparkSession, where=None) -> DataFrame:
     """Distinct run keys of a bookkeeping table (one row per run and batch)."""
     if df is None:
-        return set()
+        return spark.createDataFrame([], "run_key string")
     if where is not None:
         df = df.where(where)
-    return {r.run_key for r in df.select("run_key").distinct().collect()}
-
-
-def batch_load_id(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    return df.select("run_key").distinct()
 
 
-def judge_runs(spark: SparkSession, paths: IngestPaths, keys: list[str], batch_id: int,
+def judge_runs(spark: SparkSession, paths: IngestPaths, due: DataFrame, batch_id: int,
                written_at=None) -> None:
-    """Judge the runs named by ``keys`` on all their pending rows, write the
-    passing ones as this batch's load and record the reports.
+    """Judge the runs named in ``due`` (a ``run_key`` column) on all their
+    pending rows, write the passing ones as this batch's load and record the
+    reports.
 
     The run index tells which batches hold rows of these runs, so only those
     batch folders of the pending table are read.
     """
-    if not keys:
-        return
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    index = spark.read.parquet(paths.index).where(F.col("run_key").isin(keys))
+    due = broadcast_if_small(due.checkpoint(eager=True))
+    index = spark.read.parquet(paths.index).join(due, "run_key")
+    # Batch ids holding due runs: bounded by the number of micro-batches.
     batches = sorted({r[0] for r in index.select(BATCH_KEY).distinct().collect()})
-    due = spark.createDataFrame([(k,) for k in keys], "run_key string")
+    if not batches:
+        return
     pending = spark.read.parquet(paths.pending).where(F.col(BATCH_KEY).isin(batches))
-    runs = pending.join(broadcast_if_small(due), "run_key").drop(BATCH_KEY, "run_key")
+    runs = pending.join(due, "run_key").drop(BATCH_KEY, "run_key")
     loads = runs.select("run_hour").distinct().withColumn("load_id", F.lit(batch_load_id(batch_id)))
     reports = write_runs(runs, loads, paths.raw, written_at)
     ledger = ledger_rows(reports, DONE, written_at).withColumn("run_key", run_key_of(F.col("run_hour")))
@@ -112,29 +114,29 @@ class IngestBatch:
         _overwrite_batch(runs.where(F.col("reject_reason").isNotNull())
                          .select("response_id", "city", "fetched_at", "run_hour", "reject_reason"),
                          self.paths.rejects, batch_id)
-        _overwrite_batch(runs.groupBy("run_key").count(), self.paths.index, batch_id)
-        # The index and the ledger hold one row per run and batch: their size
-        # follows the calendar span, not the data volume. Run keys sort by hour.
-        index = _read(spark, self.paths.index)
-        touched = _keys(index, F.col(BATCH_KEY) == batch_id)
-        judged = _keys(_read(spark, self.paths.ledger), F.col(BATCH_KEY) < batch_id)
-        late = sorted(touched & judged)
-        if late:
-            _overwrite_batch(runs.where(F.col("run_key").isin(late)), self.paths.late, batch_id)
-        _overwrite_batch(runs.where(~F.col("run_key").isin(late)) if late else runs,
-                         self.paths.pending, batch_id)
-        known = _keys(index)
-        newest = max(known) if known else None
-        due = sorted(k for k in known - judged if k < newest)
+        # Runs judged by earlier batches; rows landing for them now are late.
+        judged = broadcast_if_small(_run_keys(_read(spark, self.paths.ledger), spark,
+                                              F.col(BATCH_KEY) < batch_id).checkpoint(eager=True))
+        _overwrite_batch(runs.join(judged, "run_key", "left_semi"), self.paths.late, batch_id)
+        current = runs.join(judged, "run_key", "left_anti")
+        _overwrite_batch(current, self.paths.pending, batch_id)
+        _overwrite_batch(current.groupBy("run_key").count(), self.paths.index, batch_id)
+        index = spark.read.parquet(self.paths.index)
+        newest = index.agg(F.max("run_key")).first()[0]
+        if newest is None:
+            return
+        # Run keys sort by hour: a run is complete once a later run has landed.
+        due = (_run_keys(index, spark).join(judged, "run_key", "left_anti")
+               .where(F.col("run_key") < newest))
         judge_runs(spark, self.paths, due, batch_id)
 
 
 def flush(spark: SparkSession, paths: IngestPaths, batch_id: int, written_at=None) -> None:
     """Judge every run not judged yet, the newest included (use when the
     source is drained and no later run will arrive)."""
-    known = _keys(_read(spark, paths.index))
-    judged = _keys(_read(spark, paths.ledger))
-    judge_runs(spark, paths, sorted(known - judged), batch_id, written_at)
+    due = _run_keys(_read(spark, paths.index), spark).join(
+        _run_keys(_read(spark, paths.ledger), spark), "run_key", "left_anti")
+    judge_runs(spark, paths, due, batch_id, written_at)
 
 
 def start_ingest(responses: DataFrame, paths: IngestPaths, checkpoint: str,
