@@ -137,3 +137,37 @@ def test_stream_snapshots_equal_the_batch_snapshot_log(spark, scratch, data_root
     want = current_from_snapshots(snapshots_per_insert(read_observations(spark, source)))
     assert got.count() > 0
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
+
+
+def _land_responses(folder, batch_no, rows):
+    """Land made-up API answers for the test as one file: (id, city, hour, temperature)."""
+    os.makedirs(folder, exist_ok=True)
+    body = ('{{"coord":{{"lat":1.0,"lon":2.0}},"main":{{"temp":{t},"feels_like":1.0,"humidity":50,'
+            '"pressure":1000}},"wind":{{"speed":1.0}},"clouds":{{"all":5}},'
+            '"weather":[{{"description":"clear sky","icon":"01d"}}],"dt":1704110400,'
+            '"sys":{{"sunrise":1704088800,"sunset":1704114000}},"timezone":0}}')
+    table = pa.table({
+        "response_id": pa.array([r[0] for r in rows], pa.int64()),
+        "city": [r[1] for r in rows], "country": ["RU"] * len(rows), "lang": ["en"] * len(rows),
+        "status": pa.array([200] * len(rows), pa.int32()),
+        "body": [body.format(t=r[3]) for r in rows],
+        "fetched_at": pa.array([dt.datetime(2024, 1, 1, r[2], 0, 10, tzinfo=dt.timezone.utc) for r in rows],
+                               pa.timestamp("us", tz="UTC")),
+    })
+    path = os.path.join(folder, f"batch-{batch_no:03d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + batch_no, 1_700_000_000 + batch_no))
+
+
+def test_stream_ingest_sets_aside_responses_for_judged_runs(spark, scratch):
+    landing = f"{scratch}/landing"
+    paths = ingest_stream.IngestPaths.under(f"{scratch}/stream")
+    _land_responses(landing, 0, [(1, "A", 10, 5.0), (2, "B", 11, 6.0)])
+    _land_responses(landing, 1, [(3, "C", 10, 7.0), (4, "D", 12, 8.0)])
+    query = ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
+                                       f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
+    stored = sorted(r.city for r in spark.read.parquet(paths.raw).collect())
+    assert stored == ["A", "B", "D"]
+    assert [r.city for r in spark.read.parquet(paths.late).collect()] == ["C"]
