@@ -64,7 +64,8 @@ def snapshots_per_insert(obs: DataFrame) -> DataFrame:
     """
     tagged = obs.select(*RAW_NAMES).withColumn("insert_hour", hour_start(F.col("ingested_at")))
     fresh = tagged.where(F.col("timestamp") > F.col("insert_hour"))
-    latest = latest_per_key(fresh, ["insert_hour", "city"], columns=["insert_hour", *RAW_NAMES])
+    # (insert hour, city) keys grow with the data: use the grouped plan.
+    latest = latest_per_key(fresh, ["insert_hour", "city"], columns=["insert_hour", *RAW_NAMES], key_limit=0)
     return latest.select("insert_hour", "city", *_snapshot_columns(latest))
 
 
