@@ -32,6 +32,12 @@ def in_range(column: str, low: float, high: float, inclusive: bool = True) -> Ru
     return Rule("in_range", column, c.isNotNull() & ~inside)
 
 
+def accepted_values(column: str, values: Sequence) -> Rule:
+    """Values outside the accepted list fail; nulls are not failures."""
+    c = F.col(column)
+    return Rule("accepted_values", column, c.isNotNull() & ~c.isin(list(values)))
+
+
 def ingest_rules() -> list[Rule]:
     """Rules every hourly poll run must pass before anything is written."""
     return [

@@ -192,3 +192,18 @@ def test_both_latest_plans_pick_the_same_rows(spark, data_root):
     narrow = latest_per_key(obs, ["city"], columns=RAW_NAMES)
     grouped = latest_per_key(obs, ["city"], columns=RAW_NAMES, key_limit=0)
     assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, grouped.collect()))
+
+
+def test_accepted_values_rule(spark):
+    rows = raw_frame(spark, [raw_row("A", icon="01d"), raw_row("B", icon="99x"), raw_row("C", icon="10n")])
+    report = quality.quality_report(rows, [quality.accepted_values("icon", ["01d", "10n"])]).first()
+    assert (report.rule, report.column_name, report.failures, report.passed) == ("accepted_values", "icon", 1, False)
+
+
+def test_literal_sum_merge(spark):
+    from stratus.operators.rollups import hourly_rollup, merge_hourly
+    part = hourly_rollup(raw_frame(spark, [raw_row("A", "2024-02-01 10:00:00", 4.0)]), "2024-02-01 11:00:00")
+    merged = merge_hourly(part.unionByName(part), weighted=False).first()
+    assert (merged.avg_temperature, merged.record_count) == (8.0, 2)
+    weighted = merge_hourly(part.unionByName(part)).first()
+    assert (weighted.avg_temperature, weighted.record_count) == (4.0, 2)
