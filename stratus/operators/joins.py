@@ -17,3 +17,16 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     join. Meant for small, already reduced sides (run lists, key sets).
     """
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once before it is used twice.
+
+    Checkpoints to the shared folder when ``spark.checkpoint.dir`` is set, so
+    losing an executor does not recompute it; otherwise caches it.
+    """
+    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached

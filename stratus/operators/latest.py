@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import materialize
+
 
 
 # Most keys for the broadcast plan: cities number in the thousands; keys such
@@ -51,9 +53,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     if key_limit <= 0:
         return _ranked_max(df, keys, order, columns)
     first = order[0]
-    newest = (df.groupBy(*keys).agg(F.max(first).alias("_newest"))
-              .select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_newest")
-              .checkpoint(eager=True))
+    newest = materialize(df.groupBy(*keys).agg(F.max(first).alias("_newest"))
+                         .select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_newest"))
     if newest.count() > key_limit:
         return _ranked_max(df, keys, order, columns)
     match = None
