@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.operators.joins import broadcast_if_small
+from stratus.operators.joins import broadcast_if_small, materialize
 from stratus.schemas import RAW_NAMES
 
 # Repeated keys are broadcast to the scan up to this many; beyond it both
@@ -26,8 +26,8 @@ def duplicate_keys(obs: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -
     shuffle; a key copied a billion times costs one row per task.
     """
     rows = obs.select(*RAW_NAMES)
-    repeated = (rows.groupBy("city", "timestamp").count().where(F.col("count") > 1)
-                .select("city", "timestamp").checkpoint(eager=True))
+    repeated = materialize(rows.groupBy("city", "timestamp").count().where(F.col("count") > 1)
+                           .select("city", "timestamp"))
     keys = broadcast_if_small(repeated, broadcast_limit)
     copies = rows.join(keys, ["city", "timestamp"], "left_semi")
     versions = copies.groupBy(*RAW_NAMES).agg(F.count("*").alias("n"))
