@@ -2,10 +2,12 @@
 
 A poll run is the UTC hour of ``fetched_at``. Each run is judged on its own:
 its good responses are flattened and the run passes only if none of them
-fails an ingest rule. Passing runs are written as loads of the raw table,
-one load per run, so re-running a run replaces its rows instead of adding
-them twice. A ledger of run reports lets a restarted backfill skip runs it
-has finished.
+fails an ingest rule. Passing runs are written as one load of the raw table
+per call (a single run, a whole backfill, or a stream's micro-batch), and a
+load replaces its own folders when written again, so repeating a call never
+duplicates rows. A ledger records each run as started (with its load id)
+before writing and as done afterwards, so a restarted backfill skips
+finished runs and redoes interrupted ones under the same load.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import as_utc, ts_lit, utc_date, utc_hour
