@@ -38,6 +38,7 @@ from stratus.streaming import hourly_rollup as rollup_stream
 from stratus.streaming import ingest as ingest_stream
 from stratus.streaming import running_averages as averages_stream
 from stratus.streaming import snapshots as snapshot_stream
+from stratus.streaming.messages import message_replays as replay_summary
 from stratus.streaming.messages import parse_messages as decode_messages
 from stratus.streaming.sinks import FileChangeLog, JdbcChangeLog, latest_per_key_in_log
 
@@ -322,6 +323,11 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(topic_records(spark, tables_dir))
 
 
+def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, decodable records and resends."""
+    return replay_summary(decode_messages(topic_records(spark, tables_dir)))
+
+
 def stream_running_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic to the end; per city, the final running averages."""
     prepare_session(spark)

@@ -149,3 +149,15 @@ def test_response_outcomes_count_every_request(spark, landed):
     assert (kazan.responses, kazan.good, kazan.http_error, kazan.invalid_json, kazan.empty_weather,
             kazan.missing_field) == (17, 5, 3, 3, 1, 5)
     assert got[("Perm", "RU")].responses == 0
+
+
+def test_message_replays_count_resends_once_per_copy(spark):
+    from stratus.streaming.messages import message_replays
+    # Made-up topic records: one message sent three times across partitions, one undecodable.
+    first = '{"city":"A","temperature":1.0,"humidity":5,"pressure":1000,"wind_speed":1.0,"timestamp":"2024-01-01T00:00:00Z"}'
+    other = first.replace('"A"', '"B"')
+    rows = [(0, 0, first), (0, 1, other), (1, 0, first), (0, 5, first), (1, 1, "{broken")]
+    df = spark.createDataFrame([(p, o, bytearray(v.encode())) for p, o, v in rows],
+                               "partition int, offset bigint, value binary")
+    got = {r.partition: (r.records, r.decoded, r.replays) for r in message_replays(parse_messages(df)).collect()}
+    assert got == {0: (3, 3, 1), 1: (2, 1, 1)}
