@@ -171,3 +171,17 @@ def test_stream_ingest_sets_aside_responses_for_judged_runs(spark, scratch):
     stored = sorted(r.city for r in spark.read.parquet(paths.raw).collect())
     assert stored == ["A", "B", "D"]
     assert [r.city for r in spark.read.parquet(paths.late).collect()] == ["C"]
+
+
+def test_running_averages_over_odd_records_in_many_batches(spark, scratch, data_root):
+    source = f"{data_root}/odd/weather_messages.parquet"
+    landing = f"{scratch}/topic"
+    land_in_chunks(source, landing, "offset", 4)
+    sink = FileChangeLog(f"{scratch}/agg")
+    start_running_averages(stream_messages(spark, landing, max_files_per_trigger=1), sink, f"{scratch}/checkpoint",
+                           available_now=True).awaitTermination()
+    streamed = latest_per_key_in_log(sink.read(spark), ["city"]).select(
+        "city", "avg_temperature", "avg_humidity", "avg_wind_speed")
+    batch = running_averages(parse_messages(spark.read.parquet(source)))
+    assert sink.read(spark).select("batch_id").distinct().count() == 4
+    assert diff_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()]) == []
