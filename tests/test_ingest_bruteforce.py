@@ -98,3 +98,21 @@ def test_rejects_and_backfill_match_a_plain_reading(spark, data_root, scratch, t
     backfill(spark, responses, f"{scratch}/raw", f"{scratch}/ledger")
     stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "yyyymm", "load_id")
     assert diff_rows([tuple(r) for r in stored.collect()], written) == []
+
+
+def test_streamed_ingest_of_odd_responses_matches_a_plain_reading(spark, data_root, scratch):
+    from streamdata import land_in_chunks
+    from stratus.sources.tables import stream_responses
+    from stratus.streaming import ingest as ingest_stream
+
+    path = f"{data_root}/odd/weather_responses.parquet"
+    _, written = expected(path)
+    landing = f"{scratch}/landing"
+    land_in_chunks(path, landing, "fetched_at", 3)
+    paths = ingest_stream.IngestPaths.under(f"{scratch}/stream")
+    query = ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
+                                       f"{scratch}/checkpoint", available_now=True)
+    query.awaitTermination()
+    ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
+    stored = spark.read.parquet(paths.raw).drop("ingested_at", "yyyymm", "load_id")
+    assert diff_rows([tuple(r) for r in stored.collect()], written) == []
