@@ -207,3 +207,9 @@ def test_literal_sum_merge(spark):
     assert (merged.avg_temperature, merged.record_count) == (8.0, 2)
     weighted = merge_hourly(part.unionByName(part)).first()
     assert (weighted.avg_temperature, weighted.record_count) == (4.0, 2)
+
+
+def test_unique_report_counts_repeated_values_once(spark):
+    rows = raw_frame(spark, [raw_row("A"), raw_row("A"), raw_row("A"), raw_row("B"), raw_row("C"), raw_row("C")])
+    report = quality.unique_report(rows, "city").first()
+    assert (report.rule, report.column_name, report.failures, report.passed) == ("unique", "city", 2, False)
