@@ -185,3 +185,15 @@ def test_running_averages_over_odd_records_in_many_batches(spark, scratch, data_
     batch = running_averages(parse_messages(spark.read.parquet(source)))
     assert sink.read(spark).select("batch_id").distinct().count() == 4
     assert diff_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()]) == []
+
+
+def test_stream_hourly_rollup_over_odd_rows_in_many_batches(spark, scratch, data_root):
+    source = f"{data_root}/odd/raw_weather.parquet"
+    landing = f"{scratch}/raw"
+    land_in_chunks(source, landing, "ingested_at", 3)
+    table = f"{scratch}/hourly"
+    rollup_stream.start_hourly_rollup(stream_observations(spark, landing, max_files_per_trigger=1), table,
+                                      f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    got = rollup_stream.read_rollup(spark, table).drop("created_at")
+    want = hourly_rollup(read_observations(spark, source), "2024-01-01").drop("created_at")
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
