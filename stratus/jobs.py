@@ -78,6 +78,15 @@ def busiest_city(obs: DataFrame) -> str:
     return row[0]
 
 
+def newest_and_busiest(obs: DataFrame) -> tuple[dt.datetime, str]:
+    """``newest_reading`` and ``busiest_city`` from one per-city aggregation."""
+    per_city = obs.groupBy("city").agg(F.count("*").alias("n"), F.max(F.unix_micros("timestamp")).alias("t"))
+    # Busiest: most readings, then the smallest name.
+    row = per_city.agg(F.max("t").alias("t"), F.min_by("city", F.struct(F.negative("n"), "city")).alias("city")).first()
+    newest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row.t)
+    return newest, row.city
+
+
 def _newest_hour(df: DataFrame, column: str) -> dt.datetime:
     seconds = df.select(F.unix_seconds(column).alias("s")).agg(F.max("s")).first()[0]
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds - seconds % 3600)
@@ -98,7 +107,8 @@ def current_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_one_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading ever stored of the busiest city."""
     obs = observations(spark, tables_dir)
-    return current.current_weather(obs, newest_reading(obs), busiest_city(obs))
+    as_of, city = newest_and_busiest(obs)
+    return current.current_weather(obs, as_of, city)
 
 
 def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +119,8 @@ def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily history of the busiest city over the 30 days up to as_of, by date."""
     obs = observations(spark, tables_dir)
-    return daily.city_history(obs, busiest_city(obs), as_of=newest_reading(obs), days=STATS_DAYS)
+    as_of, city = newest_and_busiest(obs)
+    return daily.city_history(obs, city, as_of=as_of, days=STATS_DAYS)
 
 
 def daily_history_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +138,8 @@ def list_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty-day statistics of the busiest city."""
     obs = observations(spark, tables_dir)
-    return daily.recent_city_stats(obs, newest_reading(obs), busiest_city(obs), days=STATS_DAYS)
+    as_of, city = newest_and_busiest(obs)
+    return daily.recent_city_stats(obs, as_of, city, days=STATS_DAYS)
 
 
 def city_stats_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
