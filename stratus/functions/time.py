@@ -73,10 +73,10 @@ def plus_years(ts: Column, years: int) -> Column:
     Month and day are kept, except that 29 February becomes 28 February when
     the target year is not a leap year.
     """
-    seconds = F.unix_seconds(ts)
-    time_of_day = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
+    day = F.lit(SECONDS_PER_DAY * 1_000_000)
+    time_of_day = F.pmod(F.unix_micros(ts), day)
     shifted_day = F.add_months(utc_date(ts), 12 * years)
-    return F.timestamp_seconds(F.unix_date(shifted_day).cast("long") * SECONDS_PER_DAY + time_of_day)
+    return F.timestamp_micros(F.unix_date(shifted_day).cast("long") * day + time_of_day)
 
 
 def shift_years(value, years: int) -> dt.datetime:
@@ -106,12 +106,13 @@ def parse_event_time(text: Column) -> Column:
     """Event time written as ISO-8601 text or as integer epoch seconds.
 
     Accepts a ``T`` or a space between date and time, a ``Z`` or a numeric
-    offset, or no zone at all (taken as UTC). Anything else gives null.
+    offset, or no zone at all (taken as UTC). Anything else gives null, a
+    time of day without a date included.
     """
     trimmed = F.trim(text)
     has_zone = trimmed.rlike(r"[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$")
     zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return (
         F.when(trimmed.rlike(r"^-?\d{1,12}$"), F.timestamp_seconds(trimmed.try_cast("long")))
-        .otherwise(F.try_to_timestamp(zoned))
+        .when(trimmed.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(zoned))
     )

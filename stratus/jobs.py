@@ -204,9 +204,7 @@ def staging_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging view, its tests, and the mart built from it; returns the mart."""
     obs = observations(spark, tables_dir)
-    built = models.build_models(obs, newest_reading(obs), new_job_dir(spark, "mart"))
-    built.tests.collect()
-    return built.mart
+    return models.build_models(obs, newest_reading(obs), new_job_dir(spark, "mart")).mart
 
 
 def daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def _python_class(value, cuts, names):
     return names[-1]
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(INSTANTS, LEAP_DAYS), min_size=50, max_size=80))
 def test_calendar_expressions_match_python(spark, moments):
     rows = [(m.replace(tzinfo=UTC),) for m in moments]
@@ -36,7 +36,7 @@ def test_calendar_expressions_match_python(spark, moments):
         assert (row.d, row.h, row.m) == (moment.date(), moment.hour, moment.year * 100 + moment.month)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.floats(min_value=-300, max_value=300, allow_nan=False), min_size=50, max_size=80))
 def test_categories_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double").select(
