@@ -78,7 +78,7 @@ def word_features(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndar
     """
     index, bucket = subword_buckets(words, (), buckets, STARTS)
     value = np.ones(len(index))
-    value[:len(words)] = 2.5
+    value[:len(words)] = 4.0
     return index, bucket, value
 
 
@@ -156,15 +156,16 @@ def _overrepresented(item: np.ndarray, doc: np.ndarray, toxic: np.ndarray, least
     return (ratio >= least) & (share > 0.5)
 
 
-def tag_words(texts: list[list[bytes]], toxic: np.ndarray, least: float = 40.0) -> np.ndarray:
-    """Tags learned from document labels: 1 for words of toxic texts whose form or start marks such texts."""
-    flat = [w for words in texts for w in words]
-    doc = np.repeat(np.arange(len(texts)), [len(w) for w in texts])
-    marked = np.zeros(len(flat), dtype=bool)
+def tag_words(names: list[bytes], kind: np.ndarray, doc: np.ndarray, toxic: np.ndarray, least: float = 40.0) -> np.ndarray:
+    """Tags learned from document labels: 1 for words of toxic texts whose form or start marks such texts.
+
+    ``kind`` lists the words of all texts as places in ``names``, and ``doc`` whose they are.
+    """
+    marked = np.zeros(len(kind), dtype=bool)
     for cut in (None, 4, 5, 6):
-        forms = [w[:cut] for w in flat]
-        names = {w: i for i, w in enumerate(dict.fromkeys(forms))}
-        item = np.fromiter(map(names.__getitem__, forms), dtype=np.int64, count=len(forms))
+        forms: dict[bytes, int] = {}
+        form = np.fromiter((forms.setdefault(w[:cut], len(forms)) for w in names), dtype=np.int64, count=len(names))
+        item = form[kind]
         marked |= _overrepresented(item, doc, toxic, least)[item]
     return marked & (toxic[doc] > 0)
 
@@ -173,30 +174,34 @@ def train(texts: list[str], toxic: list[int], buckets: int = 1 << 18, steps: int
     """Fit the field on two thirds of the texts and the document score on the rest."""
     distinct = dict(zip(texts, toxic, strict=True))
     label = np.array(list(distinct.values()), dtype=np.float64)
-    words = [plain_words(t) for t in distinct]
-    fit = np.arange(len(words)) % 3 != 0 if len(words) >= 30 else np.ones(len(words), dtype=bool)
-    chosen = [words[i] for i in np.flatnonzero(fit) if words[i]]
+    fit = np.arange(len(distinct)) % 3 != 0 if len(distinct) >= 30 else np.ones(len(distinct), dtype=bool)
+    kinds: dict[bytes, int] = {}
+    coded, chosen = [], []
+    for i, text in enumerate(distinct):
+        words = plain_words(text) if fit[i] else []
+        if words:
+            coded.append(np.fromiter((kinds.setdefault(w, len(kinds)) for w in words), dtype=np.int32, count=len(words)))
+            chosen.append(i)
     model = ToxicityModel(np.zeros(buckets), -6.0, np.array([[0.9, 0.1], [0.5, 0.5]]))
     if not chosen or label[fit].min() == label[fit].max():
-        model.score_weights = np.array([np.log((label.mean() + 1e-3) / (1 - label.mean() + 1e-3)) if len(label) else -5.0, 0, 0])
+        share = label.mean() if len(label) else 0.0
+        model.score_weights = np.array([np.log((share + 1e-3) / (1 - share + 1e-3)), 0, 0])
         return model
-    tags = tag_words(chosen, np.array([label[i] for i in np.flatnonzero(fit) if words[i]])).astype(np.float64)
-    _fit_field(model, chosen, tags, steps)
+    sizes, kind, names = np.array([len(c) for c in coded]), np.concatenate(coded), list(kinds)
+    tags = tag_words(names, kind, np.repeat(np.arange(len(coded)), sizes), label[chosen]).astype(np.float64)
+    _fit_field(model, names, kind, sizes, tags, steps)
     rest = ~fit if (~fit).any() and len(set(label[~fit])) == 2 else fit
-    summary = model.summaries(*model.tag([words[i] for i in np.flatnonzero(rest)]))
+    summary = model.summaries(*model.tag([plain_words(t) for t, use in zip(distinct, rest, strict=True) if use]))
     model.score_weights = _logistic(summary, label[rest])
     model.__post_init__()
     return model
 
 
-def _fit_field(model: ToxicityModel, texts: list[list[bytes]], tags: np.ndarray, steps: int) -> None:
+def _fit_field(model: ToxicityModel, names: list[bytes], kind: np.ndarray, sizes: np.ndarray, tags: np.ndarray,
+               steps: int) -> None:
     """Climb the conditional likelihood of the tags by scaled gradients over all texts."""
-    flat = [w for words in texts for w in words]
-    kinds = {w: i for i, w in enumerate(dict.fromkeys(flat))}
-    kind = np.fromiter(map(kinds.__getitem__, flat), dtype=np.int64, count=len(flat))
-    index, bucket, value = word_features(list(kinds), len(model.weights))
-    sizes = np.array([len(w) for w in texts])
-    first = np.zeros(len(flat), dtype=bool)
+    index, bucket, value = word_features(names, len(model.weights))
+    first = np.zeros(len(kind), dtype=bool)
     first[np.cumsum(sizes) - sizes] = True
     inner = np.flatnonzero(~first)
     pair = np.bincount((tags[inner - 1] * 2 + tags[inner]).astype(np.int64), minlength=4).reshape(2, 2) + 1.0
@@ -205,10 +210,10 @@ def _fit_field(model: ToxicityModel, texts: list[list[bytes]], tags: np.ndarray,
     speed = np.full(len(model.weights), 1e-8)
     prior, bias_speed = 1e-3, 1e-8
     for _ in range(steps):
-        logits = np.bincount(index, model.weights[bucket] * value, len(kinds)) + model.bias
+        logits = np.bincount(index, model.weights[bucket] * value, len(names)) + model.bias
         odds = np.exp(np.clip(logits, -30, 30))[kind]
         chance, forward, backward = marginals(odds, first, model.moves)
-        error = np.bincount(kind, tags - chance, len(kinds))
+        error = np.bincount(kind, tags - chance, len(names))
         gradient = np.bincount(bucket, error[index] * value, len(model.weights)) - prior * model.weights
         speed += gradient ** 2
         model.weights += 0.5 * gradient / np.sqrt(speed)
@@ -232,7 +237,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 4000, seed: int = 11) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 3000, seed: int = 11) -> ToxicityModel:
     """Train on about ``sample_texts`` labelled texts, half of them toxic where there are as many.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic; rows without
