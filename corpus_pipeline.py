@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.common import read_table, stored
+from stratus.llm.common import read_table, stored, without_ids
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.line_dedup import without_repeats
 from stratus.llm.minhash_dedup import near_duplicates
@@ -20,8 +20,7 @@ from stratus.llm.toxicity import fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects; rows without an id stay."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = score_toxicity(docs, model).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(score_toxicity(docs, model).filter("predicted = 1").select("doc_id"), "toxic"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(near_duplicates(docs).filter("NOT kept").select("doc_id"), "copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -41,6 +41,33 @@ def id_remainder(column, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
+#: Bits of the map that tells ids apart before a join; it reaches every task as at most a 64th as many rows.
+ID_BITS = 1 << 24
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose doc_id may be among ``ids`` (one column), and rows whose doc_id surely is not.
+
+    A bit map of the ids, of fixed size, parts the rows where they lie. Only the first part
+    then needs a join, so texts that no id concerns are not shuffled.
+    """
+    name = ids.columns[0]
+    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(ID_BITS))
+    bits = stored(ids.select(slot.alias("__slot")).groupBy(F.expr("__slot div 64").alias("__part"))
+                  .agg(F.expr("bit_or(shiftleft(1L, cast(__slot % 64 as int)))").alias("__bits")), "id-bits")
+    marked = (docs.withColumn("__slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS)))
+              .join(F.broadcast(bits), F.expr("__slot div 64 = __part"), "left"))
+    found = F.expr("coalesce(getbit(__bits, cast(__slot % 64 as int)), 0) = 1")
+    return marked.filter(found).select(docs.columns), marked.filter(~found).select(docs.columns)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is not among ``ids``; null ids stay."""
+    maybe, rest = split_by_ids(docs, ids)
+    gone = ids.select(F.col(ids.columns[0]).alias("doc_id")).distinct()
+    return maybe.join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(rest)
+
+
 _shipped: set[str] = set()
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import WordHashes, map_batches, shingle_hashes, text_slices
+from stratus.llm.common import WordHashes, map_batches, shingle_hashes, stored, text_slices, without_ids
 
 BITS, BLOCKS = 64, 8
 #: Largest distance at which one of the blocks surely differs in two bits at most.
@@ -192,4 +192,4 @@ def _leaks_of(docs: DataFrame, index: BenchmarkIndex, item_kind: str) -> DataFra
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, all columns kept; null ids stay."""
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, stored(leaks.select("doc_id").distinct(), "leaks"))

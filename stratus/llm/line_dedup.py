@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import map_batches, stored, text_slices
+from stratus.llm.common import map_batches, split_by_ids, stored, text_slices
 
 
 def shortest_runs(weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,12 +124,14 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     with 0 lines. Columns of the input keep their order; a column of the
     input that is named like an added one is replaced.
     """
-    gone = repeated_lines(docs, min_words).select(F.col("doc_id").alias("__doc"), F.col("deleted").alias("__deleted"))
+    gone = stored(repeated_lines(docs, min_words), "deleted")
+    cut, whole = split_by_ids(docs, gone.select("doc_id"))
+    gone = gone.select(F.col("doc_id").alias("__doc"), F.col("deleted").alias("__deleted"))
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__deleted"))
     text = F.when(F.col("__deleted").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (docs.join(gone, docs["doc_id"] == gone["__doc"], "left")
-            .withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
-                          "n_deleted": F.coalesce(F.size("__deleted"), F.lit(0)), "text": text})
-            .drop("__doc", "__deleted"))
+    counts = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
+              "n_deleted": F.coalesce(F.size("__deleted"), F.lit(0)), "text": text}
+    cut = cut.join(gone, cut["doc_id"] == gone["__doc"], "left").withColumns(counts).drop("__doc", "__deleted")
+    return cut.unionByName(whole.withColumns({"n_lines": counts["n_lines"], "n_deleted": F.lit(0)}))

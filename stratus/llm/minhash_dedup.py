@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import WordHashes, map_batches, mix, shingle_hashes, stored, text_slices
+from stratus.llm.common import WordHashes, map_batches, mix, shingle_hashes, split_by_ids, stored, text_slices
 from stratus.llm.components import components
 
 BANDS, ROWS, BATCH = 25, 5, 25
@@ -114,6 +114,11 @@ def _features(docs: DataFrame, shingle_words: int, full: bool) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), work, f"doc_id {kind}, {columns}")
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """Shingle sets of the documents with these ids, and of few others."""
+    return _features(split_by_ids(docs.select("doc_id", "text"), ids)[0], shingle_words, True).dropDuplicates(["doc_id"])
+
+
 def _verified(pairs: DataFrame, features: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
               needed: dict[int, int]) -> DataFrame:
     """The pairs (a, b) that pass the signature batches and then the comparison of full sets."""
@@ -129,13 +134,14 @@ def _verified(pairs: DataFrame, features: DataFrame, docs: DataFrame, shingle_wo
                 for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sizes = features.select("doc_id", "n_shingles", "signature")
+    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sizes = stored(features.select("doc_id", "n_shingles", "signature").join(paired, "doc_id", "left_semi"), "signatures")
     with_signatures = (pairs.join(sizes.toDF("a", "n_a", "sig_a"), "a").join(sizes.toDF("b", "n_b", "sig_b"), "b")
                        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = stored(map_batches(with_signatures.select("a", "b", "sig_a", "sig_b"), probe, f"a {kind}, b {kind}"),
                     "candidates")
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = stored(_features(docs.join(ids, "doc_id", "left_semi"), shingle_words, True).dropDuplicates(["doc_id"]), "sets")
+    sets = _sets_of(docs, ids, shingle_words)
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return map_batches(both.select("a", "b", "set_a", "set_b"), compare, f"a {kind}, b {kind}")
 
@@ -171,8 +177,7 @@ def _leftover_links(buckets: DataFrame, labels: DataFrame, features: DataFrame,
     rows = stored(members.join(mixed, "bucket"), "members")
     wanted = rows.select("doc_id").distinct()
     known = (features.select("doc_id", "signature").join(wanted, "doc_id", "left_semi")
-             .join(_features(docs.join(wanted, "doc_id", "left_semi"), shingle_words, True).dropDuplicates(["doc_id"]),
-                   "doc_id"))
+             .join(_sets_of(docs, wanted, shingle_words), "doc_id"))
     chunks = F.ceil(F.col("n") / chunk).cast("int")
     own = F.pmod(F.xxhash64("doc_id", F.lit(5)), chunks).cast("int")
     blocks = (rows.withColumn("own", own)
@@ -207,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     buckets = leaders.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
     buckets = stored(buckets.join(shared.select("bucket", "a"), "bucket"), "buckets")
-    pairs = buckets.filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = stored(buckets.filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
     links = stored(_verified(pairs, leaders, docs, shingle_words, percent, needed), "links")
     labels = components(links).withColumnRenamed("node", "doc_id")
     more = stored(_leftover_links(buckets.select("doc_id", "bucket"), labels, leaders, docs, shingle_words, percent, needed),
