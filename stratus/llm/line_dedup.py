@@ -85,6 +85,14 @@ def _doubled(level: DataFrame, step: int, name: str) -> DataFrame:
                   name)
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Each id with one text, the greatest where rows repeat an id; only such rows are shuffled."""
+    texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    several = texts.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    maybe, single = split_by_ids(texts, several)
+    return maybe.groupBy("doc_id").agg(F.max("text").alias("text")).unionByName(single)
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Line numbers to delete per document: those in later copies of runs of ``min_words`` or more words.
 
@@ -92,8 +100,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     space at their ends, and an empty line counts as one word. Null texts and rows with a
     null id have no lines here; rows that repeat an id are taken for copies of one document.
     """
-    lines = stored(_line_rows(docs, min_words), "lines").dropDuplicates(["doc_id", "line"])
-    repeated = lines.groupBy("rank").count().filter("count > 1").select("rank")
+    lines = stored(_line_rows(_one_text_per_id(docs), min_words), "lines")
+    # Stored, so that the join reads both sides from plain shuffles, which Spark splits where one line is frequent.
+    repeated = stored(lines.groupBy("rank").count().filter("count > 1").select("rank"), "repeated")
     level = first = stored(lines.join(repeated, "rank"), "repeats")
     level = level.select("doc_id", "line", "rank", "reach")
     levels, step = level.withColumn("level", F.lit(0)), 1
@@ -110,8 +119,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = stored(runs.join(head, ["level", "doc_id", "line"]).join(tail, ["level", "doc_id", "last"])
                   .select("doc_id", "line", "n_lines", "head", "tail"), "runs")
     interval = ["n_lines", "head", "tail"]
-    earliest = (runs.groupBy(interval).agg(F.min(F.struct("doc_id", "line")).alias("earliest"), F.count("*").alias("n"))
-                .filter("n > 1"))
+    earliest = stored(runs.groupBy(interval)
+                      .agg(F.min(F.struct("doc_id", "line")).alias("earliest"), F.count("*").alias("n"))
+                      .filter("n > 1"), "earliest")
     later = runs.join(earliest, interval).filter(F.struct("doc_id", "line") > F.col("earliest"))
     return (later.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("deleted")))
