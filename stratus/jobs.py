@@ -308,15 +308,24 @@ def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_hour = _newest_hour(landed, "fetched_at")
     root = new_job_dir(spark, "batch_ingest")
     ingest_plan.batch_ingest(spark, landed, run_hour, run_hour + dt.timedelta(hours=1), f"{root}/raw_weather",
-                             snapshot_path=f"{root}/weather_current", ledger_path=f"{root}/run_ledger")
-    return _raw_or_empty(spark, f"{root}/raw_weather")
+                             snapshot_path=f"{root}/weather_current", ledger_path=f"{root}/run_ledger",
+                             rejects_path=f"{root}/rejected")
+    return _ingested_or_empty(spark, root)
 
 
 def backfill_ingest_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed response as its own poll run; return the raw table."""
     root = new_job_dir(spark, "backfill")
-    ingest_plan.backfill(spark, landed_responses(spark, tables_dir), f"{root}/raw_weather", f"{root}/run_ledger")
-    return _raw_or_empty(spark, f"{root}/raw_weather")
+    ingest_plan.backfill(spark, landed_responses(spark, tables_dir), f"{root}/raw_weather", f"{root}/run_ledger",
+                         rejects_path=f"{root}/rejected")
+    return _ingested_or_empty(spark, root)
+
+
+def _ingested_or_empty(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return ingest_plan.read_ingested(spark, f"{root}/raw_weather", f"{root}/run_ledger").drop(tables.PARTITION_KEY)
+    except AnalysisException:  # nothing passed the gate, so no table was written
+        return spark.createDataFrame([], RAW_SCHEMA)
 
 
 def _raw_or_empty(spark: SparkSession, path: str) -> DataFrame:

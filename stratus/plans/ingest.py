@@ -4,10 +4,14 @@ A poll run is the UTC hour of ``fetched_at``. Each run is judged on its own:
 its good responses are flattened and the run passes only if none of them
 fails an ingest rule. Passing runs are written as one load of the raw table
 per call (a single run, a whole backfill, or a stream's micro-batch), and a
-load replaces its own folders when written again, so repeating a call never
-duplicates rows. A ledger records each run as started (with its load id)
-before writing and as done afterwards, so a restarted backfill skips
-finished runs and redoes interrupted ones under the same load.
+load replaces its own folders when written again.
+
+The ledger says which load holds a run: the one of its newest ``done`` entry.
+:func:`read_ingested` shows only those rows, so a run that is ingested again, by
+whichever call, replaces its earlier rows, and leaves none if it now fails
+the gate. Landed responses are only ever added to. A restarted backfill skips
+runs whose responses were all judged; it redoes runs that got more
+responses since, and all runs of an interrupted load together.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratus.functions.time import as_utc, ts_lit, utc_date, utc_hour
 from stratus.operators.current import current_snapshot
@@ -28,21 +33,23 @@ from stratus.operators.quality import ingest_rules
 from stratus.operators.responses import (
     classify_responses, observation_columns, with_run_hour,
 )
-from stratus.plans.storage import append_load, with_defaults
-from stratus.schemas import OBSERVATION_NAMES, RAW_NAMES
+from stratus.plans.storage import LOAD_KEY, append_load, with_defaults
+from stratus.schemas import OBSERVATION_NAMES, RAW_NAMES, RAW_SCHEMA
+from stratus.sources.tables import PARTITION_KEY
 
 RUN_REPORT_NAMES = ["run_hour", "responses", "good", "rejected", "failed_rules", "passed", "rows_written"]
+REJECT_NAMES = ["response_id", "city", "status", "fetched_at", "reject_reason"]
 
 
 def classified_runs(responses: DataFrame) -> DataFrame:
-    """One row per response: ``run_hour``, ``response_id``, ``reject_reason``
-    and the 18 observation columns (null for rejected responses)."""
+    """One row per response: ``run_hour``, ``response_id``, ``status``,
+    ``fetched_at``, ``reject_reason`` and the 18 observation columns (null for rejected responses)."""
     classified = with_run_hour(classify_responses(responses))
     obs = observation_columns(classified)
     good = F.col("reject_reason").isNull()
     values = [c if name in ("city", "country") else F.when(good, c).alias(name)
               for c, name in zip(obs, OBSERVATION_NAMES)]
-    return classified.select("run_hour", "response_id", "fetched_at", "reject_reason", *values)
+    return classified.select("run_hour", "response_id", "status", "fetched_at", "reject_reason", *values)
 
 
 def _rule_counts(good: F.Column) -> list:
@@ -103,7 +110,7 @@ def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
 
 LEDGER_SCHEMA = ("run_hour timestamp, load_id string, state string, responses long, good long, "
                  "rejected long, failed_rules array<string>, passed boolean, rows_written long, "
-                 "written_at timestamp")
+                 "written_at timestamp, recorded_at timestamp")
 STARTED, DONE = "started", "done"
 
 
@@ -115,11 +122,61 @@ class IngestResult:
 
 def ledger_rows(df: DataFrame, state: str, written_at) -> DataFrame:
     """Rows in the ledger's shape; columns ``df`` lacks are typed nulls."""
-    out = df.withColumns({"state": F.lit(state), "written_at": ts_lit(written_at)})
+    out = df.withColumns({"state": F.lit(state), "written_at": ts_lit(written_at),
+                          "recorded_at": F.current_timestamp()})
     fields = [f.strip().split(" ", 1) for f in LEDGER_SCHEMA.split(",")]
     return out.select(*[(F.col(n) if n in out.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
 
 
+def _current_loads(ledger: DataFrame) -> DataFrame:
+    """Per run, its newest ``done`` entry: ``current_load``, ``passed`` and ``responses``."""
+    newest = F.max_by(F.struct(F.col("load_id").alias("current_load"), "passed", "responses"), "recorded_at")
+    return (ledger.where(F.col("state") == DONE).groupBy("run_hour").agg(newest.alias("newest"))
+            .select("run_hour", "newest.*"))
+
+
+def read_ingested(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
+    """Rows of the raw table as the ledger has them: each run once, from its current load.
+
+    Rows that were stored without a run (an initial load) are always shown.
+    """
+    loads = broadcast_if_small(_current_loads(spark.read.parquet(ledger_path)).where("passed"))
+    schema = (StructType(list(RAW_SCHEMA.fields)).add("run_hour", "timestamp")
+              .add(PARTITION_KEY, "integer").add(LOAD_KEY, "string"))
+    return (spark.read.schema(schema).parquet(raw_path).join(loads, "run_hour", "left")
+            .where(F.col("run_hour").isNull() | (F.col(LOAD_KEY) == F.col("current_load")))
+            .select(*RAW_NAMES, PARTITION_KEY))
+
+
+def read_rejects(spark: SparkSession, rejects_path: str, ledger_path: str) -> DataFrame:
+    """Rejected responses of every run's current load, with their first reason."""
+    loads = broadcast_if_small(_current_loads(spark.read.parquet(ledger_path)))
+    return (spark.read.parquet(rejects_path).join(loads, "run_hour")
+            .where(F.col(LOAD_KEY) == F.col("current_load")).select(*REJECT_NAMES))
+
+
+def _write_by_load(df: DataFrame, path: str) -> None:
+    """Write rows below their ``load_id``, replacing what that load wrote before."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(LOAD_KEY).parquet(path))
+
+
+def _unfinished(responses: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that need no work, and the load under which each run of an interrupted load is redone.
+
+    An interrupted load has a run that was started but not done under it. Both
+    results have one row per run.
+    """
+    runs = ledger.groupBy("run_hour", "load_id").agg(F.bool_or(F.col("state") == DONE).alias("is_done"))
+    broken = runs.where(~F.col("is_done")).select("load_id").distinct()
+    redone = (runs.join(broken, "load_id", "left_semi")
+              .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
+    landed = with_run_hour(responses).groupBy("run_hour").agg(F.count("*").alias("responses"))
+    finished = (_current_loads(ledger).join(landed, ["run_hour", "responses"], "left_semi")
+                .join(redone, "run_hour", "left_anti").select("run_hour"))
+    return finished, redone
+
+
 def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) -> DataFrame:
     """Judge the classified ``runs`` and write the passing ones to the raw table.
 
@@ -132,33 +189,31 @@ def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) ->
     loads = broadcast_if_small(loads)
     reports = run_reports(runs).join(loads, "run_hour").checkpoint(eager=True)
     rows = passing_rows(runs, reports, written_at).join(loads, "run_hour")
-    append_load(rows, raw_path, F.col("load_id"))
+    append_load(rows, raw_path, F.col("load_id"), keep=["run_hour"])
     return reports
 
 
 def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, written_at,
                 ledger_path: str | None = None, snapshot_path: str | None = None,
-                skip_done: bool = True, load_id: str | None = None) -> IngestResult:
+                skip_done: bool = True, load_id: str | None = None,
+                rejects_path: str | None = None) -> IngestResult:
     """Judge every run in ``responses`` and write the passing ones as one load.
 
     The classified rows are checkpointed to the shared folder once, so the
     gate and the write see the same rows and JSON is parsed a single time.
-    With a ledger, the call is restartable: runs reported ``done`` are
-    skipped, and before writing, each new run is recorded as ``started``
-    under the load id it is written with. A run left ``started`` by an
-    interrupted call is redone under its recorded load id, which replaces
-    whatever that call managed to write.
+    With a ledger, the call is restartable: before writing, each run is
+    recorded as ``started`` under the load id it is written with, and as ``done``
+    afterwards. Finished runs are skipped; all runs of an interrupted
+    load are redone under its id, which replaces whatever that call managed to write.
+    Rejected responses go to ``rejects_path`` with their status and reason.
     """
     load_id = load_id or f"load-{uuid.uuid4().hex}"
     runs = classified_runs(responses)
     ledger = _read_if_exists(spark, ledger_path) if ledger_path else None
     carried = None
     if ledger is not None and skip_done:
-        done = broadcast_if_small(ledger.where(F.col("state") == DONE).select("run_hour").distinct())
-        runs = runs.join(done, "run_hour", "left_anti")
-        carried = broadcast_if_small(
-            ledger.where(F.col("state") == STARTED).join(done, "run_hour", "left_anti")
-            .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
+        finished, carried = (broadcast_if_small(part.checkpoint(eager=True)) for part in _unfinished(responses, ledger))
+        runs = runs.join(finished, "run_hour", "left_anti")
     runs = runs.checkpoint(eager=True)
     loads = runs.select("run_hour").distinct()
     if carried is not None:
@@ -168,13 +223,16 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
         loads = loads.withColumn("load_id", F.lit(load_id))
     loads = loads.checkpoint(eager=True)
     if ledger_path:
-        ledger_rows(loads.where(F.col("load_id") == load_id), STARTED, written_at) \
+        ledger_rows(loads, STARTED, written_at) \
             .write.mode("append").parquet(ledger_path)
+    if rejects_path:
+        rejects = runs.where(F.col("reject_reason").isNotNull()).join(broadcast_if_small(loads), "run_hour")
+        _write_by_load(rejects.select(*REJECT_NAMES, "run_hour", LOAD_KEY), rejects_path)
     reports = write_runs(runs, loads, raw_path, written_at)
     if snapshot_path:
         written_rows = passing_rows(runs, reports, written_at).drop("run_hour")
         snapshot = current_snapshot(written_rows, written_at)
-        snapshot.withColumn("written_at", ts_lit(written_at)).write.mode("append").parquet(snapshot_path)
+        _write_by_load(snapshot.withColumns({"written_at": ts_lit(written_at), LOAD_KEY: F.lit(load_id)}), snapshot_path)
     if ledger_path:
         ledger_rows(reports, DONE, written_at).write.mode("append").parquet(ledger_path)
     written = reports.agg(F.sum("rows_written")).first()[0] or 0
@@ -182,24 +240,25 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
 
 
 def batch_ingest(spark: SparkSession, responses: DataFrame, run_hour, as_of, raw_path: str,
-                 snapshot_path: str | None = None, ledger_path: str | None = None) -> IngestResult:
+                 snapshot_path: str | None = None, ledger_path: str | None = None,
+                 rejects_path: str | None = None) -> IngestResult:
     """Ingest the one poll run whose responses landed in [run_hour, run_hour + 1h)."""
     start = as_utc(run_hour)
     run = between_instants(responses, start, start + dt.timedelta(hours=1), "fetched_at")
     key = run_key(start)
     return ingest_runs(spark, run, raw_path, as_of, ledger_path=ledger_path,
-                       snapshot_path=snapshot_path, skip_done=False, load_id=key)
+                       snapshot_path=snapshot_path, skip_done=False, load_id=key, rejects_path=rejects_path)
 
 
 def backfill(spark: SparkSession, responses: DataFrame, raw_path: str, ledger_path: str,
-             written_at=None) -> IngestResult:
+             written_at=None, rejects_path: str | None = None) -> IngestResult:
     """Ingest every landed response as the run it belongs to, each gated alone.
 
-    All runs are written as one load. A restarted backfill skips runs the
-    ledger reports done and redoes interrupted ones under their own load id.
+    All runs are written as one load. A backfill that runs again skips runs
+    whose responses were all judged and redoes interrupted loads under their own id.
     """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path)
+    return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path, rejects_path=rejects_path)
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -43,12 +43,12 @@ def with_defaults(obs: DataFrame, written_at) -> DataFrame:
     return obs.withColumns({c: v for c, v in defaults.items() if c not in obs.columns})
 
 
-def with_layout(obs: DataFrame, load_id) -> DataFrame:
-    """The 19 raw columns plus the partition columns of the raw table;
-    ``load_id`` is a fixed id or a column computed from ``obs``."""
+def with_layout(obs: DataFrame, load_id, keep: Sequence[str] = ()) -> DataFrame:
+    """The 19 raw columns, those named in ``keep`` and the partition columns of the
+    raw table; ``load_id`` is a fixed id or a column computed from ``obs``."""
     load = F.lit(load_id) if isinstance(load_id, str) else load_id
     return obs.withColumn(LOAD_KEY, load).select(
-        *RAW_NAMES, year_month(F.col("timestamp")).alias(PARTITION_KEY), LOAD_KEY)
+        *RAW_NAMES, *keep, year_month(F.col("timestamp")).alias(PARTITION_KEY), LOAD_KEY)
 
 
 def sorted_slices(laid_out: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def write_observations(obs: DataFrame, path: str, load_id="initial") -> None:
      .partitionBy(PARTITION_KEY, LOAD_KEY).parquet(path))
 
 
-def append_load(obs: DataFrame, path: str, load_id) -> None:
+def append_load(obs: DataFrame, path: str, load_id, keep: Sequence[str] = ()) -> None:
     """Write one or more small loads (e.g. poll runs) without a range shuffle."""
-    laid_out = with_layout(obs, load_id).sortWithinPartitions(PARTITION_KEY, LOAD_KEY, "city", "timestamp")
+    laid_out = with_layout(obs, load_id, keep).sortWithinPartitions(PARTITION_KEY, LOAD_KEY, "city", "timestamp")
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_KEY, LOAD_KEY).parquet(path))
 

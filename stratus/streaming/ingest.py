@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators.joins import broadcast_if_small
-from stratus.plans.ingest import DONE, classified_runs, ledger_rows, run_key_of, write_runs
+from stratus.plans.ingest import DONE, REJECT_NAMES, classified_runs, ledger_rows, run_key_of, write_runs
 from stratus.streaming.sinks import BATCH_KEY
 
 
@@ -112,7 +112,7 @@ class IngestBatch:
         runs = (classified_runs(responses).withColumn("run_key", run_key_of(F.col("run_hour")))
                 .checkpoint(eager=True))
         _overwrite_batch(runs.where(F.col("reject_reason").isNotNull())
-                         .select("response_id", "city", "fetched_at", "run_hour", "reject_reason"),
+                         .select(*REJECT_NAMES, "run_hour"),
                          self.paths.rejects, batch_id)
         # Runs judged by earlier batches; rows landing for them now are late.
         judged = broadcast_if_small(_run_keys(_read(spark, self.paths.ledger), spark,

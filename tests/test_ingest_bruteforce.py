@@ -96,7 +96,7 @@ def test_rejects_and_backfill_match_a_plain_reading(spark, data_root, scratch, t
     got = {r.response_id: r.reject_reason for r in rejected_responses(responses).collect()}
     assert got == {k: v for k, v in reasons.items() if v is not None}
     backfill(spark, responses, f"{scratch}/raw", f"{scratch}/ledger")
-    stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "yyyymm", "load_id")
+    stored = spark.read.parquet(f"{scratch}/raw").drop("ingested_at", "yyyymm", "load_id", "run_hour")
     assert diff_rows([tuple(r) for r in stored.collect()], written) == []
 
 
@@ -114,5 +114,5 @@ def test_streamed_ingest_of_odd_responses_matches_a_plain_reading(spark, data_ro
                                        f"{scratch}/checkpoint", available_now=True)
     query.awaitTermination()
     ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
-    stored = spark.read.parquet(paths.raw).drop("ingested_at", "yyyymm", "load_id")
+    stored = spark.read.parquet(paths.raw).drop("ingested_at", "yyyymm", "load_id", "run_hour")
     assert diff_rows([tuple(r) for r in stored.collect()], written) == []

@@ -126,6 +126,55 @@ def test_interrupted_backfill_is_redone_under_its_own_load(spark, scratch):
     assert loads == {load} and spark.read.parquet(raw).count() == 2
 
 
+def _cities(spark, raw, ledger):
+    return sorted(r.city for r in ingest.read_ingested(spark, raw, ledger).collect())
+
+
+def test_backfill_then_batch_shows_each_run_once(spark, scratch):
+    responses = _responses(spark, [(10, 5.0), (11, 6.0)])
+    raw, ledger, snapshots = f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/snapshots"
+    hour = dt.datetime(2024, 1, 1, 11, tzinfo=dt.timezone.utc)
+    ingest.backfill(spark, responses, raw, ledger)
+    for _ in range(2):
+        ingest.batch_ingest(spark, responses, hour, hour + dt.timedelta(hours=1), raw, snapshots, ledger)
+        assert _cities(spark, raw, ledger) == ["City0", "City1"]
+        assert spark.read.parquet(snapshots).count() == 1
+
+
+def test_late_responses_are_ingested_and_can_fail_their_run(spark, scratch):
+    responses = _responses(spark, [(10, 5.0), (11, 6.0), (10, 7.0), (11, 50.25)])
+    raw, ledger = f"{scratch}/raw", f"{scratch}/ledger"
+    ingest.backfill(spark, responses.where("response_id < 2"), raw, ledger)
+    ingest.backfill(spark, responses.where("response_id < 3"), raw, ledger)
+    assert _cities(spark, raw, ledger) == ["City0", "City1", "City2"]
+    ingest.backfill(spark, responses, raw, ledger)  # the last reading is too hot, so its run fails
+    assert _cities(spark, raw, ledger) == ["City0", "City2"]
+
+
+def test_half_written_ledger_loses_no_rows(spark, scratch):
+    responses = _responses(spark, [(10, 5.0), (11, 6.0)])
+    raw, ledger = f"{scratch}/raw", f"{scratch}/ledger"
+    ingest.backfill(spark, responses, raw, ledger)
+    half = spark.read.parquet(ledger).where("state = 'started' OR hour(run_hour) = 10")
+    half.write.parquet(f"{scratch}/half")
+    assert ingest.backfill(spark, responses, raw, f"{scratch}/half").rows_written == 2
+    assert _cities(spark, raw, f"{scratch}/half") == ["City0", "City1"]
+    assert spark.read.parquet(raw).count() == 2
+
+
+def test_good_rows_and_stored_rejects_cover_every_response(spark, scratch):
+    good = _responses(spark, [(10, 5.0), (10, 6.0), (11, 7.0)])
+    refused = F.when(F.col("response_id") == 1, 404).otherwise(F.col("status")).cast("int")
+    responses = good.withColumn("status", refused)
+    raw, ledger, rejects = f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/rejects"
+    hour = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc)
+    ingest.backfill(spark, responses, raw, ledger, rejects_path=rejects)
+    ingest.batch_ingest(spark, responses, hour, hour, raw, ledger_path=ledger, rejects_path=rejects)
+    aside = ingest.read_rejects(spark, rejects, ledger).collect()
+    assert [(r.response_id, r.status) for r in aside] == [(1, 404)] and aside[0].reject_reason
+    assert _cities(spark, raw, ledger) == ["City0", "City2"]
+
+
 def test_defaults_fill_only_missing_columns(spark, sample):
     written = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     filled = storage.with_defaults(sample.drop("data_source", "ingested_at"), written).first()
