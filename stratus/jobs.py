@@ -40,6 +40,7 @@ from stratus.streaming import running_averages as averages_stream
 from stratus.streaming import snapshots as snapshot_stream
 from stratus.streaming.messages import message_replays as replay_summary
 from stratus.streaming.messages import parse_messages as decode_messages
+from stratus.streaming.messages import stale_messages as late_records
 from stratus.streaming.sinks import FileChangeLog, JdbcChangeLog, latest_per_key_in_log
 
 STATS_DAYS = 30
@@ -342,6 +343,11 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(topic_records(spark, tables_dir))
 
 
+def stale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, topic records that landed over ten minutes after their event time."""
+    return late_records(topic_records(spark, tables_dir))
+
+
 def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, decodable records and resends."""
     return replay_summary(decode_messages(topic_records(spark, tables_dir)))
