@@ -23,6 +23,8 @@ from stratus.llm.common import MEMO_SIZE, map_batches, plain_words, subword_buck
 _SPAN_WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 #: Beginnings of a word, in bytes, that are features of their own.
 STARTS = (4, 5, 6)
+#: Likelihood ratios from which a word may count as telling; each training picks one.
+LEVELS = (12.0, 15.0, 20.0, 25.0, 30.0, 40.0, 60.0)
 
 
 def scan_odds(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray, width: int = 256) -> np.ndarray:
@@ -138,61 +140,104 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.summaries(chances, sizes) @ self.score_weights, -30, 30)))
 
 
-def _overrepresented(item: np.ndarray, doc: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
-    """Whether each distinct item occurs in toxic documents more often than chance explains.
+def _ratios(item: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How surely each distinct item occurs in toxic documents more often than chance explains.
 
-    ``item`` and ``doc`` list who occurs where. The test is a likelihood ratio
-    of at least ``least`` against the overall share of toxic documents.
+    ``item`` and ``doc`` list who occurs where. The value is the likelihood ratio
+    against the overall share of toxic documents, 0 for items mostly of clean ones.
     """
     pairs = np.unique(item.astype(np.int64) * len(toxic) + doc)
     kind = pairs // len(toxic)
-    inside = np.bincount(kind, toxic[pairs % len(toxic)])
-    total = np.bincount(kind)
+    inside = np.bincount(kind, toxic[pairs % len(toxic)], int(item.max()) + 1)
+    total = np.bincount(kind, minlength=len(inside))
     base = toxic.mean()
     share = inside / np.maximum(total, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.where(inside > 0, inside * np.log(share / base), 0)
                      + np.where(total > inside, (total - inside) * np.log((1 - share) / (1 - base)), 0))
-    return (ratio >= least) & (share > 0.5)
+    return np.where(share > max(0.5, base), ratio, 0.0)
 
 
-def tag_words(names: list[bytes], kind: np.ndarray, doc: np.ndarray, toxic: np.ndarray, least: float = 40.0) -> np.ndarray:
-    """Tags learned from document labels: 1 for words of toxic texts whose form or start marks such texts.
+def word_evidence(names: list[bytes], kind: np.ndarray, doc: np.ndarray, toxic: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """For each word of ``names``, the greatest likelihood ratio of its form and its beginnings.
 
     ``kind`` lists the words of all texts as places in ``names``, and ``doc`` whose they are.
+    Only texts in ``fit`` are counted; words of the others share what their beginnings show there.
     """
-    marked = np.zeros(len(kind), dtype=bool)
-    for cut in (None, 4, 5, 6):
+    evidence = np.zeros(len(names))
+    counted = fit[doc]
+    number = np.cumsum(fit) - 1
+    for cut in (None, *STARTS):
         forms: dict[bytes, int] = {}
         form = np.fromiter((forms.setdefault(w[:cut], len(forms)) for w in names), dtype=np.int64, count=len(names))
-        item = form[kind]
-        marked |= _overrepresented(item, doc, toxic, least)[item]
-    return marked & (toxic[doc] > 0)
+        ratio = np.zeros(len(forms))
+        found = _ratios(form[kind[counted]], number[doc[counted]], toxic[fit])
+        ratio[:len(found)] = found
+        evidence = np.maximum(evidence, ratio[form])
+    return evidence
 
 
-def train(texts: list[str], toxic: list[int], buckets: int = 1 << 18, steps: int = 40) -> ToxicityModel:
-    """Fit the field on two thirds of the texts and the document score on the rest."""
+def least_evidence(top: np.ndarray, toxic: np.ndarray, share: float) -> float:
+    """The evidence from which a word tells most about its text, judged on texts that gave none of it.
+
+    ``top`` is the greatest evidence in each text. Texts count so that toxic ones make up ``share``.
+    """
+    weight = np.where(toxic > 0, share / max(1e-9, toxic.mean()), (1 - share) / max(1e-9, 1 - toxic.mean()))
+    best, least = 1e-9, LEVELS[-1]
+    for level in reversed(LEVELS):
+        told = 0.0
+        for touched in (top >= level, top < level):
+            for group in (toxic > 0, toxic == 0):
+                both = weight[touched & group].sum()
+                if both:
+                    told += both * np.log(both * weight.sum() / weight[touched].sum() / weight[group].sum())
+        # Of levels that tell as much, the lowest knows the most words.
+        if told >= best * (1 - 1e-9):
+            best, least = max(best, told), level
+    return least
+
+
+def _log_odds(share: float) -> float:
+    return float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+
+
+def train(texts: list[str], toxic: list[int], share: float | None = None, buckets: int = 1 << 18,
+          steps: int = 40) -> ToxicityModel:
+    """Fit the field on two thirds of the texts; the rest decide which words tell, and the document score.
+
+    ``share`` is the share of toxic texts where scores will be used, by default that of ``texts``.
+    """
     distinct = dict(zip(texts, toxic, strict=True))
     label = np.array(list(distinct.values()), dtype=np.float64)
     fit = np.arange(len(distinct)) % 3 != 0 if len(distinct) >= 30 else np.ones(len(distinct), dtype=bool)
     kinds: dict[bytes, int] = {}
     coded, chosen = [], []
     for i, text in enumerate(distinct):
-        words = plain_words(text) if fit[i] else []
+        words = plain_words(text)
         if words:
             coded.append(np.fromiter((kinds.setdefault(w, len(kinds)) for w in words), dtype=np.int32, count=len(words)))
             chosen.append(i)
     model = ToxicityModel(np.zeros(buckets), -6.0, np.array([[0.9, 0.1], [0.5, 0.5]]))
-    if not chosen or label[fit].min() == label[fit].max():
+    if share is None:
         share = label.mean() if len(label) else 0.0
-        model.score_weights = np.array([np.log((share + 1e-3) / (1 - share + 1e-3)), 0, 0])
+    learned, marked = fit[chosen], label[chosen]
+    if len(set(marked[learned])) < 2:
+        model.score_weights = np.array([_log_odds(share), 0, 0])
         return model
+    rest = ~fit if len(set(label[~fit])) == 2 else fit
     sizes, kind, names = np.array([len(c) for c in coded]), np.concatenate(coded), list(kinds)
-    tags = tag_words(names, kind, np.repeat(np.arange(len(coded)), sizes), label[chosen]).astype(np.float64)
-    _fit_field(model, names, kind, sizes, tags, steps)
-    rest = ~fit if (~fit).any() and len(set(label[~fit])) == 2 else fit
+    doc = np.repeat(np.arange(len(coded)), sizes)
+    evidence = word_evidence(names, kind, doc, marked, learned)
+    top = np.zeros(len(distinct))
+    np.maximum.at(top, np.array(chosen)[doc], evidence[kind])
+    telling = evidence >= least_evidence(top[rest], label[rest], share)
+    used = learned[doc]
+    tags = (telling[kind] & (marked[doc] > 0))[used].astype(np.float64)
+    _fit_field(model, names, kind[used], sizes[learned], tags, steps)
     summary = model.summaries(*model.tag([plain_words(t) for t, use in zip(distinct, rest, strict=True) if use]))
     model.score_weights = _logistic(summary, label[rest])
+    # The sample may hold more toxic texts than there are elsewhere.
+    model.score_weights[0] += _log_odds(share) - _log_odds(label[rest].mean())
     model.__post_init__()
     return model
 
@@ -252,7 +297,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 3000, s
         min(1.0, sample_texts / 2 / max(1, sizes.get(0, 0))))
     rows = (docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
             .join(labelled.filter(draw < share).distinct(), "doc_id").select("text", "toxic").toArrow())
-    return train(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+    return train(rows.column("text").to_pylist(), rows.column("toxic").to_pylist(),
+                 sizes.get(1, 0) / max(1, sum(sizes.values())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

@@ -7,8 +7,9 @@ import random
 import numpy as np
 
 import corpus_pipeline
+from stratus.llm.common import plain_words
 from stratus.llm.language_id import fit_languages, identify_languages
-from stratus.llm.toxicity import fit_toxicity, marginals, scan_odds, score_toxicity, toxic_spans
+from stratus.llm.toxicity import fit_toxicity, marginals, scan_odds, score_toxicity, toxic_spans, train
 
 DOCS = "doc_id long, text string"
 SYLLABLES = {"aa": ["ka", "ro", "mi"], "bb": ["sch", "ent", "ung"], "cc": ["eau", "oix", "que"]}
@@ -74,6 +75,23 @@ def test_toxic_texts_are_found_with_their_spans(spark):
     assert toxic_spans("ab, cd ef", np.array([0.9, 0.8, 0.1])) == [{"start": 0, "end": 6}]
 
 
+def test_rare_insults_are_learned_and_scores_fit_the_share_of_toxic_texts():
+    rng = random.Random(5)
+    # Made-up insults: each is in about 15 of the toxic texts that the words are learned from.
+    bad = [a + b + "rk" for a in ("grob", "vlat", "zugm", "plix", "dwen") for b in ("ni", "o")]
+
+    def text(toxic):
+        return made_up_text(rng, "aa", 60) + (" " + rng.choice(bad) if toxic else "")
+
+    rows = [(text(i % 2), i % 2) for i in range(450)]
+    model = train(*map(list, zip(*rows, strict=True)), share=0.1)
+    found = model.scores(*model.tag([plain_words(text(i % 2)) for i in range(200)])) >= 0.3
+    assert np.mean(found == np.arange(200) % 2) > 0.95
+    # Labels that no word explains: every text is as likely toxic as any other.
+    model = train([text(0) for _ in range(450)], [i % 2 for i in range(450)], share=0.1)
+    assert model.scores(*model.tag([plain_words(text(0)) for _ in range(100)])).max() < 0.3
+
+
 def test_pipeline_handles_odd_rows_and_keeps_columns(spark, scratch):
     rng = random.Random(3)
     passage = made_up_text(rng, "aa", 80)
