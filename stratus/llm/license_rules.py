@@ -1,7 +1,8 @@
 """Signature rules for licences, in order of preference.
 
 Patterns match lower-case text; a space stands for any run of white space and
-punctuation between words. A rule applies only to texts that hold its keyword.
+punctuation between words. A rule applies only to texts that hold its keyword, with
+one blank for each such run.
 """
 
 from __future__ import annotations
@@ -75,10 +76,10 @@ FAMILIES = [
 #: Sentences of licence texts and notices that name one licence.
 NOTICES = [
     ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "the software is provided", r"the software is provided as is without warranty of any kind express or implied"),
+    ("mit", "without warranty", r"the software is provided as is without warranty of any kind express or implied"),
     ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd-3-clause", "neither the name", r"neither the name of .{1,120} nor the names of its contributors may be used to endorse"),
+    ("bsd-3-clause", "to endorse", r"neither the name of (?s:.{1,120}) nor the names of its contributors may be used to endorse"),
     ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display"),
     ("apache-2.0", "licensed to the apache", r"licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "you may not use this file", r"you may not use this file except in compliance with the licen[cs]e"),
@@ -87,7 +88,7 @@ NOTICES = [
     ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public licen[cs]e"),
     ("epl", "accompanying materials", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[cs]e"),
     ("bsl-1.0", "boost", r"distributed under the boost software licen[cs]e"),
-    ("zlib", "in no event will the authors", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "held liable", r"in no event will the authors be held liable for any damages arising from the use of this software"),
     ("unlicense", "public domain", r"this is free and unencumbered software released into the public domain"),
     ("public-domain", "public domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "public domain", r"this work is in the public domain"),
@@ -96,7 +97,7 @@ NOTICES = [
     ("ogl", "crown copyright", r"contains public sector information licensed under the open government licen[cs]e"),
     ("proprietary", "all rights reserved", r"all rights reserved"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
-    ("proprietary", "reproduced", r"may not be (?:copied|reproduced) (?:or distributed )?without (?:the )?(?:prior )?(?:written )?permission"),
+    ("proprietary", "permission", r"may not be (?:copied|reproduced) (?:or distributed )?without (?:the )?(?:prior )?(?:written )?permission"),
 ]
 
 #: The elements of Creative Commons licences, as short codes and as words.
@@ -137,7 +138,7 @@ def rules() -> list[Rule]:
             found.append(_rule(f"cc-{code}-{number}", 2, "cc", short + _version(number)))
             found.append(_rule(f"cc-{code}-{number}", 2, "creative commons",
                                rf"creative commons {words}(?: licen[cs]e)?" + _version(number)))
-            found.append(_rule(f"cc-{code}-{number}", 1, "creativecommons.org",
+            found.append(_rule(f"cc-{code}-{number}", 1, "creativecommons org",
                                rf"creativecommons org licenses {code.replace('-', ' ')}" + _version(number)))
         found.append(_rule(f"cc-{code}", 3, "cc", short))
         found.append(_rule(f"cc-{code}", 3, "creative commons", rf"creative commons {words}"))

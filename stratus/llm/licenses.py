@@ -20,13 +20,12 @@ from stratus.llm.license_rules import rules
 #: Phrases whose places are counted word by word, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: Characters in a stretch, and those added from its neighbours.
-STRETCH, BEFORE, AFTER = 1000, 20, 400
+STRETCH, BEFORE, AFTER = 1000, 20, 600
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Every text that a rule or phrase matches holds one of these.
-GATE = ("licen", "gpl", "cc", "creative", "apache", "mpl", "bsd", "cecill", "openrail", "public domain",
-        "rights reserved", "confidential", "may not be", "permission", "redistribution", "neither the name",
-        "advertising materials", "software is provided", "in no event will", "free software")
+#: Every text that a rule or phrase matches holds one of these. They are single words, as lines may break between words.
+GATE = ("licen", "gpl", "cc", "creative", "apache", "mpl", "bsd", "cecill", "openrail", "domain", "reserved",
+        "confidential", "permission", "redistribution", "endorse", "advertising", "warranty", "liable")
 
 
 def _phrase(phrase: str) -> str:
@@ -49,7 +48,8 @@ def _windows(pieces: Column) -> Column:
     """Stretches of a text that hold a gate stem, with their offsets.
 
     Rules look at these alone. Each stretch also has the start of the next one, longer
-    than any match, and the end of the one before, so that no word is cut.
+    than any match, and the end of the one before, so that no word is cut. In ``plain``, one
+    blank stands for whatever parts two words, such as line ends and comment marks.
     """
     none = F.lit("")
 
@@ -58,7 +58,10 @@ def _windows(pieces: Column) -> Column:
         after = F.left(F.coalesce(F.get(pieces, i + 1), none), F.lit(AFTER))
         return F.struct((i * STRETCH - F.length(before)).alias("offset"), F.concat(before, piece, after).alias("text"))
 
-    return F.filter(F.transform(pieces, widened), lambda window: _suspect(window["text"]))
+    return F.transform(
+        F.filter(F.transform(pieces, widened), lambda window: _suspect(window["text"])),
+        lambda window: F.struct(window["offset"].alias("offset"), window["text"].alias("text"),
+                                F.regexp_replace(window["text"], F.lit("[^a-z0-9]+"), F.lit(" ")).alias("plain")))
 
 
 def _suspect(text: Column) -> Column:
@@ -135,7 +138,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "suspect", _suspect(F.col("text")))
     suspect, text = F.col("suspect"), F.col("text")
     applied = lambda window: F.flatten(F.transform(
-        F.filter(table, lambda entry: F.contains(window["text"], entry["keyword"])), lambda entry: entry["rules"]))
+        F.filter(table, lambda entry: F.contains(window["plain"], entry["keyword"])), lambda entry: entry["rules"]))
     places = lambda window: F.flatten(F.transform(applied(window), lambda rule: _spans(window, rule)))
     seen = (seen.withColumn("pieces", F.when(suspect, _pieces(text)))
             .withColumn("windows", _windows(F.col("pieces"))))

@@ -59,6 +59,23 @@ def test_surer_detections_hide_those_inside_them(spark):
     assert all(0 <= r.score <= 1 and (r.score > 0) == bool(r.labels) for r in found)
 
 
+def test_licences_are_found_across_lines_and_comment_marks(spark):
+    cases = {
+        "Mozilla\nPublic License 2.0": "mpl-2.0",
+        "GNU General\nPublic License, version 3": "gpl-3",
+        "GNU\n# General\n# Public\n# License": "gpl",
+        " * Permission is hereby\n * granted, free of charge, to any\n * person obtaining a copy": "mit",
+        "// Neither the name of the\n// holder nor the names of its\n// contributors may be used to\n// endorse": "bsd-3-clause",
+        "# The software is\n# provided as is, without\n# warranty of any kind, express or implied": "mit",
+        "placed in the public\n   domain": "public-domain",
+        "All rights\nreserved": "proprietary",
+        "may not be copied without\npermission": "proprietary",
+        "see creativecommons.org/licenses/by/4.0": "cc-by-4.0",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(cases)), DOCS)).collect()
+    assert all(label in r.labels.split(",") for r, label in zip(sorted(found), cases.values(), strict=True)), found
+
+
 def test_every_rule_can_pass_the_gate():
     assert len(rules()) > 300
     assert all(any(stem in r.keyword for stem in GATE) or "licen" in r.pattern or "may not be" in r.pattern for r in rules())
