@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
 Every benchmark item is compared with the document windows that have its own
-number of words. Windows and items get 64-bit SimHash fingerprints. The items'
+number of words, and with the whole document where that is shorter. Windows and items get 64-bit SimHash fingerprints. The items'
 fingerprints are indexed by eight blocks of eight bits: two fingerprints within
 the radius differ in at most two bits in some block, so looking up every block
 finds all of them. What is found is then compared exactly by its weighted
@@ -111,9 +111,11 @@ class BenchmarkIndex:
         sums = np.append(0, np.cumsum(self.touched(shingles)))
         found: list[tuple[int, int, int, int]] = []
         for length, (members, near) in self.lookup.items():
-            if length > len(words):
+            # A text shorter than the item is one window.
+            window = min(length, len(words))
+            count = max(1, window - self.size + 1)
+            if window < length and (window < self.size or count < self.threshold * (length - self.size + 1)):
                 continue
-            count = max(1, length - self.size + 1)
             own, own_sums = shingles, sums
             if length < self.size:
                 own = shingle_hashes(words, length)
@@ -130,7 +132,7 @@ class BenchmarkIndex:
                 hit |= near[b][blocks[:, b]]
             rows, columns = np.nonzero(hit)
             distance = np.bitwise_count(prints[rows] ^ self.prints[members[columns]])
-            found += [(int(d), int(members[c]), int(starts[r]), length)
+            found += [(int(d), int(members[c]), int(starts[r]), window)
                       for d, r, c in zip(distance, rows, columns, strict=True) if d <= RADIUS]
         # The nearest fingerprints come first; an item found whole needs no further look.
         for _, k, start, length in sorted(found):
@@ -146,8 +148,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """Documents that hold a benchmark item, with its best window: one row per document and item.
 
     Words are lower-cased runs of letters and digits. An item counts as leaked
-    where a window of its own word count shares at least ``threshold`` of the
-    weighted shingles. The benchmark is the stated query set: it goes to the
+    where a window of its own word count, or the whole of a shorter text, shares at
+    least ``threshold`` of the weighted shingles. The benchmark is the stated query set: it goes to the
     tasks in blocks of about ``block_bytes`` of text. Items and documents that are
     null or have no words never match; items with equal texts are each reported;
     other columns are not read.

@@ -113,6 +113,16 @@ def test_benchmark_items_are_found_whole_and_altered(spark):
     assert {r.doc_id for r in without_leaks(docs, leaks).collect()} == {101, 102, 103, 104}
 
 
+def test_benchmark_items_are_found_in_texts_that_lack_some_of_their_words(spark):
+    words = [f"w{i * i}" for i in range(37)]
+    texts = [words[:-1], words[1:], words[2:-2], words[:26], words[:4], words[:15] + words[16:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    leaks = benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    # Of the item's 33 shingles the texts share 32, 32, 29, 22, none and 28; the last has 4 of its own.
+    assert {r.doc_id: (r.item_id, r.first_word, r.n_words, round(r.similarity, 3)) for r in leaks} == {
+        0: (7, 0, 36, 0.97), 1: (7, 0, 36, 0.97), 2: (7, 0, 33, 0.879)}
+
+
 def test_base_scores_are_exact_and_the_model_beats_them(spark):
     rng = random.Random(5)
     kinds = [[f"{k}{i}" for i in range(60)] for k in "xyz"]
