@@ -4,16 +4,17 @@ A word's hash gives it a code of ``CODE_BITS`` bits and so a path in a binary tr
 At each node the next bit is predicted from counts in several contexts: the
 whole corpus, the text's kind (one of ``KINDS`` groups that share vocabulary), and none.
 The predictions are mixed in the logistic domain by weights that are gated by depth and by
-how much the kind has seen of the node, and refined online, word by word, over a sample of
-the corpus. Words with one code share its probability by their exact counts. While a text is read,
+how much the kind has seen of the node, and refined online over all words of the corpus. Words with one code share its probability by their exact counts. While a text is read,
 the kinds' own weights adapt to how well each predicted the words so far.
 
-Counts cover all training texts. Frequent words' counts go to every task, up to a fixed
+Counts, kinds and weights come from all training texts; a sample only gives kinds and weights their
+first values. Frequent words' counts go to every task, up to a fixed
 number of words; those of the others are joined in by a shuffle.
 """
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,13 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _kind_table(counts: np.ndarray) -> np.ndarray:
+    """Smoothed log probabilities of the features in each kind."""
+    common = counts.sum(axis=0) + 0.01
+    totals = counts + 20 * common / common.sum()
+    return np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def find_kinds(texts: list[str], steps: int = 15, seed: int = 3) -> np.ndarray:
     """Log word-feature probabilities of each kind, from hard clustering of texts by their vocabulary."""
     words, sizes = WordHashes(plain=False)(texts)
@@ -51,10 +59,8 @@ def find_kinds(texts: list[str], steps: int = 15, seed: int = 3) -> np.ndarray:
     counts = np.bincount(text * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64),
                          minlength=len(sizes) * FEATURES).reshape(len(sizes), FEATURES).astype(np.float32)
     kind = np.random.default_rng(seed).integers(0, KINDS, len(sizes))
-    common = counts.sum(axis=0) + 0.01
-    for step in range(steps + 1):
-        totals = np.stack([counts[kind == k].sum(axis=0) for k in range(KINDS)]) + 20 * common / common.sum()
-        table = np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
+    for _ in range(steps + 1):
+        table = _kind_table(np.stack([counts[kind == k].sum(axis=0) for k in range(KINDS)]))
         kind = (counts @ table.T).argmax(axis=1)
     return table
 
@@ -63,6 +69,28 @@ def _kinds_of(table: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.nda
     return _sums(table[:, (words % np.uint64(FEATURES)).astype(np.int64)], sizes).argmax(axis=0)
 
 
+def refine_kinds(docs: DataFrame, table: np.ndarray, steps: int = 3) -> np.ndarray:
+    """Further steps of the clustering, each over all texts."""
+    hashes = WordHashes(plain=False)
+    for _ in range(steps):
+        shared = docs.sparkSession.sparkContext.broadcast(table)
+
+        def count(batch: pa.RecordBatch, shared=shared):
+            sums = np.zeros(KINDS * FEATURES, dtype=np.int64)
+            for part in text_slices(batch, 2_000_000):
+                words, sizes = hashes(part.column("text").to_pylist())
+                kind = np.repeat(_kinds_of(shared.value, words, sizes), sizes)
+                sums += np.bincount(kind * FEATURES + (words % np.uint64(FEATURES)).astype(np.int64), minlength=len(sums))
+            slot = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(sums[slot])], ["slot", "n"])
+
+        found = map_batches(docs.select("text"), count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(KINDS * FEATURES)
+        counts[np.asarray(found["slot"])] = np.asarray(found["n"])
+        table = _kind_table(counts.reshape(KINDS, FEATURES))
+    return table
+
+
 def count_words(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """Occurrences of each word hash per kind over all texts, ends of texts included."""
     shared, hashes = docs.sparkSession.sparkContext.broadcast(table), WordHashes(plain=False)
@@ -96,6 +124,8 @@ class BitMixer:
             layers.append(layers[-1].reshape(len(layers[-1]), -1, 2).sum(axis=2))
         self.layers = layers[::-1]
         self.weights = np.tile([0.5, 0.5, 0.0], (CODE_BITS, self.LEVELS, 1))
+        #: Words learned from, by depth and gate.
+        self.hits = np.zeros((CODE_BITS, self.LEVELS))
 
     def _inputs(self, depth: int, kind: np.ndarray, node: np.ndarray, bit: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions of a one bit, and the gate; a learned word does not count itself."""
@@ -117,7 +147,8 @@ class BitMixer:
             inputs, gate = self._inputs(depth, kind, code >> (CODE_BITS - depth), bit)
             chance = 1 / (1 + np.exp(-np.clip((inputs * self.weights[depth, gate]).sum(axis=1), -30, 30)))
             step = rate * (bit - chance)[:, None] * np.clip(inputs, -8, 8)
-            np.add.at(self.weights[depth], gate, step)
+            self.weights[depth] += np.stack([np.bincount(gate, part, self.LEVELS) for part in step.T], axis=1)
+            self.hits[depth] += np.bincount(gate, minlength=self.LEVELS)
 
     def log_chances(self) -> np.ndarray:
         """Natural log probability of every code in every kind."""
@@ -130,6 +161,37 @@ class BitMixer:
         return logs
 
 
+def refine_weights(docs: DataFrame, mixer: BitMixer, table: np.ndarray, rate: float = 0.0004, group: int = 2000) -> None:
+    """Learn on from every word of all texts.
+
+    Each batch of texts starts from the mixer's weights. The results are averaged, each weight by
+    the words that it was learned from.
+    """
+    shared, hashes = docs.sparkSession.sparkContext.broadcast((mixer, table)), WordHashes(plain=False)
+
+    def learn(batch: pa.RecordBatch):
+        start, table = shared.value
+        own = copy(start)
+        own.weights, own.hits = start.weights.copy(), np.zeros_like(start.hits)
+        for part in text_slices(batch, 2_000_000):
+            words, sizes = hashes(part.column("text").to_pylist())
+            kind, code = np.repeat(_kinds_of(table, words, sizes), sizes), _codes(words)
+            # Words of one text are spread over the groups.
+            order = np.random.default_rng(len(words)).permutation(len(words))
+            for i in range(0, len(order), group):
+                own.learn(kind[order[i:i + group]], code[order[i:i + group]], rate)
+        hits = own.hits.reshape(-1)
+        sums = own.weights.reshape(len(hits), -1) * hits[:, None]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(hits))), pa.array(hits), *map(pa.array, sums.T.copy())],
+                                         ["slot", "hits", "a", "b", "c"])
+
+    found = (map_batches(docs.select("text"), learn, "slot long, hits double, a double, b double, c double")
+             .groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("hits", "a", "b", "c")]).filter("hits > 0").toArrow())
+    slot, hits = np.asarray(found["slot"]), np.asarray(found["hits"])
+    mixer.weights.reshape(-1, 3)[slot] = np.stack([np.asarray(found[c]) for c in "abc"], axis=1) / hits[:, None]
+    mixer.hits.reshape(-1)[slot] += hits
+
+
 @dataclass
 class TextModel:
     """What a task needs to score texts."""
@@ -144,13 +206,13 @@ class TextModel:
 def fit_text_model(docs: DataFrame, sample_texts: int = 2000, seed: int = 5) -> tuple[TextModel, DataFrame, int, int]:
     """The model, the counts of all words, and the numbers of tokens and distinct tokens.
 
-    ``sample_texts`` bounds the texts that shape the kinds and the mixing weights only.
+    About ``sample_texts`` texts give the kinds and the mixing weights their first values; all texts refine them.
     """
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     sample = (docs.filter(F.col("text").isNotNull() & (draw < min(1.0, sample_texts / max(1, total))))
               .select("text").toArrow().column("text").to_pylist()) or [""]
-    kinds = find_kinds(sample)
+    kinds = refine_kinds(docs, find_kinds(sample))
     by_kind = stored(count_words(docs, kinds), "words")
     words = stored(by_kind.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -170,6 +232,7 @@ def fit_text_model(docs: DataFrame, sample_texts: int = 2000, seed: int = 5) ->
     for start in range(0, len(order), 500):
         part = order[start:start + 500]
         mixer.learn(of_word[part], _codes(hashes[part]), 0.002 / (1 + start / 100_000))
+    refine_weights(docs, mixer, kinds)
 
     # The least count, a power of two, from which at most HEAD_WORDS words remain.
     steps = words.groupBy(F.floor(F.log2("n")).alias("step")).count().orderBy("step").collect()

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from stratus.llm.common import WordHashes
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.license_rules import rules
 from stratus.llm.licenses import GATE, PHRASES, scan_licenses
-from stratus.llm.lm_scoring import score_texts
+from stratus.llm.lm_scoring import KINDS, BitMixer, _codes, _kinds_of, find_kinds, refine_kinds, refine_weights, score_texts
 from stratus.llm.mixing import mix_sources, word_count
 from stratus.llm.token_counts import default_vocabulary, token_counts
 
@@ -142,6 +143,25 @@ def test_base_scores_are_exact_and_the_model_beats_them(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_kinds_and_weights_come_from_all_texts(spark):
+    rng = random.Random(9)
+    text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(3)) for _ in range(60))
+    first, second = [text("abcd") for _ in range(80)], [text("wxyz") for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(first + second)), DOCS)
+    # The first values know nothing of the second half's words.
+    table = refine_kinds(docs, find_kinds(first))
+    words, sizes = WordHashes(plain=False)(first + second)
+    kinds = _kinds_of(table, words, sizes)
+    assert not set(kinds[:80]) & set(kinds[80:])
+    counts = np.zeros((KINDS, 1 << 17))
+    np.add.at(counts, (np.repeat(kinds, sizes), _codes(words)), 1)
+    mixer = BitMixer(counts)
+    before = mixer.weights.copy()
+    refine_weights(docs, mixer, table)
+    assert (mixer.hits.sum(axis=1) == len(words)).all()
+    assert not np.array_equal(mixer.weights, before)
+
+
 def test_mix_reaches_reachable_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join("w" * rng.randint(1, 9) for _ in range(rng.randint(1, 60))), rng.choice(["en", "en", "fr", None]),
