@@ -18,6 +18,27 @@ from stratus.session import new_job_dir
 
 #: Entries of a per-worker word memo; a full memo is emptied and refilled.
 MEMO_SIZE = 400_000
+#: Bytes that a worker's memo of looked-up keys may take, counting what Python adds to each entry.
+MEMO_BYTES, ENTRY_BYTES = 64 << 20, 200
+
+
+class ByteBoundedMemo:
+    """What was computed for byte keys before, emptied once it outgrows ``MEMO_BYTES``."""
+
+    def __init__(self) -> None:
+        self._known: dict[bytes, bytes] = {}
+        self._size = 0
+
+    def lookup(self, keys: set[bytes], compute: Callable[[list[bytes]], dict[bytes, bytes]]) -> dict[bytes, bytes]:
+        """A mapping that holds the values of all ``keys``; new ones are computed together."""
+        if self._size > MEMO_BYTES:
+            self._known, self._size = {}, 0
+        fresh = list(keys.difference(self._known))
+        if fresh:
+            found = compute(fresh)
+            self._known.update(found)
+            self._size += sum(len(k) + len(v) + ENTRY_BYTES for k, v in found.items())
+        return self._known
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,21 +62,22 @@ def id_remainder(column, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
-#: Bits of the map that tells ids apart before a join; it reaches every task as at most a 64th as many rows.
-ID_BITS = 1 << 24
+#: Least and most bits of the map that tells ids apart before a join; it reaches every task as a 64th as many rows.
+ID_BITS = 1 << 16, 1 << 28
 
 
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose doc_id may be among ``ids`` (one column), and rows whose doc_id surely is not.
 
-    A bit map of the ids, of fixed size, parts the rows where they lie. Only the first part
+    A bit map with some bits for each of the ids parts the rows where they lie. Only the first part
     then needs a join, so texts that no id concerns are not shuffled.
     """
     name = ids.columns[0]
-    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(ID_BITS))
+    size = min(max(1 << (16 * ids.count()).bit_length(), ID_BITS[0]), ID_BITS[1])
+    slot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(size))
     bits = stored(ids.select(slot.alias("__slot")).groupBy(F.expr("__slot div 64").alias("__part"))
                   .agg(F.expr("bit_or(shiftleft(1L, cast(__slot % 64 as int)))").alias("__bits")), "id-bits")
-    marked = (docs.withColumn("__slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS)))
+    marked = (docs.withColumn("__slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size)))
               .join(F.broadcast(bits), F.expr("__slot div 64 = __part"), "left"))
     found = F.expr("coalesce(getbit(__bits, cast(__slot % 64 as int)), 0) = 1")
     return marked.filter(found).select(docs.columns), marked.filter(~found).select(docs.columns)
@@ -88,14 +110,16 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.
         for batch in batches:
             if batch.num_rows:
                 yield from function(batch)
+        # Workers live on between tasks; what Arrow keeps in reserve would add up there.
+        pa.default_memory_pool().release_unused()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
-def text_slices(batch: pa.RecordBatch, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, max_bytes: int = 8_000_000, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``max_bytes`` of text, or one row."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
     part = np.cumsum(sizes) // max_bytes
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
@@ -116,15 +140,15 @@ _PLAIN_SPACE = np.frombuffer(_PARTING, dtype=np.uint8) == 32
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(count - 1, base, dtype=np.uint64)))
+#: Bytes of text that are hashed at once.
+_BLOCK = 1 << 19
 
 
 class WordHashes:
     """64-bit hashes of all words of many texts at once.
 
-    A word's hash is a polynomial of its bytes, read off running sums over the
-    joined texts, so no word becomes an object of its own. Words stand between
+    A word's hash is a polynomial of its bytes, read off running sums over a
+    block of the joined texts, so no word becomes an object of its own. Words stand between
     ASCII white space with A-Z lower-cased or, if ``plain``, are lower-cased runs
     of letters and digits.
     """
@@ -133,25 +157,51 @@ class WordHashes:
         self.plain = plain
         self._up = self._down = np.zeros(0, dtype=np.uint64)
 
+    def __getstate__(self) -> dict:
+        return {"plain": self.plain}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__init__(**state)
+
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the words of all texts in a row, and each text's number of words."""
         if self.plain:
             raw = [t.lower().encode("utf-8", "surrogatepass") if t else b"" for t in texts]
         else:
             raw = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
+        edges = np.cumsum([len(r) + 1 for r in raw])
         joined = b"\n".join([*raw, b""])
+        del raw
         data = np.frombuffer(joined if self.plain else joined.lower(), dtype=np.uint8)
-        if len(self._up) < len(data):
-            self._up = _powers(_BASE, len(data))
-            self._down = _powers(pow(_BASE, -1, 1 << 64), len(data))
-        space = (_PLAIN_SPACE if self.plain else _SPACE)[data]
-        turns = np.flatnonzero(np.diff(space, prepend=True))
+        turns = np.flatnonzero(np.diff((_PLAIN_SPACE if self.plain else _SPACE)[data], prepend=True))
         starts, ends = turns[::2], turns[1::2]
-        sums = np.cumsum(self._up[:len(data)] * data)
-        before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-        hashes = mix((sums[ends - 1] - before) * self._down[starts])
-        edges = np.cumsum([len(r) + 1 for r in raw])
-        return hashes, np.diff(np.searchsorted(starts, edges), prepend=0)
+        hashes = np.empty(len(starts), dtype=np.uint64)
+        done = 0
+        while done < len(starts):
+            first = starts[done]
+            stop = int(np.searchsorted(ends, first + _BLOCK, side="right"))
+            if stop > done:
+                hashes[done:stop] = self._block(data[first:ends[stop - 1]], starts[done:stop] - first, ends[done:stop] - first)
+            else:
+                stop = done + 1
+                hashes[done] = self._long_word(data[first:ends[done]])
+            done = stop
+        return mix(hashes), np.diff(np.searchsorted(starts, edges), prepend=0)
+
+    def _block(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if not len(self._up):
+            self._up, self._down = (np.cumprod(np.append(np.uint64(1), np.full(_BLOCK - 1, b, dtype=np.uint64)))
+                                    for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        # One is added to each byte, so that words which differ in NUL characters at an end stay apart.
+        sums = np.append(np.uint64(0), np.cumsum(self._up[:len(data)] * (data + np.uint64(1))))
+        return (sums[ends] - sums[starts]) * self._down[starts]
+
+    def _long_word(self, data: np.ndarray) -> np.uint64:
+        total = 0
+        for at in range(0, len(data), _BLOCK):
+            part = data[at:at + _BLOCK]
+            total += int(self._block(part, np.array([0]), np.array([len(part)]))[0]) * pow(_BASE, at, 1 << 64)
+        return np.uint64(total % (1 << 64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.bpe_codec import decode_ids, encode_texts
 from stratus.llm.common import id_remainder, read_table
 from stratus.llm.decontaminate import benchmark_leaks
 from stratus.llm.embedding_dedup import similar_vectors
@@ -16,6 +17,7 @@ from stratus.llm.minhash_dedup import near_duplicates
 from stratus.llm.mixing import mix_sources
 from stratus.llm.token_counts import default_vocabulary, token_counts
 from stratus.llm.toxicity import fit_toxicity, score_toxicity
+from stratus.llm.whitening import whiten
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +76,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(id_remainder("doc_id", 5) == 1, F.lit(False))
     return score_texts(docs.withColumn("held_out", held_out))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests that stored data can be checked against."""
+    vocabulary = default_vocabulary()
+    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
