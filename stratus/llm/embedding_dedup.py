@@ -1,15 +1,18 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 Vectors are turned by fast pseudo-random rotations (sign flips and Hadamard
-transforms). The closest of the 2d signed axes after ``ROTATIONS`` turns
+transforms). The closest of the 2d signed axes after a few turns
 together name a bucket; the next closest axes name further buckets, so few
-tables suffice. Members of a bucket are compared exactly, in blocks, and a pair is
+tables suffice. More vectors take more turns, so that buckets stay ahead of the number of vectors and
+unrelated ones seldom meet. Members of a bucket are compared exactly, in blocks, and a pair is
 counted only in the smallest bucket that it shares.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,9 @@ from pyspark.sql import functions as F
 from stratus.llm.common import map_batches, mix, stored
 from stratus.llm.components import components
 
-TABLES, ROTATIONS, PROBES = 12, 3, 4
+TABLES, PROBES = 12, 4
+#: Most unrelated vectors that one may meet by chance, on average.
+CHANCE = 0.1
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,19 +39,30 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def bucket_ids(vectors: np.ndarray) -> np.ndarray:
-    """Buckets of unit vectors: ``PROBES`` in each of ``TABLES`` tables."""
+def _width(size: int) -> int:
+    return max(4, 1 << (size - 1).bit_length())
+
+
+def rotations_for(count: int, size: int) -> int:
+    """Turns that name enough buckets for ``count`` vectors of ``size`` entries."""
+    wanted = count * TABLES * PROBES ** 2 / CHANCE
+    return min(8, max(2, math.ceil(math.log(max(2.0, wanted)) / math.log(2 * _width(size)))))
+
+
+def bucket_ids(vectors: np.ndarray, rotations: int) -> np.ndarray:
+    """Buckets of unit vectors: ``PROBES`` in each table; many rotations take more tables to find as much."""
     count, size = vectors.shape
-    width = max(4, 1 << (size - 1).bit_length())
+    width = _width(size)
     padded = np.zeros((count, width))
     padded[:, :size] = vectors
-    choices = np.array(list(itertools.product(range(3), repeat=ROTATIONS)))
+    # A probe leaves the closest axis in at most three of the turns.
+    choices = np.array([c for c in itertools.product(range(3), repeat=rotations) if np.count_nonzero(c) <= 3])
     signs = np.random.default_rng(width)
     out = []
-    for table in range(TABLES):
+    for table in range(max(TABLES, 3 * rotations)):
         loss = np.zeros((count, len(choices)))
         key = np.full((count, len(choices)), mix(np.array([table * 4096 + size], dtype=np.uint64))[0])
-        for turn in range(ROTATIONS):
+        for turn in range(rotations):
             turned = padded
             for _ in range(3):
                 turned = hadamard(turned * signs.choice([-1.0, 1.0], width))
@@ -122,6 +138,50 @@ def _block_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "links": fresh @ rows["copies"].to_numpy(), "low": low})
 
 
+def _pair_links(first: pd.DataFrame, second: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The same for many buckets of two members each."""
+    units = [np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(len(rows), -1) for rows in (first, second)]
+    near = np.einsum("ij,ij->i", *units) >= threshold
+    first, second = first[near], second[near]
+    fresh = np.ones(len(first), dtype=bool)
+    for k, (bucket, a, b) in enumerate(zip(first["bucket"], first["buckets"], second["buckets"], strict=True)):
+        fresh[k] = not np.isin(a[a < bucket], b).any()
+    low = np.minimum(first["vec_id"].to_numpy(), second["vec_id"].to_numpy())
+    return pd.DataFrame({"vec_id": np.concatenate([first["vec_id"], second["vec_id"]]),
+                         "links": np.concatenate([fresh * second["copies"], fresh * first["copies"]]),
+                         "low": np.concatenate([low, low])})
+
+
+def _linked_blocks(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links within the blocks of a task, whose rows come block by block."""
+    key = ["bucket", "i", "j"]
+
+    def linked(rows: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero((rows[key] != rows[key].shift()).any(axis=1))
+        sizes = np.diff([*starts, len(rows)])
+        twos = starts[sizes == 2]
+        width = rows["unit"].iloc[twos].map(len).to_numpy() if len(twos) else twos
+        found = [_pair_links(rows.iloc[twos[width == w]], rows.iloc[twos[width == w] + 1], threshold) for w in np.unique(width)]
+        found += [_block_links(rows.iloc[a:a + n], threshold) for a, n in zip(starts, sizes, strict=True) if n > 2]
+        found = [f for f in found if len(f)]
+        if found:
+            yield pa.RecordBatch.from_pandas(pd.concat(found).astype("int64"), preserve_index=False)
+
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        rows = batch.to_pandas()
+        last = rows[key].iloc[-1]
+        open_rows = (rows[key] == last).all(axis=1).to_numpy()
+        if held and open_rows.all() and (held[-1][key].iloc[-1] == last).all():
+            held.append(rows)
+            continue
+        # All blocks but the last are complete.
+        yield from linked(pd.concat([*held, rows[~open_rows]], ignore_index=True))
+        held = [rows[open_rows]]
+    if held:
+        yield from linked(pd.concat(held, ignore_index=True))
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = 0.95, chunk: int = 1000) -> DataFrame:
     """Number of vectors linked with each vector, its component, and whether it is the component's first.
 
@@ -131,6 +191,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, chunk: int = 10
     components link with nothing and are kept, as are rows with a null id. Ids are integers and unique.
     """
     units = stored(_unit_vectors(vectors), "units")
+    count = units.count()
     named = units.withColumns({"h1": F.xxhash64("unit"), "h2": F.xxhash64("unit", F.lit(1))})
     first = named.groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     leaders = units.join(first.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
@@ -141,7 +202,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, chunk: int = 10
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             for part in np.array_split(rows, -(-len(rows) // 1000)):
-                found = bucket_ids(np.frombuffer(b"".join(raw[i] for i in part), dtype=np.float64).reshape(len(part), -1))
+                unit = np.frombuffer(b"".join(raw[i] for i in part), dtype=np.float64).reshape(len(part), -1)
+                found = bucket_ids(unit, rotations_for(count, unit.shape[1]))
                 yield pa.RecordBatch.from_arrays([*batch.take(pa.array(part)).columns, pa.array(list(found))],
                                                  ["vec_id", "unit", "copies", "buckets"])
 
@@ -158,8 +220,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, chunk: int = 10
               .withColumn("own", F.pmod(F.xxhash64("vec_id", F.lit(5)), chunks).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), chunks - 1)))
               .select("vec_id", "bucket", "own", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")))
-    found = stored(blocks.join(placed, "vec_id").groupBy("bucket", "i", "j")
-                   .applyInPandas(lambda rows: _block_links(rows, threshold), "vec_id long, links long, low long"), "links")
+    found = stored(blocks.join(placed, "vec_id").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+                   .mapInArrow(lambda batches: _linked_blocks(batches, threshold), "vec_id long, links long, low long"), "links")
     lows = components(found.select("vec_id", "low").distinct())
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     group = (first.join(links.withColumnRenamed("vec_id", "first"), "first", "left")

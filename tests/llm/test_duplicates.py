@@ -6,10 +6,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from stratus.llm.components import components
-from stratus.llm.embedding_dedup import similar_vectors
+from stratus.llm.embedding_dedup import _linked_blocks, bucket_ids, rotations_for, similar_vectors
 from stratus.llm.line_dedup import repeated_lines, without_repeats
 from stratus.llm.minhash_dedup import near_duplicates, needed_matches, plausible, signature
 
@@ -125,3 +127,29 @@ def test_similar_vectors_match_brute_force(spark):
     found = similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), chunk=7).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
+
+
+@pytest.mark.parametrize("count", [10 ** 4, 10 ** 6, 10 ** 9])
+def test_buckets_keep_close_vectors_together_and_others_apart(count):
+    rng = np.random.default_rng(5)
+    one, turn = rng.standard_normal((2, 600, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    other = 0.95 * one + np.sqrt(1 - 0.95 ** 2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    rotations = rotations_for(count, 64)
+    a, b = bucket_ids(one, rotations), bucket_ids(other, rotations)
+    assert np.mean([np.isin(x, y).any() for x, y in zip(a, b, strict=True)]) > 0.95
+    # Chance meetings of unrelated vectors stay few at the number of vectors that the rotations are for.
+    assert count * 12 * 16 / 128.0 ** rotations <= 0.1
+
+
+def test_blocks_are_found_however_batches_cut_them():
+    rows = pd.DataFrame({
+        "vec_id": [1, 2, 1, 2, 3, 4, 5], "unit": [np.eye(2)[k].tobytes() for k in (0, 0, 0, 0, 0, 1, 1)],
+        "copies": [1, 1, 1, 1, 2, 1, 1], "buckets": [np.array(b) for b in ([7, 8], [7, 8], [7, 8], [7, 8], [8, 9], [9, 10], [9, 10])],
+        "bucket": [7, 7, 8, 8, 8, 9, 9], "own": 0, "i": 0, "j": 0})
+    for size in (7, 1, 2, 3):
+        batches = [pa.RecordBatch.from_pandas(rows.iloc[k:k + size], preserve_index=False) for k in range(0, 7, size)]
+        found = pd.concat([b.to_pandas() for b in _linked_blocks(iter(batches), 0.95)])
+        links = found.groupby("vec_id")["links"].sum().to_dict()
+        assert links == {1: 3, 2: 3, 3: 2, 4: 1, 5: 1}
