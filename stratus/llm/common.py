@@ -53,6 +53,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of text that a training sample brings to the driver on average at most, and those of its longest text.
+SAMPLE_BYTES, LONGEST_SAMPLED = 24 << 20, 200_000
+
+
+def sampled_share(texts: float, count: int, size: int, parts: int = 1) -> float:
+    """Share of ``count`` texts of ``size`` bytes in all that gives about ``texts`` of them within one of ``parts``
+    equal parts of ``SAMPLE_BYTES``."""
+    return min(1.0, texts / max(1, count), SAMPLE_BYTES / parts / max(1, size))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

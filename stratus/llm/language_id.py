@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import MEMO_SIZE, map_batches, subword_buckets, text_slices
+from stratus.llm.common import LONGEST_SAMPLED, MEMO_SIZE, map_batches, sampled_share, subword_buckets, text_slices
 
 UNDETERMINED = "und"
 NGRAMS = (2, 3, 4, 5)
@@ -152,14 +152,15 @@ def fit_languages(docs: DataFrame, sample_texts: int = 3000, seed: int = 7) -> L
     """Train on about ``sample_texts`` labelled texts, shared evenly among the languages.
 
     ``docs`` needs doc_id, text and lang; rows without text or language are
-    left out. Null if nothing is labelled.
+    left out, and so are texts of over ``LONGEST_SAMPLED`` bytes. Null if nothing is labelled.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    size = F.octet_length("text")
+    labelled = docs.filter(F.col("lang").isNotNull() & (size <= LONGEST_SAMPLED)).select("doc_id", "text", "lang")
+    sizes = {r["lang"]: r for r in labelled.groupBy("lang").agg(F.count("*").alias("n"), F.sum(size).alias("size")).collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, min(1.0, sample_texts / len(sizes) / n))])
+    share = F.create_map(*[F.lit(x) for lang, r in sizes.items() for x in (
+        lang, sampled_share(sample_texts / len(sizes), r["n"], r["size"], len(sizes)))])
     # A row's hash decides, so repeated runs draw the same texts.
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     rows = labelled.filter(draw < share[F.col("lang")]).select("text", "lang").toArrow()

@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import MEMO_SIZE, map_batches, plain_words, subword_buckets, text_slices
+from stratus.llm.common import (
+    LONGEST_SAMPLED, MEMO_SIZE, map_batches, plain_words, sampled_share, subword_buckets, text_slices,
+)
 
 _SPAN_WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 #: Beginnings of a word, in bytes, that are features of their own.
@@ -286,17 +288,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 3000, s
     """Train on about ``sample_texts`` labelled texts, half of them toxic where there are as many.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic; rows without
-    text or label are left out.
+    text or label are left out, and so are texts of over ``LONGEST_SAMPLED`` bytes, so the sample fits into memory.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = (docs.filter(F.col("text").isNotNull()).select("doc_id")
-                .join(known, "doc_id").select("doc_id", "toxic"))
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    size = F.octet_length("text")
+    labelled = docs.filter(size <= LONGEST_SAMPLED).select("doc_id", size.alias("size")).join(known, "doc_id")
+    found = {r["toxic"]: r for r in labelled.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
+    sizes = {toxic: r["n"] for toxic, r in found.items()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / 2 / max(1, sizes.get(1, 0)))).otherwise(
-        min(1.0, sample_texts / 2 / max(1, sizes.get(0, 0))))
-    rows = (docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
-            .join(labelled.filter(draw < share).distinct(), "doc_id").select("text", "toxic").toArrow())
+    clean, toxic = (sampled_share(sample_texts / 2, r["n"], r["size"], 2) if (r := found.get(k)) else 1.0 for k in (0, 1))
+    chosen = labelled.filter(draw < F.when(F.col("toxic") == 1, toxic).otherwise(clean)).select("doc_id", "toxic").distinct()
+    rows = docs.filter(size <= LONGEST_SAMPLED).select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
     return train(rows.column("text").to_pylist(), rows.column("toxic").to_pylist(),
                  sizes.get(1, 0) / max(1, sum(sizes.values())))
 

@@ -177,3 +177,12 @@ def test_mix_reaches_reachable_targets(spark):
     assert abs(kept["a"] / kept.sum() - 0.5) < 0.05
     counts = spark.createDataFrame([("a b\nc",), ("",), (None,), ("a",)], "text string").select(word_count("text")).collect()
     assert [r[0] for r in counts] == [3, 0, 0, 1]
+
+
+def test_word_hashes_tell_nul_characters_and_survive_long_words():
+    hashes = WordHashes(plain=False)
+    words, sizes = hashes(["x x\0 \0x X", None, "y" * 1_300_000 + " x", " x " * 400_000])
+    assert sizes.tolist() == [4, 0, 2, 400_000]
+    assert len(set(words[:3].tolist())) == 3 and words[3] == words[0]
+    assert words[4] != words[0] and set(words[5:].tolist()) == {int(words[0])}
+    assert hashes(["y" * 1_300_000])[0][0] == words[4]
