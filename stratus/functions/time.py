@@ -102,8 +102,24 @@ def day_bounds(start, end) -> tuple[dt.datetime, dt.datetime]:
     return low, high
 
 
+#: Seconds from the epoch whose microseconds still fit into a timestamp.
+_EPOCH_SECONDS = 9_223_372_036_854
+
+
+def epoch_time(seconds: Column) -> Column:
+    """The instant so many seconds after the epoch; null where no timestamp can hold it."""
+    return F.when(seconds.between(-_EPOCH_SECONDS, _EPOCH_SECONDS), F.timestamp_seconds(seconds))
+
+
 def parse_event_time(text: Column) -> Column:
-    """Event time written as ISO-8601 text or as integer epoch seconds.
+    """Event time written as ISO-8601 text or as integer epoch seconds; anything else gives null."""
+    trimmed = F.trim(text)
+    seconds = F.when(trimmed.rlike(r"^-?\d+$"), trimmed.try_cast("long"))
+    return F.coalesce(epoch_time(seconds), parse_iso_time(text))
+
+
+def parse_iso_time(text: Column) -> Column:
+    """Event time written as ISO-8601 text.
 
     Accepts a ``T`` or a space between date and time, a ``Z`` or a numeric
     offset, or no zone at all (taken as UTC). Anything else gives null, a
@@ -112,7 +128,4 @@ def parse_event_time(text: Column) -> Column:
     trimmed = F.trim(text)
     has_zone = trimmed.rlike(r"[T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$")
     zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    return (
-        F.when(trimmed.rlike(r"^-?\d{1,12}$"), F.timestamp_seconds(trimmed.try_cast("long")))
-        .when(trimmed.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(zoned))
-    )
+    return F.when(trimmed.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(zoned))

@@ -58,32 +58,44 @@ def round_half_up(value: Column, digits: int = 2) -> Column:
     return F.floor(value * scale + 0.5) / scale
 
 
-# Readings are summed as decimal(20, 10): exact for values with up to ten
-# decimals, and sums stay within decimal(30, 10), whose products below keep
-# all ten decimals (Spark narrows the scale only past 38 digits).
-EXACT_TYPE = "decimal(20,10)"
-EXACT_SUM_TYPE = "decimal(30,10)"
+# Doubles from here on lie further apart than a hundredth, so rounding them to one changes nothing.
+_COARSE = 1e15
 
 
-def exact(value: Column) -> Column:
-    """A reading as an exact decimal, so sums do not depend on their order."""
-    return value.cast(EXACT_TYPE)
+def exact_sums(value: Column) -> list[Column]:
+    """Aggregates from which :func:`mean_half_up` computes the mean of ``value``.
+
+    Each value counts as the shortest decimal number that denotes it, to twenty decimals. Whole hundredths and what is
+    left are summed apart, so neither sum can overflow, and both are exact, whatever order the rows come in.
+    """
+    decimal = F.when(F.abs(value) < _COARSE, value).cast("decimal(36,20)")
+    hundredths = F.floor(decimal, F.lit(2)).cast("decimal(18,2)")
+    return [F.sum(hundredths).alias("_hundredths"), F.sum((decimal - hundredths).cast("decimal(21,20)")).alias("_rest"),
+            F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(F.abs(value)).alias("_largest")]
+
+
+def total_sums() -> list[Column]:
+    """The aggregates that add up the :func:`exact_sums` of parts."""
+    return [F.sum("_hundredths").cast("decimal(36,2)").alias("_hundredths"), F.sum("_rest").cast("decimal(33,20)").alias("_rest"),
+            F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum"), F.max("_largest").alias("_largest")]
 
 
-def mean_half_up(total: Column, count: Column, digits: int = 2) -> Column:
-    """floor(total / count * 10^d + 0.5) / 10^d, computed exactly.
+def mean_half_up() -> Column:
+    """The mean of summed values, rounded to the nearest hundredth, halves upwards.
 
-    ``total`` is an exact decimal sum and ``count`` the number of values. The
-    floor is the integer division of (2 * 10^d * total + count) by
-    (2 * count), so a mean lying exactly on a half rounds up whatever order
-    the values were added in.
+    With the whole hundredths' quotient and remainder known, comparing twice the rest with the count
+    decides the rounding. Where a value is too large to have hundredths, the mean is the plain one.
     """
-    scale = F.lit(2 * 10 ** digits).cast("decimal(9,0)")
-    numerator = total.cast(EXACT_SUM_TYPE) * scale + count
-    denominator = count * 2
-    quotient = F.call_function("div", numerator, denominator)
-    floored = F.when((numerator < 0) & (numerator % denominator != 0), quotient - 1).otherwise(quotient)
-    return F.when(count > 0, floored / 10 ** digits)
+    count = F.col("_count").cast("decimal(16,0)")
+    whole = (F.col("_hundredths") * F.lit(100).cast("decimal(3,0)")).cast("decimal(36,0)")
+    toward_zero = F.call_function("div", whole, count)
+    left = (whole - toward_zero.cast("decimal(19,0)") * count).cast("decimal(17,0)")
+    quotient = F.when(left < 0, toward_zero - 1).otherwise(toward_zero)
+    left = F.when(left < 0, left + count).otherwise(left)
+    twice = 2 * (left + F.col("_rest") * F.lit(100).cast("decimal(3,0)"))
+    rounded = quotient + (twice >= count).cast("int") + (twice >= 3 * count).cast("int")
+    return (F.when(F.col("_largest") >= _COARSE, F.col("_sum") / F.col("_count"))
+            .when(F.col("_count") > 0, rounded / 100))
 
 
 def mentions(text: Column, pattern: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.time import as_utc, ts_lit, utc_date
 from stratus.functions.weather import (
-    EXACT_SUM_TYPE, exact, humidity_category, mean_half_up, mentions, temperature_category,
+    exact_sums, humidity_category, mean_half_up, mentions, temperature_category, total_sums,
 )
 from stratus.operators.filters import between_dates, for_city, since
 
@@ -64,16 +64,14 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
     same however the rows are split across tasks.
     """
     per_day = obs.groupBy("city", utc_date(F.col("timestamp")).alias("date")).agg(
-        F.sum(exact(F.col("temperature"))).alias("t_sum"),
-        F.count("temperature").alias("t_count"),
+        *exact_sums(F.col("temperature")),
         F.min("temperature").alias("t_min"),
         F.max("temperature").alias("t_max"),
         F.count_if(mentions(F.col("weather_description"), pattern)).alias("rainy"),
     )
     per_city = per_day.groupBy("city").agg(
         F.count("*").alias("days_analyzed"),
-        F.sum("t_sum").cast(EXACT_SUM_TYPE).alias("t_total"),
-        F.sum("t_count").alias("t_count"),
+        *total_sums(),
         F.min(F.struct("t_min", "date")).getField("date").alias("coldest_day"),
         F.min(F.struct((-F.col("t_max")).alias("neg_max"), "date")).getField("date").alias("warmest_day"),
         F.sum("rainy").alias("rainy_days"),
@@ -82,7 +80,7 @@ def city_stats(obs: DataFrame, pattern: str = "rain") -> DataFrame:
     return per_city.select(
         "city",
         F.col("days_analyzed").cast("long").alias("days_analyzed"),
-        mean_half_up(F.col("t_total"), F.col("t_count")).alias("avg_temperature"),
+        mean_half_up().alias("avg_temperature"),
         "coldest_day", "warmest_day",
         F.col("rainy_days").cast("long").alias("rainy_days"),
         F.col("distinct_rainy_days").cast("long").alias("distinct_rainy_days"),

@@ -1,6 +1,7 @@
 """Turn landed API responses into observation rows, setting bad ones aside.
 
-Each response is parsed once against a declared body schema. A JSON string
+Each response is parsed once against a declared body schema; text that is not
+exactly one JSON object counts as invalid. A JSON string
 where a number belongs, or a decimal where an integer belongs, parses to
 null, so type errors and absent fields are both caught by one null test.
 The split is decided by a single ``reject_reason`` column, so good and
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.json import text_of, with_json_object
 from stratus.functions.time import hour_start
 from stratus.functions.weather import DATA_SOURCE
 from stratus.schemas import BODY_SCHEMA, OBSERVATION_NAMES
@@ -29,40 +31,27 @@ INVALID_JSON = "invalid_json"
 EMPTY_WEATHER = "empty_weather"
 MISSING_FIELD = "missing_field"
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
-
-def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
-
-    Filters on fields of a parsed struct are otherwise pushed below the
-    projection that parses it, with the parse inlined into every predicate.
-    Producing the struct through a one-element ``inline`` (a generator) keeps
-    later filters above it, so each body is parsed a single time.
-    """
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-
 
 def _body(path: str) -> Column:
     return F.col(f"_body.{path}")
 
 
+def _first_weather(field: str) -> Column:
+    return text_of(F.try_variant_get(_body("weather"), f"$[0].{field}", "variant"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body (``_body``) and a ``reject_reason``
     that is null exactly for good responses."""
-    parsed = parse_once(responses, F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS), "_body")
-    first = F.get(_body("weather"), 0)
-    complete = F.lit(True)
+    parsed = with_json_object(responses, F.col("body"), BODY_SCHEMA, "_body")
+    complete = _first_weather("description").isNotNull() & _first_weather("icon").isNotNull()
     for path in REQUIRED_PATHS:
         complete = complete & _body(path).isNotNull()
-    complete = complete & first.getField("description").isNotNull() & first.getField("icon").isNotNull()
-    # A complete parse implies a valid JSON object with a non-empty weather
-    # array, so only incomplete bodies pay for the second, validating parse.
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit(HTTP_ERROR))
         .when(complete, F.lit(None).cast("string"))
-        .when(F.json_object_keys("body").isNull(), F.lit(INVALID_JSON))
-        .when(F.size(_body("weather")) == 0, F.lit(EMPTY_WEATHER))
+        .when(F.col("_body").isNull(), F.lit(INVALID_JSON))
+        .when(F.size(F.try_variant_get(_body("weather"), "$", "array<variant>")) == 0, F.lit(EMPTY_WEATHER))
         .otherwise(F.lit(MISSING_FIELD))
     )
     return parsed.withColumn("reject_reason", reason)
@@ -70,7 +59,6 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def observation_columns(classified: DataFrame) -> list[Column]:
     """The 18 observation columns of a classified good response."""
-    first = F.get(_body("weather"), 0)
     return [
         F.col("city"),
         F.col("country"),
@@ -83,8 +71,8 @@ def observation_columns(classified: DataFrame) -> list[Column]:
         _body("wind.speed").alias("wind_speed"),
         F.coalesce(_body("wind.deg"), F.lit(0)).alias("wind_direction"),
         _body("clouds.all").alias("clouds"),
-        first.getField("description").alias("weather_description"),
-        first.getField("icon").alias("icon"),
+        _first_weather("description").alias("weather_description"),
+        _first_weather("icon").alias("icon"),
         F.timestamp_seconds(_body("dt")).alias("timestamp"),
         F.timestamp_seconds(_body("sys.sunrise")).alias("sunrise"),
         F.timestamp_seconds(_body("sys.sunset")).alias("sunset"),

@@ -48,10 +48,8 @@ BODY_SCHEMA = T.StructType([
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
     ])),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("description", T.StringType()),
-        T.StructField("icon", T.StringType()),
-    ]))),
+    # Only the first entry counts, and its fields have to be text, so the entries are kept as they were written.
+    T.StructField("weather", T.VariantType()),
     T.StructField("main", T.StructType([
         T.StructField("temp", T.DoubleType()),
         T.StructField("feels_like", T.DoubleType()),
@@ -69,6 +67,9 @@ BODY_SCHEMA = T.StructType([
         T.StructField("sunset", T.LongType()),
     ])),
     T.StructField("timezone", T.IntegerType()),
+    # Millimetres within an hour; absent when dry.
+    T.StructField("rain", T.StructType([T.StructField("1h", T.DoubleType())])),
+    T.StructField("snow", T.StructType([T.StructField("1h", T.DoubleType())])),
 ])
 
 # Records of the observation topic, as a Kafka source returns them.
@@ -82,15 +83,15 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-# The six fields of a message value. The event time is read as text first,
-# because producers write it in several forms (see functions.parse_event_time).
+# The six fields of a message value. City and event time keep their JSON type: a city has to be
+# text, and producers write times as text or numbers (see functions.parse_event_time).
 MESSAGE_VALUE_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()),
+    T.StructField("city", T.VariantType()),
     T.StructField("temperature", T.DoubleType()),
     T.StructField("humidity", T.IntegerType()),
     T.StructField("pressure", T.IntegerType()),
     T.StructField("wind_speed", T.DoubleType()),
-    T.StructField("timestamp", T.StringType()),
+    T.StructField("timestamp", T.VariantType()),
 ])
 
 CURRENT_WEATHER_NAMES = [
