@@ -26,16 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import shift_years, ts_lit
-from stratus.operators import audits, current, daily, duplicates, enrich, quality, responses, rollups
+from stratus.operators import audits, current, daily, duplicates, enrich, precipitation, quality, responses, rollups
 from stratus.operators import retention as lifetime
 from stratus.operators.filters import between_dates, between_instants
 from stratus.plans import ingest as ingest_plan
-from stratus.plans import models, storage
+from stratus.plans import cleaning, maintenance, models, refresh, storage
 from stratus.schemas import RAW_NAMES, RAW_SCHEMA
 from stratus.session import new_job_dir, prepare_session
 from stratus.sources import tables
 from stratus.streaming import hourly_rollup as rollup_stream
 from stratus.streaming import ingest as ingest_stream
+from stratus.streaming import publish
 from stratus.streaming import running_averages as averages_stream
 from stratus.streaming import snapshots as snapshot_stream
 from stratus.streaming.messages import message_replays as replay_summary
@@ -254,6 +255,24 @@ def current_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_from_snapshots(current.snapshots_per_insert(obs))
 
 
+def update_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the daily history and hourly rollup tables after the newest hourly insert; return the refreshed days."""
+    obs = observations(spark, tables_dir)
+    start = _newest_hour(obs, "ingested_at")
+    root = new_job_dir(spark, "aggregates")
+    return refresh.refresh_aggregates(obs, start, start + dt.timedelta(hours=1), f"{root}/weather_history", f"{root}/weather_hourly")
+
+
+def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean observation table, and beside it the rows set aside with their reason; return the clean one."""
+    locations = tables.read_locations(spark, _path(tables_dir, "locations"))
+    cleaned = cleaning.clean_observations(observations(spark, tables_dir), locations)
+    root = new_job_dir(spark, "clean")
+    cleaned.set_aside.write.parquet(f"{root}/set_aside")
+    storage.write_observations(cleaned.clean, f"{root}/observations", load_id="clean")
+    return storage.read_raw_table(spark, f"{root}/observations").drop(tables.PARTITION_KEY)
+
+
 # ---------------------------------------------------------------- storage and retention
 
 def write_raw_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,6 +312,11 @@ def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.rejected_responses(landed_responses(spark, tables_dir))
 
 
+def daily_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rain and snow per requested place."""
+    return precipitation.daily_precipitation(landed_responses(spark, tables_dir))
+
+
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll run with good rows, failures of each ingest rule."""
     return ingest_plan.run_quality_report(ingest_plan.classified_runs(landed_responses(spark, tables_dir)))
@@ -329,11 +353,29 @@ def _ingested_or_empty(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], RAW_SCHEMA)
 
 
-def _raw_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def maintain_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed run as its own load, then expire old readings and merge the loads; return the table.
+
+    The table is maintained as of one year after the newest response.
+    """
+    landed = landed_responses(spark, tables_dir)
+    as_of = shift_years(_newest_hour(landed, "fetched_at"), 1)
+    root = new_job_dir(spark, "maintained")
+    ingest_plan.backfill(spark, landed, f"{root}/raw_weather", f"{root}/run_ledger", rejects_path=f"{root}/rejected",
+                         load_per_run=True)
     try:
-        return storage.read_raw_table(spark, path).drop(tables.PARTITION_KEY)
+        maintenance.maintain(spark, f"{root}/raw_weather", f"{root}/run_ledger", as_of)
     except AnalysisException:  # nothing passed the gate, so no table was written
         return spark.createDataFrame([], RAW_SCHEMA)
+    return _ingested_or_empty(spark, root)
+
+
+def daily_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed response; per UTC date, the outcomes that the run ledger holds."""
+    root = new_job_dir(spark, "ingest_health")
+    ingest_plan.backfill(spark, landed_responses(spark, tables_dir), f"{root}/raw_weather", f"{root}/run_ledger",
+                         rejects_path=f"{root}/rejected")
+    return ingest_plan.daily_health(ingest_plan.read_ledger(spark, f"{root}/run_ledger"))
 
 
 # ---------------------------------------------------------------- streams
@@ -375,7 +417,7 @@ def stream_sink_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the raw table; return the hourly rollup table kept by upserts."""
+    """Stream the raw table; return the hourly rollup table folded from its parts."""
     prepare_session(spark)
     root = new_job_dir(spark, "hourly_stream")
     source = tables.stream_observations(spark, _path(tables_dir, "raw_weather"))
@@ -384,6 +426,15 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_stream.read_rollup(spark, f"{root}/weather_hourly")
 
 
+def stream_publish_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every stored observation as a message, to files that stand in for the topic; return the messages."""
+    prepare_session(spark)
+    root = new_job_dir(spark, "published")
+    source = tables.stream_observations(spark, _path(tables_dir, "raw_weather"))
+    publish.start_publishing(source, f"{root}/checkpoint", "parquet", {"path": f"{root}/topic"}, available_now=True).awaitTermination()
+    return spark.read.schema("topic string, key binary, value binary").parquet(f"{root}/topic")
+
+
 def stream_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw table as hourly inserts; return the current-weather table."""
     prepare_session(spark)
@@ -400,10 +451,6 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_job_dir(spark, "ingest_stream")
     paths = ingest_stream.IngestPaths.under(root)
     source = tables.stream_responses(spark, _path(tables_dir, "weather_responses"))
-    query = ingest_stream.start_ingest(source, paths, f"{root}/checkpoint", available_now=True)
-    query.awaitTermination()
-    last = query.lastProgress
-    ingest_stream.flush(spark, paths, (last["batchId"] + 1) if last else 0)
-    return _raw_or_empty(spark, paths.raw)
-
-
+    ingest_stream.start_ingest(source, paths, f"{root}/checkpoint", available_now=True).awaitTermination()
+    ingest_stream.flush(spark, paths)
+    return _ingested_or_empty(spark, root)

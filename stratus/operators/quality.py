@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# What the ingest gate lets pass, ends included: degrees Celsius and percent.
+TEMPERATURE_RANGE, HUMIDITY_RANGE = (-50, 50), (0, 100)
+
+
 @dataclass(frozen=True)
 class Rule:
     rule: str
@@ -42,8 +46,8 @@ def ingest_rules() -> list[Rule]:
     """Rules every hourly poll run must pass before anything is written."""
     return [
         not_null("city"),
-        in_range("temperature", -50, 50),
-        in_range("humidity", 0, 100),
+        in_range("temperature", *TEMPERATURE_RANGE),
+        in_range("humidity", *HUMIDITY_RANGE),
     ]
 
 

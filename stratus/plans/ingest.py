@@ -12,6 +12,10 @@ whichever call, replaces its earlier rows, and leaves none if it now fails
 the gate. Landed responses are only ever added to. A restarted backfill skips
 runs whose responses were all judged; it redoes runs that got more
 responses since, and all runs of an interrupted load together.
+
+Loads are small, so :func:`stratus.plans.maintenance.maintain` merges those of a month. The ledger
+also names the loads that were merged and the one that took their place, so all readers change over at once.
+With a ledger every load gets an id of its own, so that a merged one never comes back.
 """
 
 from __future__ import annotations
@@ -110,8 +114,12 @@ def passing_rows(runs: DataFrame, reports: DataFrame, written_at) -> DataFrame:
 
 LEDGER_SCHEMA = ("run_hour timestamp, load_id string, state string, responses long, good long, "
                  "rejected long, failed_rules array<string>, passed boolean, rows_written long, "
-                 "written_at timestamp, recorded_at timestamp")
-STARTED, DONE = "started", "done"
+                 "written_at timestamp, recorded_at timestamp, month int, merged_loads array<string>")
+STARTED, DONE, MERGED = "started", "done", "merged"
+#: Begins the ids of loads that hold merged ones; rows there name their own load in ``written_by``.
+MERGE_PREFIX, WRITTEN_BY = "merged-", "written_by"
+SNAPSHOT_LOG_SCHEMA = ("city string, current_temp double, current_humidity int, current_pressure int, current_wind_speed double, "
+                       "last_updated timestamp, written_at timestamp, written_by string, load_id string")
 
 
 @dataclass
@@ -128,29 +136,68 @@ def ledger_rows(df: DataFrame, state: str, written_at) -> DataFrame:
     return out.select(*[(F.col(n) if n in out.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
 
 
-def _current_loads(ledger: DataFrame) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def append_ledger(rows: DataFrame, path: str) -> None:
+    """Add entries in one file, so that readers see all of them or none."""
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def current_loads(ledger: DataFrame) -> DataFrame:
     """Per run, its newest ``done`` entry: ``current_load``, ``passed`` and ``responses``."""
     newest = F.max_by(F.struct(F.col("load_id").alias("current_load"), "passed", "responses"), "recorded_at")
     return (ledger.where(F.col("state") == DONE).groupBy("run_hour").agg(newest.alias("newest"))
             .select("run_hour", "newest.*"))
 
 
+def stored_rows(spark: SparkSession, raw_path: str, ledger: DataFrame) -> DataFrame:
+    """Rows of all loads that stand, with run, month and load, and whether the ledger shows them (``is_current``).
+
+    Loads that were merged are not read again, nor are merges that never reached the ledger. Their
+    names come to the driver: one for each load and month.
+    """
+    merges = ledger.where(F.col("state") == MERGED).select("month", "load_id", "merged_loads").collect()
+    place = F.concat_ws("/", PARTITION_KEY, LOAD_KEY)
+    stands = ((~F.col(LOAD_KEY).startswith(MERGE_PREFIX) | place.isin([f"{m.month}/{m.load_id}" for m in merges]))
+              & ~place.isin([f"{m.month}/{load}" for m in merges for load in m.merged_loads]))
+    schema = (StructType(list(RAW_SCHEMA.fields)).add("run_hour", "timestamp").add(WRITTEN_BY, "string")
+              .add(PARTITION_KEY, "integer").add(LOAD_KEY, "string"))
+    loads = broadcast_if_small(current_loads(ledger).where("passed").select("run_hour", "current_load"))
+    shown = F.col("run_hour").isNull() | (F.coalesce(WRITTEN_BY, LOAD_KEY) == F.col("current_load"))
+    return (spark.read.schema(schema).parquet(raw_path).where(stands).join(loads, "run_hour", "left")
+            .withColumn("is_current", F.coalesce(shown, F.lit(False))).drop("current_load"))
+
+
 def read_ingested(spark: SparkSession, raw_path: str, ledger_path: str) -> DataFrame:
     """Rows of the raw table as the ledger has them: each run once, from its current load.
 
     Rows that were stored without a run (an initial load) are always shown.
     """
-    loads = broadcast_if_small(_current_loads(spark.read.parquet(ledger_path)).where("passed"))
-    schema = (StructType(list(RAW_SCHEMA.fields)).add("run_hour", "timestamp")
-              .add(PARTITION_KEY, "integer").add(LOAD_KEY, "string"))
-    return (spark.read.schema(schema).parquet(raw_path).join(loads, "run_hour", "left")
-            .where(F.col("run_hour").isNull() | (F.col(LOAD_KEY) == F.col("current_load")))
-            .select(*RAW_NAMES, PARTITION_KEY))
+    return stored_rows(spark, raw_path, read_ledger(spark, ledger_path)).where("is_current").select(*RAW_NAMES, PARTITION_KEY)
+
+
+def read_snapshots(spark: SparkSession, snapshot_path: str, ledger_path: str) -> DataFrame:
+    """The current-weather log without snapshots of loads that no longer hold a passing run."""
+    loads = broadcast_if_small(current_loads(read_ledger(spark, ledger_path)).where("passed")
+                               .select(F.col("current_load").alias(WRITTEN_BY)).distinct())
+    return spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(snapshot_path).join(loads, WRITTEN_BY, "left_semi").drop(WRITTEN_BY, LOAD_KEY)
+
+
+def daily_health(ledger: DataFrame) -> DataFrame:
+    """Per UTC date, its poll runs by their last outcome: passed, failed, the rules that failed and the rows written."""
+    last = F.max_by(F.struct("passed", "failed_rules", "rows_written"), "recorded_at")
+    runs = ledger.where(F.col("state") == DONE).groupBy("run_hour").agg(last.alias("last")).select("run_hour", "last.*")
+    return runs.groupBy(utc_date(F.col("run_hour")).alias("date")).agg(
+        F.count("*").alias("runs"), F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed_rules")))).alias("failed_rules"),
+        F.sum("rows_written").alias("rows_written"))
 
 
 def read_rejects(spark: SparkSession, rejects_path: str, ledger_path: str) -> DataFrame:
     """Rejected responses of every run's current load, with their first reason."""
-    loads = broadcast_if_small(_current_loads(spark.read.parquet(ledger_path)))
+    loads = broadcast_if_small(current_loads(read_ledger(spark, ledger_path)))
     return (spark.read.parquet(rejects_path).join(loads, "run_hour")
             .where(F.col(LOAD_KEY) == F.col("current_load")).select(*REJECT_NAMES))
 
@@ -167,28 +214,31 @@ def _unfinished(responses: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Dat
     An interrupted load has a run that was started but not done under it. Both
     results have one row per run.
     """
-    runs = ledger.groupBy("run_hour", "load_id").agg(F.bool_or(F.col("state") == DONE).alias("is_done"))
+    runs = ledger.where(F.col("state") != MERGED).groupBy("run_hour", "load_id").agg(F.bool_or(F.col("state") == DONE).alias("is_done"))
     broken = runs.where(~F.col("is_done")).select("load_id").distinct()
     redone = (runs.join(broken, "load_id", "left_semi")
               .groupBy("run_hour").agg(F.max("load_id").alias("carried_load")))
     landed = with_run_hour(responses).groupBy("run_hour").agg(F.count("*").alias("responses"))
-    finished = (_current_loads(ledger).join(landed, ["run_hour", "responses"], "left_semi")
+    finished = (current_loads(ledger).join(landed, ["run_hour", "responses"], "left_semi")
                 .join(redone, "run_hour", "left_anti").select("run_hour"))
     return finished, redone
 
 
-def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) -> DataFrame:
+def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at, by_load: bool = False) -> DataFrame:
     """Judge the classified ``runs`` and write the passing ones to the raw table.
 
     ``loads`` maps each ``run_hour`` to the ``load_id`` its rows are written
     under (one row per run, so its size follows the calendar, not the data).
     Every (month, load) folder written is replaced as a whole, so writing the
-    same runs under the same load again never duplicates rows.
+    same runs under the same load again never duplicates rows. With ``by_load`` each load is gathered
+    first, so that many small loads are one file each.
     Returns the run reports with their ``load_id``.
     """
     loads = broadcast_if_small(loads)
     reports = run_reports(runs).join(loads, "run_hour").checkpoint(eager=True)
     rows = passing_rows(runs, reports, written_at).join(loads, "run_hour")
+    if by_load:
+        rows = rows.repartition("load_id")
     append_load(rows, raw_path, F.col("load_id"), keep=["run_hour"])
     return reports
 
@@ -196,8 +246,9 @@ def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at) ->
 def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, written_at,
                 ledger_path: str | None = None, snapshot_path: str | None = None,
                 skip_done: bool = True, load_id: str | None = None,
-                rejects_path: str | None = None) -> IngestResult:
-    """Judge every run in ``responses`` and write the passing ones as one load.
+                rejects_path: str | None = None, load_per_run: bool = False,
+                snapshot_key: str | None = None) -> IngestResult:
+    """Judge every run in ``responses`` and write the passing ones as one load, or each as its own.
 
     The classified rows are checkpointed to the shared folder once, so the
     gate and the write see the same rows and JSON is parsed a single time.
@@ -209,32 +260,33 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
     """
     load_id = load_id or f"load-{uuid.uuid4().hex}"
     runs = classified_runs(responses)
-    ledger = _read_if_exists(spark, ledger_path) if ledger_path else None
+    ledger = ledger_if_exists(spark, ledger_path) if ledger_path else None
     carried = None
     if ledger is not None and skip_done:
         finished, carried = (broadcast_if_small(part.checkpoint(eager=True)) for part in _unfinished(responses, ledger))
         runs = runs.join(finished, "run_hour", "left_anti")
     runs = runs.checkpoint(eager=True)
     loads = runs.select("run_hour").distinct()
+    new_load = F.concat(run_key_of(F.col("run_hour")), F.lit(f"-{load_id}")) if load_per_run else F.lit(load_id)
     if carried is not None:
         loads = (loads.join(carried, "run_hour", "left")
-                 .select("run_hour", F.coalesce("carried_load", F.lit(load_id)).alias("load_id")))
+                 .select("run_hour", F.coalesce("carried_load", new_load).alias("load_id")))
     else:
-        loads = loads.withColumn("load_id", F.lit(load_id))
+        loads = loads.withColumn("load_id", new_load)
     loads = loads.checkpoint(eager=True)
     if ledger_path:
-        ledger_rows(loads, STARTED, written_at) \
-            .write.mode("append").parquet(ledger_path)
+        append_ledger(ledger_rows(loads, STARTED, written_at), ledger_path)
     if rejects_path:
         rejects = runs.where(F.col("reject_reason").isNotNull()).join(broadcast_if_small(loads), "run_hour")
         _write_by_load(rejects.select(*REJECT_NAMES, "run_hour", LOAD_KEY), rejects_path)
-    reports = write_runs(runs, loads, raw_path, written_at)
+    reports = write_runs(runs, loads, raw_path, written_at, by_load=load_per_run)
     if snapshot_path:
         written_rows = passing_rows(runs, reports, written_at).drop("run_hour")
         snapshot = current_snapshot(written_rows, written_at)
-        _write_by_load(snapshot.withColumns({"written_at": ts_lit(written_at), LOAD_KEY: F.lit(load_id)}), snapshot_path)
+        _write_by_load(snapshot.withColumns({"written_at": ts_lit(written_at), WRITTEN_BY: F.lit(load_id),
+                                             LOAD_KEY: F.lit(snapshot_key or load_id)}), snapshot_path)
     if ledger_path:
-        ledger_rows(reports, DONE, written_at).write.mode("append").parquet(ledger_path)
+        append_ledger(ledger_rows(reports, DONE, written_at), ledger_path)
     written = reports.agg(F.sum("rows_written")).first()[0] or 0
     return IngestResult(reports=reports.select(*RUN_REPORT_NAMES), rows_written=int(written))
 
@@ -246,23 +298,24 @@ def batch_ingest(spark: SparkSession, responses: DataFrame, run_hour, as_of, raw
     start = as_utc(run_hour)
     run = between_instants(responses, start, start + dt.timedelta(hours=1), "fetched_at")
     key = run_key(start)
-    return ingest_runs(spark, run, raw_path, as_of, ledger_path=ledger_path,
-                       snapshot_path=snapshot_path, skip_done=False, load_id=key, rejects_path=rejects_path)
+    return ingest_runs(spark, run, raw_path, as_of, ledger_path=ledger_path, snapshot_path=snapshot_path, skip_done=False,
+                       load_id=f"{key}-{uuid.uuid4().hex}" if ledger_path else key, rejects_path=rejects_path, snapshot_key=key)
 
 
 def backfill(spark: SparkSession, responses: DataFrame, raw_path: str, ledger_path: str,
-             written_at=None, rejects_path: str | None = None) -> IngestResult:
+             written_at=None, rejects_path: str | None = None, load_per_run: bool = False) -> IngestResult:
     """Ingest every landed response as the run it belongs to, each gated alone.
 
-    All runs are written as one load. A backfill that runs again skips runs
+    All runs are written as one load, or each as a load of its own. A backfill that runs again skips runs
     whose responses were all judged and redoes interrupted loads under their own id.
     """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path, rejects_path=rejects_path)
+    return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path, rejects_path=rejects_path,
+                       load_per_run=load_per_run)
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def ledger_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return read_ledger(spark, path)
     except AnalysisException:
         return None

@@ -96,11 +96,10 @@ def publish_table(df: DataFrame, name: str, root: str,
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
     out = df
-    if partition_by:
-        # Range partitioning on the partition and sort columns balances tasks
-        # even when the partition column has few values (e.g. years).
-        out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by or partition_by:
+        # Ranges of the partition and sort columns balance tasks even when the partition column has
+        # few values (e.g. years), and each file covers a narrow range of keys.
+        out = out.repartitionByRange(*partition_by, *sort_by)
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("errorifexists")
     if partition_by:

@@ -1,20 +1,23 @@
 """Ingest landed responses continuously, gating each hourly poll run.
 
-Responses arrive as a file stream in landing order. Every micro-batch:
+Responses arrive as a file stream. Every micro-batch:
 
 1. classifies its responses once and stores them as pending rows under its
    batch id, with the rejected ones and a per-run row count (a replayed
    batch replaces its own folders);
-2. finds the runs that are due: runs not judged yet that are older than the
-   newest run seen so far, since a run is complete once the next one lands;
-3. judges the due runs on all their pending rows and writes the passing
-   ones to the raw table as this batch's load, then records the run reports
-   in the ledger under the batch id.
+2. finds the runs that are due: those with more responses than were judged so far that are older than the
+   newest run seen, since a run is complete once the next one lands;
+3. judges the due runs on all their pending rows, writes the passing
+   ones to the raw table as this batch's load, and records them in the ledger that batch and
+   backfill ingests use too.
+
+Responses that land for a published run take it back: the run is judged again with them, and
+:func:`stratus.plans.ingest.read_ingested` shows its newest load only. So files in any order
+give the table that a backfill gives.
 
 Writing a batch's runs as one load (``batch-N``) keeps the number of raw
-table folders proportional to the number of micro-batches, and a replayed
-batch rewrites exactly its own load. Responses that land for a run already
-judged are kept aside as late instead of changing a published run. When a
+table folders proportional to the number of micro-batches. A replayed
+batch writes a new load, and rows of a given-up attempt are in no ledger and never shown. When a
 source is drained (``available_now``), :func:`flush` judges the last runs.
 Progress lives in the stream checkpoint, so a restart resumes after the
 last committed batch without duplicate or missing rows.
@@ -23,15 +26,17 @@ last committed batch without duplicate or missing rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators.joins import broadcast_if_small
-from stratus.plans.ingest import DONE, REJECT_NAMES, classified_runs, ledger_rows, run_key_of, write_runs
+from stratus.plans.ingest import (
+    DONE, REJECT_NAMES, append_ledger, classified_runs, current_loads, ledger_if_exists, ledger_rows, write_runs,
+)
 from stratus.streaming.sinks import BATCH_KEY
 
 
@@ -40,22 +45,14 @@ class IngestPaths:
     raw: str        # the raw observation table
     pending: str    # classified responses, one folder per batch
     index: str      # per batch, the runs it touched and their row counts
-    ledger: str     # run reports, one folder per batch
+    ledger: str     # run reports
     rejects: str    # rejected responses with their reason, one folder per batch
-    late: str       # responses that landed after their run was judged
 
     @classmethod
     def under(cls, root: str, raw: str | None = None) -> "IngestPaths":
         root = root.rstrip("/")
         return cls(raw=raw or f"{root}/raw_weather", pending=f"{root}/pending", index=f"{root}/run_index",
-                   ledger=f"{root}/run_ledger", rejects=f"{root}/rejected", late=f"{root}/late")
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+                   ledger=f"{root}/run_ledger", rejects=f"{root}/rejected")
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -65,40 +62,37 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def batch_load_id(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    """A new id for each attempt at a batch; the ledger tells which attempt counts."""
+    return f"batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
 
-def _run_keys(df: DataFrame | None, spark: SparkSession, where=None) -> DataFrame:
-    """Distinct run keys of a bookkeeping table (one row per run and batch)."""
-    if df is None:
-        return spark.createDataFrame([], "run_key string")
-    if where is not None:
-        df = df.where(where)
-    return df.select("run_key").distinct()
+def due_runs(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Runs of which more responses have landed than were judged, one ``run_hour`` each."""
+    landed = spark.read.parquet(paths.index).groupBy("run_hour").agg(F.sum("responses").alias("landed"))
+    ledger = ledger_if_exists(spark, paths.ledger)
+    if ledger is None:
+        return landed.select("run_hour")
+    judged = broadcast_if_small(current_loads(ledger).select("run_hour", "responses"))
+    return (landed.join(judged, "run_hour", "left")
+            .where(F.coalesce("responses", F.lit(0)) < F.col("landed")).select("run_hour"))
 
 
-def judge_runs(spark: SparkSession, paths: IngestPaths, due: DataFrame, batch_id: int,
-               written_at=None) -> None:
-    """Judge the runs named in ``due`` (a ``run_key`` column) on all their
-    pending rows, write the passing ones as this batch's load and record the
-    reports.
+def judge_runs(spark: SparkSession, paths: IngestPaths, due: DataFrame, load_id: str, written_at=None) -> None:
+    """Judge the ``due`` runs on all their pending rows, write the passing ones as the load
+    ``load_id`` and record the reports.
 
     The run index tells which batches hold rows of these runs, so only those
     batch folders of the pending table are read.
     """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
     due = broadcast_if_small(due.checkpoint(eager=True))
-    index = spark.read.parquet(paths.index).join(due, "run_key")
     # Batch ids holding due runs: bounded by the number of micro-batches.
-    batches = sorted({r[0] for r in index.select(BATCH_KEY).distinct().collect()})
+    batches = [r[0] for r in spark.read.parquet(paths.index).join(due, "run_hour").select(BATCH_KEY).distinct().collect()]
     if not batches:
         return
-    pending = spark.read.parquet(paths.pending).where(F.col(BATCH_KEY).isin(batches))
-    runs = pending.join(due, "run_key").drop(BATCH_KEY, "run_key")
-    loads = runs.select("run_hour").distinct().withColumn("load_id", F.lit(batch_load_id(batch_id)))
-    reports = write_runs(runs, loads, paths.raw, written_at)
-    ledger = ledger_rows(reports, DONE, written_at).withColumn("run_key", run_key_of(F.col("run_hour")))
-    _overwrite_batch(ledger, paths.ledger, batch_id)
+    runs = spark.read.parquet(paths.pending).where(F.col(BATCH_KEY).isin(batches)).join(due, "run_hour").drop(BATCH_KEY)
+    reports = write_runs(runs, due.withColumn("load_id", F.lit(load_id)), paths.raw, written_at)
+    append_ledger(ledger_rows(reports, DONE, written_at), paths.ledger)
 
 
 class IngestBatch:
@@ -109,34 +103,22 @@ class IngestBatch:
 
     def __call__(self, responses: DataFrame, batch_id: int) -> None:
         spark = responses.sparkSession
-        runs = (classified_runs(responses).withColumn("run_key", run_key_of(F.col("run_hour")))
-                .checkpoint(eager=True))
+        runs = classified_runs(responses).checkpoint(eager=True)
         _overwrite_batch(runs.where(F.col("reject_reason").isNotNull())
                          .select(*REJECT_NAMES, "run_hour"),
                          self.paths.rejects, batch_id)
-        # Runs judged by earlier batches; rows landing for them now are late.
-        judged = broadcast_if_small(_run_keys(_read(spark, self.paths.ledger), spark,
-                                              F.col(BATCH_KEY) < batch_id).checkpoint(eager=True))
-        _overwrite_batch(runs.join(judged, "run_key", "left_semi"), self.paths.late, batch_id)
-        current = runs.join(judged, "run_key", "left_anti")
-        _overwrite_batch(current, self.paths.pending, batch_id)
-        _overwrite_batch(current.groupBy("run_key").count(), self.paths.index, batch_id)
-        index = spark.read.parquet(self.paths.index)
-        newest = index.agg(F.max("run_key")).first()[0]
-        if newest is None:
-            return
-        # Run keys sort by hour: a run is complete once a later run has landed.
-        due = (_run_keys(index, spark).join(judged, "run_key", "left_anti")
-               .where(F.col("run_key") < newest))
-        judge_runs(spark, self.paths, due, batch_id)
-
-
-def flush(spark: SparkSession, paths: IngestPaths, batch_id: int, written_at=None) -> None:
-    """Judge every run not judged yet, the newest included (use when the
+        _overwrite_batch(runs, self.paths.pending, batch_id)
+        _overwrite_batch(runs.groupBy("run_hour").agg(F.count("*").alias("responses")), self.paths.index, batch_id)
+        newest = spark.read.parquet(self.paths.index).select(F.max("run_hour").alias("newest"))
+        # A run is complete once a later run has landed.
+        due = due_runs(spark, self.paths).join(F.broadcast(newest), F.col("run_hour") < F.col("newest")).drop("newest")
+        judge_runs(spark, self.paths, due, batch_load_id(batch_id))
+
+
+def flush(spark: SparkSession, paths: IngestPaths, written_at=None) -> None:
+    """Judge every run that is due, the newest included (use when the
     source is drained and no later run will arrive)."""
-    due = _run_keys(_read(spark, paths.index), spark).join(
-        _run_keys(_read(spark, paths.ledger), spark), "run_key", "left_anti")
-    judge_runs(spark, paths, due, batch_id, written_at)
+    judge_runs(spark, paths, due_runs(spark, paths), f"flush-{uuid.uuid4().hex}", written_at)
 
 
 def start_ingest(responses: DataFrame, paths: IngestPaths, checkpoint: str,

@@ -113,6 +113,6 @@ def test_streamed_ingest_of_odd_responses_matches_a_plain_reading(spark, data_ro
     query = ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
                                        f"{scratch}/checkpoint", available_now=True)
     query.awaitTermination()
-    ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
+    ingest_stream.flush(spark, paths)
     stored = spark.read.parquet(paths.raw).drop("ingested_at", "yyyymm", "load_id", "run_hour")
     assert diff_rows([tuple(r) for r in stored.collect()], written) == []

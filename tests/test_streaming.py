@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff_rows
 from streamdata import land_in_chunks
 from stratus.operators.rollups import hourly_rollup
-from stratus.plans.ingest import backfill
+from stratus.plans.ingest import backfill, read_ingested
 from stratus.schemas import HOURLY_ROLLUP_NAMES, RAW_NAMES
 from stratus.sources.tables import read_observations, read_responses, stream_messages, stream_observations, stream_responses
 from stratus.streaming import hourly_rollup as rollup_stream
@@ -113,7 +113,7 @@ def test_stream_ingest_equals_backfill_and_resumes(spark, scratch, data_root):
     query = ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
                                        checkpoint, available_now=True)
     query.awaitTermination()
-    ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
+    ingest_stream.flush(spark, paths)
     streamed = spark.read.parquet(paths.raw).select(*RAW_NAMES[:-1])
 
     backfilled_path = f"{scratch}/backfill/raw"
@@ -159,18 +159,39 @@ def _land_responses(folder, batch_no, rows):
     os.utime(path, (1_700_000_000 + batch_no, 1_700_000_000 + batch_no))
 
 
-def test_stream_ingest_sets_aside_responses_for_judged_runs(spark, scratch):
+def test_late_responses_take_back_their_run(spark, scratch):
     landing = f"{scratch}/landing"
     paths = ingest_stream.IngestPaths.under(f"{scratch}/stream")
     _land_responses(landing, 0, [(1, "A", 10, 5.0), (2, "B", 11, 6.0)])
     _land_responses(landing, 1, [(3, "C", 10, 7.0), (4, "D", 12, 8.0)])
-    query = ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
-                                       f"{scratch}/checkpoint", available_now=True)
-    query.awaitTermination()
-    ingest_stream.flush(spark, paths, query.lastProgress["batchId"] + 1)
-    stored = sorted(r.city for r in spark.read.parquet(paths.raw).collect())
-    assert stored == ["A", "B", "D"]
-    assert [r.city for r in spark.read.parquet(paths.late).collect()] == ["C"]
+    _land_responses(landing, 2, [(5, "E", 11, 99.0), (6, "F", 13, 1.0)])  # too hot, so run 11 fails after all
+
+    def stream():
+        ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths,
+                                   f"{scratch}/checkpoint", available_now=True).awaitTermination()
+        ingest_stream.flush(spark, paths)
+        return sorted(r.city for r in read_ingested(spark, paths.raw, paths.ledger).collect())
+
+    assert stream() == ["A", "C", "D", "F"]
+    assert stream() == ["A", "C", "D", "F"]
+    _land_responses(landing, 3, [(7, "G", 13, 2.0), (8, "H", 9, 3.0)])
+    assert stream() == ["A", "C", "D", "F", "G", "H"]
+
+
+def test_files_in_any_order_give_the_backfilled_table(spark, scratch, data_root):
+    source = f"{data_root}/sf0.001/weather_responses.parquet"
+    landing, paths = f"{scratch}/landing", ingest_stream.IngestPaths.under(f"{scratch}/stream")
+    land_in_chunks(source, landing, "response_id", 4)
+    names = sorted(os.listdir(landing))
+    for when, name in enumerate([names[2], names[0], names[3], names[1]]):
+        os.utime(f"{landing}/{name}", (1_700_000_000 + when, 1_700_000_000 + when))
+    ingest_stream.start_ingest(stream_responses(spark, landing, max_files_per_trigger=1), paths, f"{scratch}/checkpoint",
+                               available_now=True).awaitTermination()
+    ingest_stream.flush(spark, paths)
+    backfill(spark, read_responses(spark, source), f"{scratch}/raw", f"{scratch}/ledger")
+    streamed, filled = (read_ingested(spark, *at).select(*RAW_NAMES[:-1]).collect()
+                        for at in ((paths.raw, paths.ledger), (f"{scratch}/raw", f"{scratch}/ledger")))
+    assert streamed and diff_rows([tuple(r) for r in streamed], [tuple(r) for r in filled]) == []
 
 
 def test_running_averages_over_odd_records_in_many_batches(spark, scratch, data_root):
