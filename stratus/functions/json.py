@@ -35,7 +35,7 @@ def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: st
     read = parse_once(df, F.from_json(framed, outer, _OPTIONS), "_read")
     entries = F.col("_read.entries")
     is_whole = F.coalesce(F.col(f"_read.{_END}"), F.lit(False)) & (F.size(entries) == 1) & ~F.contains(text, F.lit(_END))
-    return read.withColumn(name, F.when(is_whole, F.get(entries, F.lit(0)))).drop("_read")
+    return parse_once(read, F.when(is_whole, F.get(entries, F.lit(0))), name).drop("_read")
 
 
 def text_of(value: Column) -> Column:

@@ -354,7 +354,7 @@ def _ingested_or_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintain_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every landed run as its own load, then expire old readings and merge the loads; return the table.
+    """Ingest the landed runs, one load a day, then expire old readings and merge the loads; return the table.
 
     The table is maintained as of one year after the newest response.
     """
@@ -362,7 +362,7 @@ def maintain_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = shift_years(_newest_hour(landed, "fetched_at"), 1)
     root = new_job_dir(spark, "maintained")
     ingest_plan.backfill(spark, landed, f"{root}/raw_weather", f"{root}/run_ledger", rejects_path=f"{root}/rejected",
-                         load_per_run=True)
+                         load_of=ingest_plan.day_key_of)
     try:
         maintenance.maintain(spark, f"{root}/raw_weather", f"{root}/run_ledger", as_of)
     except AnalysisException:  # nothing passed the gate, so no table was written

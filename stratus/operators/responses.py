@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.json import text_of, with_json_object
+from stratus.functions.json import parse_once, text_of, with_json_object
 from stratus.functions.time import hour_start
 from stratus.functions.weather import DATA_SOURCE
 from stratus.schemas import BODY_SCHEMA, OBSERVATION_NAMES
@@ -36,15 +36,13 @@ def _body(path: str) -> Column:
     return F.col(f"_body.{path}")
 
 
-def _first_weather(field: str) -> Column:
-    return text_of(F.try_variant_get(_body("weather"), f"$[0].{field}", "variant"))
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body (``_body``) and a ``reject_reason``
     that is null exactly for good responses."""
     parsed = with_json_object(responses, F.col("body"), BODY_SCHEMA, "_body")
-    complete = _first_weather("description").isNotNull() & _first_weather("icon").isNotNull()
+    texts = [text_of(F.try_variant_get(_body("weather"), f"$[0].{name}", "variant")).alias(name) for name in ("description", "icon")]
+    parsed = parse_once(parsed, F.struct(*texts), "_condition")
+    complete = F.col("_condition.description").isNotNull() & F.col("_condition.icon").isNotNull()
     for path in REQUIRED_PATHS:
         complete = complete & _body(path).isNotNull()
     reason = (
@@ -71,8 +69,8 @@ def observation_columns(classified: DataFrame) -> list[Column]:
         _body("wind.speed").alias("wind_speed"),
         F.coalesce(_body("wind.deg"), F.lit(0)).alias("wind_direction"),
         _body("clouds.all").alias("clouds"),
-        _first_weather("description").alias("weather_description"),
-        _first_weather("icon").alias("icon"),
+        F.col("_condition.description").alias("weather_description"),
+        F.col("_condition.icon").alias("icon"),
         F.timestamp_seconds(_body("dt")).alias("timestamp"),
         F.timestamp_seconds(_body("sys.sunrise")).alias("sunrise"),
         F.timestamp_seconds(_body("sys.sunset")).alias("sunset"),

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -100,6 +101,12 @@ def run_key_of(run_hour: F.Column) -> F.Column:
                            utc_hour(run_hour))
 
 
+def day_key_of(run_hour: F.Column) -> F.Column:
+    """Name of a poll run's UTC day: ``day-YYYYMMDD``."""
+    day = utc_date(run_hour)
+    return F.format_string("day-%04d%02d%02d", F.year(day), F.month(day), F.dayofmonth(day))
+
+
 def run_key(run_hour) -> str:
     """Python twin of :func:`run_key_of` for one run hour."""
     return as_utc(run_hour).strftime("run-%Y%m%d%H")
@@ -246,9 +253,9 @@ def write_runs(runs: DataFrame, loads: DataFrame, raw_path: str, written_at, by_
 def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, written_at,
                 ledger_path: str | None = None, snapshot_path: str | None = None,
                 skip_done: bool = True, load_id: str | None = None,
-                rejects_path: str | None = None, load_per_run: bool = False,
+                rejects_path: str | None = None, load_of: Callable[[F.Column], F.Column] | None = None,
                 snapshot_key: str | None = None) -> IngestResult:
-    """Judge every run in ``responses`` and write the passing ones as one load, or each as its own.
+    """Judge every run in ``responses`` and write the passing ones, as one load or as ``load_of`` parts them.
 
     The classified rows are checkpointed to the shared folder once, so the
     gate and the write see the same rows and JSON is parsed a single time.
@@ -267,7 +274,7 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
         runs = runs.join(finished, "run_hour", "left_anti")
     runs = runs.checkpoint(eager=True)
     loads = runs.select("run_hour").distinct()
-    new_load = F.concat(run_key_of(F.col("run_hour")), F.lit(f"-{load_id}")) if load_per_run else F.lit(load_id)
+    new_load = F.concat(load_of(F.col("run_hour")), F.lit(f"-{load_id}")) if load_of else F.lit(load_id)
     if carried is not None:
         loads = (loads.join(carried, "run_hour", "left")
                  .select("run_hour", F.coalesce("carried_load", new_load).alias("load_id")))
@@ -279,7 +286,7 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
     if rejects_path:
         rejects = runs.where(F.col("reject_reason").isNotNull()).join(broadcast_if_small(loads), "run_hour")
         _write_by_load(rejects.select(*REJECT_NAMES, "run_hour", LOAD_KEY), rejects_path)
-    reports = write_runs(runs, loads, raw_path, written_at, by_load=load_per_run)
+    reports = write_runs(runs, loads, raw_path, written_at, by_load=load_of is not None)
     if snapshot_path:
         written_rows = passing_rows(runs, reports, written_at).drop("run_hour")
         snapshot = current_snapshot(written_rows, written_at)
@@ -303,15 +310,16 @@ def batch_ingest(spark: SparkSession, responses: DataFrame, run_hour, as_of, raw
 
 
 def backfill(spark: SparkSession, responses: DataFrame, raw_path: str, ledger_path: str,
-             written_at=None, rejects_path: str | None = None, load_per_run: bool = False) -> IngestResult:
+             written_at=None, rejects_path: str | None = None,
+             load_of: Callable[[F.Column], F.Column] | None = None) -> IngestResult:
     """Ingest every landed response as the run it belongs to, each gated alone.
 
-    All runs are written as one load, or each as a load of its own. A backfill that runs again skips runs
+    All runs are written as one load, or as the loads that ``load_of`` names by their run hour. A backfill that runs again skips runs
     whose responses were all judged and redoes interrupted loads under their own id.
     """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
     return ingest_runs(spark, responses, raw_path, written_at, ledger_path=ledger_path, rejects_path=rejects_path,
-                       load_per_run=load_per_run)
+                       load_of=load_of)
 
 
 def ledger_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -27,14 +27,14 @@ def _rows(df):
 def test_table_equals_retention_of_the_backfill(spark, data_root, scratch, paths):
     landed = read_responses(spark, f"{data_root}/odd/weather_responses.parquet")
     as_of = "2026-08-15 12:00:00"
-    ingest.backfill(spark, landed, *paths, load_per_run=True)
+    ingest.backfill(spark, landed, *paths, load_of=ingest.run_key_of)
     ingest.backfill(spark, landed, f"{scratch}/plain", f"{scratch}/plain_ledger")
     want = _rows(retained(ingest.read_ingested(spark, f"{scratch}/plain", f"{scratch}/plain_ledger"), as_of))
     before = ingest.read_ingested(spark, *paths).count()
     changed = maintain(spark, *paths, as_of).collect()
     assert 0 < len(want) < before == sum(r.rows for r in changed)
     assert diff_rows(_rows(ingest.read_ingested(spark, *paths)), want) == []
-    ingest.backfill(spark, landed, *paths, load_per_run=True)
+    ingest.backfill(spark, landed, *paths, load_of=ingest.run_key_of)
     assert maintain(spark, *paths, as_of).count() == 0
     assert ingest.read_ingested(spark, *paths).count() == len(want)
     standing = ingest.stored_rows(spark, paths[0], ingest.read_ledger(spark, paths[1]))
@@ -43,7 +43,7 @@ def test_table_equals_retention_of_the_backfill(spark, data_root, scratch, paths
 
 def test_runs_ingested_after_a_merge_replace_their_rows(spark, paths):
     start = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc)
-    ingest.backfill(spark, _responses(spark, [(10, 5.0), (11, 6.0)]), *paths, load_per_run=True)
+    ingest.backfill(spark, _responses(spark, [(10, 5.0), (11, 6.0)]), *paths, load_of=ingest.run_key_of)
     maintain(spark, *paths, "2024-02-01")
     warmer = _responses(spark, [(10, 15.0)])
     ingest.batch_ingest(spark, warmer, start, start + HOUR, paths[0], ledger_path=paths[1])
@@ -56,7 +56,7 @@ def test_runs_ingested_after_a_merge_replace_their_rows(spark, paths):
 
 
 def test_a_merge_that_never_reached_the_ledger_is_not_read(spark, scratch, paths):
-    ingest.backfill(spark, _responses(spark, [(10, 5.0), (11, 6.0)]), *paths, load_per_run=True)
+    ingest.backfill(spark, _responses(spark, [(10, 5.0), (11, 6.0)]), *paths, load_of=ingest.run_key_of)
     ingest.read_ledger(spark, paths[1]).write.parquet(f"{scratch}/before")
     maintain(spark, *paths, "2024-02-01")
     interrupted = paths[0], f"{scratch}/before"
