@@ -110,7 +110,9 @@ CC_ELEMENTS = {
     "by-nc-nd": r"attribution non ?commercial no ?deriv(?:ative)?s?",
 }
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
-_GAP, _BEFORE, _AFTER = r"[^a-z0-9]{1,12}", r"(?<![a-z0-9])", r"(?![a-z0-9])"
+#: What may part two words. Longer gaps are shortened to ``GAP`` characters before rules look at a text.
+GAP = 12
+_GAP, _BEFORE, _AFTER = rf"[^a-z0-9]{{1,{GAP}}}", r"(?<![a-z0-9])", r"(?![a-z0-9])"
 
 
 def _rule(label: str, priority: int, keyword: str, pattern: str) -> Rule:
@@ -119,7 +121,7 @@ def _rule(label: str, priority: int, keyword: str, pattern: str) -> Rule:
 
 def _version(number: str) -> str:
     plain = number.removesuffix(".0").replace(".", r"\.")
-    return rf"(?: the)?(?: version| ver| v)?[^a-z0-9]{{0,6}}v?{plain}{r'(?:\.0)?' if '.' not in plain else ''}(?!\.?[0-9])"
+    return rf"(?: the)?(?: version| ver| v)?[^a-z0-9]{{0,{GAP}}}v?{plain}{r'(?:\.0)?' if '.' not in plain else ''}(?!\.?[0-9])"
 
 
 def rules() -> list[Rule]:

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.license_rules import rules
+from stratus.llm.license_rules import GAP, rules
 
 #: Phrases whose places are counted word by word, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -33,6 +33,8 @@ def _phrase(phrase: str) -> str:
 
 
 _ANY_PHRASE = rf"(?<!{_WORD})(?:{'|'.join(map(_phrase, PHRASES))})(?!{_WORD})"
+#: Whatever parts two words for longer than rules allow, such as deep indents and rows of comment marks.
+_LONG_GAP = rf"([^a-z0-9]{{{GAP // 2}}})[^a-z0-9]+([^a-z0-9]{{{GAP // 2}}})"
 _SPAN = "struct<start:int,end:int,priority:int,label:string>"
 
 
@@ -48,7 +50,8 @@ def _windows(pieces: Column) -> Column:
     """Stretches of a text that hold a gate stem, with their offsets.
 
     Rules look at these alone. Each stretch also has the start of the next one, longer
-    than any match, and the end of the one before, so that no word is cut. In ``plain``, one
+    than any match, and the end of the one before, so that no word is cut; ``end`` is where a window
+    stops inside the text. In ``plain``, one
     blank stands for whatever parts two words, such as line ends and comment marks.
     """
     none = F.lit("")
@@ -56,11 +59,14 @@ def _windows(pieces: Column) -> Column:
     def widened(piece: Column, i: Column) -> Column:
         before = F.right(F.coalesce(F.get(pieces, i - 1), none), F.lit(BEFORE))
         after = F.left(F.coalesce(F.get(pieces, i + 1), none), F.lit(AFTER))
-        return F.struct((i * STRETCH - F.length(before)).alias("offset"), F.concat(before, piece, after).alias("text"))
+        offset = i * STRETCH - F.length(before)
+        cut = F.length(F.get(pieces, i + 1)) > AFTER
+        return F.struct(offset.alias("offset"), F.concat(before, piece, after).alias("text"),
+                        F.when(cut, i * STRETCH + F.length(piece) + AFTER).alias("end"))
 
     return F.transform(
         F.filter(F.transform(pieces, widened), lambda window: _suspect(window["text"])),
-        lambda window: F.struct(window["offset"].alias("offset"), window["text"].alias("text"),
+        lambda window: F.struct(window["offset"].alias("offset"), window["end"].alias("end"), window["text"].alias("text"),
                                 F.regexp_replace(window["text"], F.lit("[^a-z0-9]+"), F.lit(" ")).alias("plain")))
 
 
@@ -83,9 +89,29 @@ def _spans(window: Column, rule: Column) -> Column:
 
     pairs = F.zip_with(F.slice(between, 1, F.size(hits)), F.transform(hits, F.length),
                        lambda a, b: F.struct(a.alias("skipped"), b.alias("size")))
-    # A match at the very start may be the end of a longer word; the window before has the whole word.
+    # A match at a cut may be part of a longer word; the window before or after has the whole word.
     return F.filter(F.aggregate(pairs, empty, add, lambda state: state["found"]),
-                    lambda span: (span["start"] > window["offset"]) | (window["offset"] == 0))
+                    lambda span: ((span["start"] > window["offset"]) | (window["offset"] == 0))
+                    & F.coalesce(span["end"] < window["end"], F.lit(True)))
+
+
+def _in_full_text(spans: Column, text: Column) -> Column:
+    """Spans of a text with shortened gaps as spans of the text itself."""
+    gaps = F.transform(F.regexp_extract_all(text, F.lit(_LONG_GAP), F.lit(0)), F.length)
+    skipped = F.transform(F.split(text, _LONG_GAP, -1), F.length)
+    pairs = F.zip_with(F.slice(skipped, 1, F.size(gaps)), gaps, lambda a, b: F.struct(a.alias("skipped"), b.alias("size")))
+
+    def moved(place: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("lost"))
+
+        def step(state: Column, gap: Column) -> Column:
+            at = state["at"] + gap["skipped"]
+            return F.struct((at + GAP).alias("at"), (state["lost"] + F.when(at < place, gap["size"] - GAP).otherwise(0)).alias("lost"))
+
+        return place + F.aggregate(pairs, start, step, lambda state: state["lost"])
+
+    return F.transform(spans, lambda s: F.struct(moved(s["start"]).alias("start"), (moved(s["end"] - 1) + 1).alias("end"),
+                                                 s["priority"].alias("priority"), s["label"].alias("label")))
 
 
 def _resolved(spans: Column) -> Column:
@@ -140,7 +166,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     applied = lambda window: F.flatten(F.transform(
         F.filter(table, lambda entry: F.contains(window["plain"], entry["keyword"])), lambda entry: entry["rules"]))
     places = lambda window: F.flatten(F.transform(applied(window), lambda rule: _spans(window, rule)))
-    seen = (seen.withColumn("pieces", F.when(suspect, _pieces(text)))
+    short = F.when(suspect, F.regexp_replace(text, F.lit(_LONG_GAP), F.lit("$1$2")))
+    seen = (seen.withColumn("short", short).withColumn("pieces", _pieces(F.col("short")))
             .withColumn("windows", _windows(F.col("pieces"))))
     places = seen.withColumns({
         "spans": F.flatten(F.transform("windows", places)),
@@ -156,7 +183,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.col("around").isNotNull(), F.col("n_words") - last_words).alias("last_word"),
         F.when(F.col("around").isNull(), F.array().cast("array<string>")).otherwise(phrase_labels).alias("base"),
         F.when(F.size("spans") > 0, _resolved(F.col("spans")))
-        .otherwise(F.array().cast(f"array<{_SPAN}>")).alias("detections"))
+        .otherwise(F.array().cast(f"array<{_SPAN}>")).alias("detections"), "text", (F.length("short") < F.length("text")).alias("moved"))
+    found = found.withColumn("detections", F.when(F.col("moved") & (F.size("detections") > 0), _in_full_text(
+        F.col("detections"), F.col("text"))).otherwise(F.col("detections")))
     surest = F.array_min(F.transform("detections", lambda d: d["priority"]))
     # Mere mentions count only where nothing surer was found.
     found = (found.withColumn("surest", surest)

@@ -186,3 +186,18 @@ def test_word_hashes_tell_nul_characters_and_survive_long_words():
     assert len(set(words[:3].tolist())) == 3 and words[3] == words[0]
     assert words[4] != words[0] and set(words[5:].tolist()) == {int(words[0])}
     assert hashes(["y" * 1_300_000])[0][0] == words[4]
+
+
+def test_gaps_of_any_length_and_cut_windows(spark):
+    name, indent = "licensed under the mit license", "\n//" + " " * 700
+    texts = {1: indent.join(name.split()), 2: " ".join(name.split()), 3: f"x{indent * 3}(apache{indent}license{indent}version 2.0)"}
+    # "cc byte" is no licence wherever a stretch of the text ends.
+    texts |= {100 + k: "w " * (700 + k // 2) + "x" * (k % 2) + " cc byte " + "w " * 900 for k in range(0, 240)}
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)).collect()}
+    assert found[1].labels == found[2].labels and "mit" in found[1].labels and "apache-2.0" in found[3].labels
+    for k in (1, 2, 3):
+        assert found[k].detections
+        for d in found[k].detections:
+            part = texts[k][d.start:d.end]
+            assert part[0].isalnum() and part[-1].isalnum() and not texts[k][max(0, d.start - 1):d.start].isalnum()
+    assert {found[k].labels for k in found if k >= 100} == {""}
