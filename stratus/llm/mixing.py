@@ -8,7 +8,7 @@ is then drawn with its cell's share of tokens to keep.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.common import stored
@@ -37,29 +37,53 @@ def tempered_targets(cells: DataFrame, margin: str, temper: float) -> DataFrame:
     return sizes.join(F.broadcast(total)).select(margin, (F.col("share") / F.col("total")).alias("share"))
 
 
+def reachable(cells: DataFrame, targets: DataFrame, margin: str, keep: float) -> DataFrame:
+    """Tokens wanted of each value of a margin: its target share of the tokens kept, or all it has where that is less.
+
+    What such values lack goes to the others in proportion. Values without a target are left out.
+    """
+    everything = Window.partitionBy(F.lit(0))
+    budget = F.broadcast(cells.agg((F.sum("tokens") * keep).alias("budget")))
+    found = (cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("have")).join(targets, margin).join(budget)
+             .withColumn("wanted", F.least("have", F.col("share") * F.col("budget"))))
+    for _ in range(6):
+        is_open = F.col("wanted") < F.col("have")
+        room = F.sum(F.when(is_open, F.col("wanted"))).over(everything)
+        more = F.when(is_open & (room > 0), (F.col("budget") * F.sum("share").over(everything) - F.sum("wanted").over(everything)) / room)
+        found = found.withColumn("wanted", F.least("have", F.col("wanted") * (1 + F.coalesce(more, F.lit(0.0)))))
+    return found.select(margin, F.col("wanted").alias(f"wanted_{margin}"))
+
+
+#: Rounds between two looks at whether the weights still move, and the share of all tokens that counts as standing still.
+ROUNDS_AT_ONCE, STILL = 5, 1e-4
+
+
 def raked(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rounds: int) -> DataFrame:
     """Cells with the weight, in tokens, that brings each margin to its target share of the tokens kept.
 
     ``targets`` has per margin a table of its values and their shares; values without a target are given up.
+    Fitting ends when the weights stand still, after ``rounds`` rounds at most.
     """
-    budget = F.broadcast(cells.agg((F.sum("tokens") * keep).alias("budget")))
-    wanted = {margin: stored(table.join(budget).select(margin, (F.col("share") * F.col("budget")).alias("wanted")), "targets")
-              for margin, table in targets.items()}
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(rounds):
-        for margin, table in wanted.items():
-            factor = (cells.groupBy(margin).agg(F.sum("weight").alias("now")).join(table, margin)
-                      .select(margin, F.when(F.col("now") > 0, F.col("wanted") / F.col("now")).otherwise(0).alias("factor")))
-            cells = (cells.join(factor, margin, "left")
-                     .withColumn("weight", F.least("tokens", F.col("weight") * F.coalesce("factor", F.lit(0.0))))
-                     .drop("factor"))
-        # Cells are few next to documents; storing them keeps every round's plan short.
-        cells = stored(cells, "cells")
+    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for margin, table in targets.items():
+        fitted = fitted.join(stored(reachable(cells, table, margin, keep), "targets"), margin, "left")
+    cells = stored(fitted, "cells")
+    for _ in range(0, rounds, ROUNDS_AT_ONCE):
+        cells = cells.withColumn("before", F.col("weight"))
+        for _ in range(ROUNDS_AT_ONCE):
+            for margin in targets:
+                now = F.sum("weight").over(Window.partitionBy(margin))
+                factor = F.when(now > 0, F.coalesce(f"wanted_{margin}", F.lit(0.0)) / now).otherwise(0.0)
+                cells = cells.withColumn("weight", F.least("tokens", F.col("weight") * factor))
+        # Cells are few next to documents; storing them keeps every plan short.
+        cells = stored(cells, "cells").withColumn("moved", F.abs(F.col("weight") - F.col("before")))
+        if (cells.agg(F.sum("moved") <= STILL * F.sum("tokens")).first()[0]) is not False:
+            break
     return cells
 
 
 def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Column | None = None,
-                temper: float = 0.7, keep: float = 0.7, rounds: int = 6, seed: int = 17) -> DataFrame:
+                temper: float = 0.7, keep: float = 0.7, rounds: int = 40, seed: int = 17) -> DataFrame:
     """Every document with its cell, chance of being drawn, and whether it is.
 
     ``keep`` is the share of all tokens to keep. Without ``targets`` each margin's present shares are

@@ -315,7 +315,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     def score(batch: pa.RecordBatch):
         model = shared.value
-        for part in text_slices(batch, 4_000_000):
+        for part in text_slices(batch, 1_000_000):
             texts = part.column("text").to_pylist()
             words = [plain_words(t) for t in texts]
             chances, sizes = model.tag(words)
