@@ -15,7 +15,9 @@ from stratus.llm.common import WordHashes
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.license_rules import rules
 from stratus.llm.licenses import GATE, PHRASES, scan_licenses
-from stratus.llm.lm_scoring import KINDS, BitMixer, _codes, _kinds_of, find_kinds, refine_kinds, refine_weights, score_texts
+from stratus.llm.lm_scoring import (
+    CODE_BITS, KINDS, NEXT_BITS, SLOTS, BitMixer, Tokens, _codes, find_kinds, refine_kinds, refine_weights, score_texts,
+)
 from stratus.llm.mixing import mix_sources, word_count
 from stratus.llm.token_counts import default_vocabulary, token_counts
 
@@ -150,18 +152,62 @@ def test_kinds_and_weights_come_from_all_texts(spark):
     docs = spark.createDataFrame(list(enumerate(first + second)), DOCS)
     # The first values know nothing of the second half's words.
     table = refine_kinds(docs, find_kinds(first))
-    words, sizes = WordHashes(plain=False)(first + second)
-    kinds = _kinds_of(table, words, sizes)
-    assert not set(kinds[:80]) & set(kinds[80:])
-    counts = np.zeros((KINDS, 1 << 17))
-    np.add.at(counts, (np.repeat(kinds, sizes), _codes(words)), 1)
-    mixer = BitMixer(counts)
+    tokens = Tokens.read(first + second, WordHashes(plain=False), table)
+    assert not set(tokens.text_kind[:80]) & set(tokens.text_kind[80:])
+    mixer = BitMixer(*counted(tokens))
     before = mixer.weights.copy()
     refine_weights(docs, mixer, table)
-    assert (mixer.hits.sum(axis=1) == len(words)).all()
+    assert (mixer.hits.sum(axis=1) == len(tokens.word)).all()
     assert not np.array_equal(mixer.weights, before)
 
 
+def counted(tokens):
+    """Words per kind and code, and first bits of the next code per slot."""
+    counts, following = np.zeros((KINDS, 1 << CODE_BITS)), np.zeros((2 * SLOTS, 1 << NEXT_BITS))
+    np.add.at(counts, (tokens.kind, _codes(tokens.word)), 1)
+    for slot in tokens.slots():
+        np.add.at(following, (slot, _codes(tokens.word) >> (CODE_BITS - NEXT_BITS)), 1)
+    return counts, following
+
+
+def test_chances_of_all_codes_after_the_same_words_sum_to_one():
+    texts = ["a b c a b c a b d", "c b a", "", None, "a"]
+    tokens = Tokens.read(texts, WordHashes(plain=False), find_kinds(texts[:3]))
+    mixer = BitMixer(*counted(tokens))
+    mixer.learn(tokens.kind, tokens.slots(), _codes(tokens.word), 0.01)
+    every, later = np.arange(1 << CODE_BITS), mixer.later_bits()
+    for kind, slots in zip(tokens.kind, tokens.slots().T):
+        logs = mixer.first_bits(np.full(len(every), kind), np.repeat(slots[:, None], len(every), axis=1), every) + later[kind]
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_contexts_start_anew_with_each_text():
+    table = find_kinds(["a b"])
+    alone = Tokens.read(["a b"], WordHashes(plain=False), table).slots()
+    after = Tokens.read(["x y z", "a b"], WordHashes(plain=False), table).slots()
+    assert np.array_equal(after[:, 4:], alone)
+
+
+def test_texts_score_higher_than_their_words_shuffled(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(200)]
+    # Made-up texts in which a word is mostly followed by the next two of the list.
+    def text():
+        at, out = rng.randrange(200), []
+        for _ in range(60):
+            out.append(words[at])
+            at = (at + rng.choice([1, 1, 1, 2])) % 200 if rng.random() < 0.9 else rng.randrange(200)
+        return out
+    rows = [(i, " ".join(text()), False) for i in range(600)]
+    for i in range(1000, 1050):
+        kept = text()
+        rows += [(i, " ".join(kept), True), (i + 1000, " ".join(rng.sample(kept, len(kept))), True)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, DOCS + ", held_out boolean")).collect()}
+    for i in range(1000, 1050):
+        assert found[i].base_score == pytest.approx(found[i + 1000].base_score)
+        assert found[i].score > found[i + 1000].score + 10
+
+
 def test_mix_reaches_reachable_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join("w" * rng.randint(1, 9) for _ in range(rng.randint(1, 60))), rng.choice(["en", "en", "fr", None]),
