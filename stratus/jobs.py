@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import shift_years, ts_lit
-from stratus.operators import audits, current, daily, duplicates, enrich, precipitation, quality, responses, rollups
+from stratus.operators import audits, current, daily, duplicates, enrich, precipitation, quality, responses, rollups, series
 from stratus.operators import retention as lifetime
 from stratus.operators.filters import between_dates, between_instants
 from stratus.plans import ingest as ingest_plan
@@ -273,6 +273,12 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_raw_table(spark, f"{root}/observations").drop(tables.PARTITION_KEY)
 
 
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An even hourly series per requested place from its clean readings, for charts and models; gaps over six hours stay open."""
+    locations = tables.read_locations(spark, _path(tables_dir, "locations"))
+    return series.hourly_series(cleaning.clean_observations(observations(spark, tables_dir), locations).clean)
+
+
 # ---------------------------------------------------------------- storage and retention
 
 def write_raw_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
