@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.time import shift_years, ts_lit
-from stratus.operators import audits, current, daily, duplicates, enrich, precipitation, quality, responses, rollups, series
+from stratus.operators import audits, current, daily, duplicates, enrich, neighbours, precipitation, quality, responses, rollups, series
 from stratus.operators import retention as lifetime
 from stratus.operators.filters import between_dates, between_instants
 from stratus.plans import ingest as ingest_plan
@@ -279,6 +279,12 @@ def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.hourly_series(cleaning.clean_observations(observations(spark, tables_dir), locations).clean)
 
 
+def neighbour_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperatures beside those of the places around, to find mistaken places and faulty sensors."""
+    locations = tables.read_locations(spark, _path(tables_dir, "locations"))
+    return neighbours.neighbour_check(cleaning.clean_observations(observations(spark, tables_dir), locations).clean, locations)
+
+
 # ---------------------------------------------------------------- storage and retention
 
 def write_raw_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
