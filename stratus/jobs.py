@@ -30,13 +30,15 @@ from stratus.operators import audits, current, daily, duplicates, enrich, neighb
 from stratus.operators import retention as lifetime
 from stratus.operators.filters import between_dates, between_instants
 from stratus.plans import ingest as ingest_plan
-from stratus.plans import cleaning, maintenance, models, refresh, storage
+from stratus.plans import cleaning, maintenance, models, recovery, refresh, storage
 from stratus.schemas import RAW_NAMES, RAW_SCHEMA
 from stratus.session import new_job_dir, prepare_session
 from stratus.sources import tables
+from stratus.streaming import alerts as alert_stream
 from stratus.streaming import hourly_rollup as rollup_stream
 from stratus.streaming import ingest as ingest_stream
 from stratus.streaming import publish
+from stratus.streaming import readings as reading_stream
 from stratus.streaming import running_averages as averages_stream
 from stratus.streaming import snapshots as snapshot_stream
 from stratus.streaming.messages import message_replays as replay_summary
@@ -358,6 +360,16 @@ def backfill_ingest_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingested_or_empty(spark, root)
 
 
+def recover_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed response, then save the sound rows of the runs that failed the gate; return the raw table."""
+    landed = landed_responses(spark, tables_dir)
+    root = new_job_dir(spark, "recovered")
+    paths = f"{root}/raw_weather", f"{root}/run_ledger"
+    ingest_plan.backfill(spark, landed, *paths, rejects_path=f"{root}/rejected")
+    recovery.recover_failed_runs(spark, landed, *paths, f"{root}/rejected")
+    return _ingested_or_empty(spark, root)
+
+
 def _ingested_or_empty(spark: SparkSession, root: str) -> DataFrame:
     try:
         return ingest_plan.read_ingested(spark, f"{root}/raw_weather", f"{root}/run_ledger").drop(tables.PARTITION_KEY)
@@ -447,6 +459,26 @@ def stream_publish_observations(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.schema("topic string, key binary, value binary").parquet(f"{root}/topic")
 
 
+def stream_store_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a table that holds each reading once; return the table."""
+    prepare_session(spark)
+    root = new_job_dir(spark, "readings")
+    table = reading_stream.ReadingTable(root)
+    source = tables.stream_messages(spark, _path(tables_dir, "weather_messages"))
+    reading_stream.start_storing(source, table, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return table.read(spark)
+
+
+def stream_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic to the end; return the frost and heat alerts per city."""
+    prepare_session(spark)
+    root = new_job_dir(spark, "alerts")
+    log = alert_stream.AlertLog(root)
+    source = tables.stream_messages(spark, _path(tables_dir, "weather_messages"))
+    alert_stream.start_alerts(source, log, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return log.read(spark)
+
+
 def stream_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw table as hourly inserts; return the current-weather table."""
     prepare_session(spark)

@@ -209,7 +209,7 @@ def read_rejects(spark: SparkSession, rejects_path: str, ledger_path: str) -> Da
             .where(F.col(LOAD_KEY) == F.col("current_load")).select(*REJECT_NAMES))
 
 
-def _write_by_load(df: DataFrame, path: str) -> None:
+def write_by_load(df: DataFrame, path: str) -> None:
     """Write rows below their ``load_id``, replacing what that load wrote before."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_KEY).parquet(path))
@@ -285,12 +285,12 @@ def ingest_runs(spark: SparkSession, responses: DataFrame, raw_path: str, writte
         append_ledger(ledger_rows(loads, STARTED, written_at), ledger_path)
     if rejects_path:
         rejects = runs.where(F.col("reject_reason").isNotNull()).join(broadcast_if_small(loads), "run_hour")
-        _write_by_load(rejects.select(*REJECT_NAMES, "run_hour", LOAD_KEY), rejects_path)
+        write_by_load(rejects.select(*REJECT_NAMES, "run_hour", LOAD_KEY), rejects_path)
     reports = write_runs(runs, loads, raw_path, written_at, by_load=load_of is not None)
     if snapshot_path:
         written_rows = passing_rows(runs, reports, written_at).drop("run_hour")
         snapshot = current_snapshot(written_rows, written_at)
-        _write_by_load(snapshot.withColumns({"written_at": ts_lit(written_at), WRITTEN_BY: F.lit(load_id),
+        write_by_load(snapshot.withColumns({"written_at": ts_lit(written_at), WRITTEN_BY: F.lit(load_id),
                                              LOAD_KEY: F.lit(snapshot_key or load_id)}), snapshot_path)
     if ledger_path:
         append_ledger(ledger_rows(reports, DONE, written_at), ledger_path)

@@ -38,6 +38,14 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.where(F.col(PART) > upto).unionByName(spark.read.schema(f"{schema}, {PART} long").parquet(f"{path}/folded/upto={upto}"))
 
 
+def parts_before(spark: SparkSession, path: str, schema: str, part: int) -> DataFrame:
+    """Rows of the parts with smaller numbers; none if nothing was written yet."""
+    try:
+        return read_parts(spark, path, schema).where(F.col(PART) < part)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {PART} long")
+
+
 def compact(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Fold all parts so far into one; ``fold`` has to keep each row's greatest part number.
 
