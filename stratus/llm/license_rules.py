@@ -2,7 +2,7 @@
 
 Patterns match lower-case text; a space stands for any run of white space and
 punctuation between words. A rule applies only to texts that hold its keyword, with
-one blank for each such run.
+one blank for each such run and before the text, and its version number as it stands.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ class Rule(NamedTuple):
     priority: int
     keyword: str
     pattern: str
+    number: str
 
 
 #: Label, keyword, name pattern, and the versions that exist.
@@ -31,7 +32,7 @@ FAMILIES = [
     ("apache", "apache", r"apache(?: software)? licen[cs]e", ("1.0", "1.1", "2.0")),
     ("apache", "apache", r"apache", ("2.0",)),
     ("mpl", "mozilla public", r"mozilla public licen[cs]e", ("1.0", "1.1", "2.0")),
-    ("mpl", "mpl", r"mpl", ("1.0", "1.1", "2.0")),
+    ("mpl", " mpl", r"mpl", ("1.0", "1.1", "2.0")),
     ("epl", "eclipse public", r"eclipse public licen[cs]e", ("1.0", "2.0")),
     ("edl", "eclipse distribution", r"eclipse distribution licen[cs]e", ("1.0",)),
     ("eupl", "european union public", r"european union public licen[cs]e", ("1.0", "1.1", "1.2")),
@@ -58,9 +59,9 @@ FAMILIES = [
     ("qpl", "q public", r"q public licen[cs]e", ("1.0",)),
     ("ms-pl", "microsoft public", r"microsoft public licen[cs]e", ()),
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[cs]e", ()),
-    ("isc", "isc", r"isc licen[cs]e", ()),
+    ("isc", " isc licen", r"isc licen[cs]e", ()),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e", ()),
-    ("mit", "mit", r"(?<!per|sub|com|ad|o|li)mit licen[cs]e", ()),
+    ("mit", " mit licen", r"(?<!per|sub|com|ad|o|li)mit licen[cs]e", ()),
     ("mit", "x11", r"x11 licen[cs]e", ()),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[cs]e", ()),
     ("postgresql", "postgresql", r"postgresql licen[cs]e", ()),
@@ -115,8 +116,9 @@ GAP = 12
 _GAP, _BEFORE, _AFTER = rf"[^a-z0-9]{{1,{GAP}}}", r"(?<![a-z0-9])", r"(?![a-z0-9])"
 
 
-def _rule(label: str, priority: int, keyword: str, pattern: str) -> Rule:
-    return Rule(label, priority, keyword, _BEFORE + pattern.replace(" ?", r"[^a-z0-9]?").replace(" ", _GAP) + _AFTER)
+def _rule(label: str, priority: int, keyword: str, pattern: str, version: str = "") -> Rule:
+    return Rule(label, priority, keyword, _BEFORE + pattern.replace(" ?", r"[^a-z0-9]?").replace(" ", _GAP) + _AFTER,
+                version.removesuffix(".0"))
 
 
 def _version(number: str) -> str:
@@ -129,20 +131,20 @@ def rules() -> list[Rule]:
     found = [_rule(label, 1, keyword, pattern) for label, keyword, pattern in NOTICES]
     for label, keyword, name, versions in FAMILIES:
         for number in versions:
-            found.append(_rule(f"{label}-{number}", 2, keyword, name + _version(number)))
+            found.append(_rule(f"{label}-{number}", 2, keyword, name + _version(number), number))
             found.append(_rule(f"{label}-{number}-or-later", 1, keyword,
-                               name + _version(number) + r"(?: of the licen[cs]e)?(?: or(?: at your option)?(?: any)? later|\+)"))
+                               name + _version(number) + r"(?: of the licen[cs]e)?(?: or(?: at your option)?(?: any)? later|\+)", number))
         if name != "apache":
             found.append(_rule(label, 3, keyword, name))
     for code, words in CC_ELEMENTS.items():
         short = "cc " + code.replace("-", " ")
         for number in CC_VERSIONS:
-            found.append(_rule(f"cc-{code}-{number}", 2, "cc", short + _version(number)))
+            found.append(_rule(f"cc-{code}-{number}", 2, " cc by", short + _version(number), number))
             found.append(_rule(f"cc-{code}-{number}", 2, "creative commons",
-                               rf"creative commons {words}(?: licen[cs]e)?" + _version(number)))
+                               rf"creative commons {words}(?: licen[cs]e)?" + _version(number), number))
             found.append(_rule(f"cc-{code}-{number}", 1, "creativecommons org",
-                               rf"creativecommons org licenses {code.replace('-', ' ')}" + _version(number)))
-        found.append(_rule(f"cc-{code}", 3, "cc", short))
+                               rf"creativecommons org licenses {code.replace('-', ' ')}" + _version(number), number))
+        found.append(_rule(f"cc-{code}", 3, " cc by", short))
         found.append(_rule(f"cc-{code}", 3, "creative commons", rf"creative commons {words}"))
     found.append(_rule("creative-commons", 4, "creative commons", "creative commons"))
     found.append(_rule("unknown", 4, "licen", r"(?:licen[cs]ed under|released under|under the terms of|subject to) (?:the |an |a )?[a-z0-9 .-]{0,40}licen[cs]e"))

@@ -1,7 +1,7 @@
-"""Licence detection with ordered signature rules, in plain SQL functions.
+"""Licence detection with ordered signature rules.
 
-One cheap pattern picks the texts that may speak of a licence. Each rule then
-applies only where its keyword occurs. Detections are intervals of the text: one that lies
+One cheap look at each text's bytes counts its words and picks the texts that may speak of a licence.
+Rules are SQL functions that see only those, and each applies only where its keyword occurs. Detections are intervals of the text: one that lies
 inside another of equal or higher priority is dropped, and so is one that
 holds a detection of higher priority. Texts never leave their row, so the scan
 needs no shuffle.
@@ -9,12 +9,16 @@ needs no shuffle.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.common import map_batches, text_slices
 from stratus.llm.license_rules import GAP, rules
 
 #: Phrases whose places are counted word by word, and their labels.
@@ -36,6 +40,37 @@ _ANY_PHRASE = rf"(?<!{_WORD})(?:{'|'.join(map(_phrase, PHRASES))})(?!{_WORD})"
 #: Whatever parts two words for longer than rules allow, such as deep indents and rows of comment marks.
 _LONG_GAP = rf"([^a-z0-9]{{{GAP // 2}}})[^a-z0-9]+([^a-z0-9]{{{GAP // 2}}})"
 _SPAN = "struct<start:int,end:int,priority:int,label:string>"
+#: Bytes that belong to words, as ``_WORD`` has it for characters.
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def screened(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id, number of words, and text, which is null where no rule or phrase can match."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    stems = [stem.encode() for stem in GATE]
+
+    def work(batch: pa.RecordBatch):
+        for part in text_slices(batch):
+            raw = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
+            joined = b"\n".join([*raw, b""])
+            starts = np.flatnonzero(np.diff(_IN_WORD[np.frombuffer(joined, dtype=np.uint8)].view(np.int8), prepend=0) == 1)
+            n_words = np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in raw])), prepend=0)
+            suspects = [t if any(stem in low for stem in stems) else None for t, low in zip(raw, map(bytes.lower, raw), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(suspects, pa.binary()).view(pa.string())],
+                ["doc_id", "n_words", "text"])
+
+    return map_batches(docs.select("doc_id", "text"), work, f"doc_id {kind}, n_words long, text string")
+
+
+def _rule_table() -> Column:
+    """All rules by keyword, as one constant."""
+    by_keyword: dict[str, list[dict]] = {}
+    for rule in rules():
+        by_keyword.setdefault(rule.keyword, []).append(rule._asdict())
+    table = [{"keyword": keyword, "rules": own} for keyword, own in by_keyword.items()]
+    return F.from_json(F.lit(json.dumps(table)),
+                       "array<struct<keyword:string,rules:array<struct<label:string,priority:int,pattern:string,number:string>>>>")
 
 
 def _has_place(places: str, phrase: str) -> Column:
@@ -52,7 +87,7 @@ def _windows(pieces: Column) -> Column:
     Rules look at these alone. Each stretch also has the start of the next one, longer
     than any match, and the end of the one before, so that no word is cut; ``end`` is where a window
     stops inside the text. In ``plain``, one
-    blank stands for whatever parts two words, such as line ends and comment marks.
+    blank stands for whatever parts two words, such as line ends and comment marks, and one comes first.
     """
     none = F.lit("")
 
@@ -67,7 +102,7 @@ def _windows(pieces: Column) -> Column:
     return F.transform(
         F.filter(F.transform(pieces, widened), lambda window: _suspect(window["text"])),
         lambda window: F.struct(window["offset"].alias("offset"), window["end"].alias("end"), window["text"].alias("text"),
-                                F.regexp_replace(window["text"], F.lit("[^a-z0-9]+"), F.lit(" ")).alias("plain")))
+                                F.concat(F.lit(" "), F.regexp_replace(window["text"], F.lit("[^a-z0-9]+"), F.lit(" "))).alias("plain")))
 
 
 def _suspect(text: Column) -> Column:
@@ -152,27 +187,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     surest one, 0 without any. Null and empty texts have no words and no labels. Each input row gives
     one row; columns other than doc_id and text are not read.
     """
-    by_keyword: dict[str, list[Column]] = {}
-    for rule in rules():
-        by_keyword.setdefault(rule.keyword, []).append(F.struct(
-            F.lit(rule.label).alias("label"), F.lit(rule.priority).alias("priority"), F.lit(rule.pattern).alias("pattern")))
-    table = F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*own).alias("rules"))
-                      for keyword, own in by_keyword.items()])
+    table = _rule_table()
     words = lambda text: F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long")
-    text = F.coalesce("text", F.lit(""))
-    seen = docs.select("doc_id", F.lower(text).alias("text"), words(text).alias("n_words")).withColumn(
-        "suspect", _suspect(F.col("text")))
-    suspect, text = F.col("suspect"), F.col("text")
+    seen = screened(docs).withColumn("text", F.lower("text"))
+    text = F.col("text")
     applied = lambda window: F.flatten(F.transform(
-        F.filter(table, lambda entry: F.contains(window["plain"], entry["keyword"])), lambda entry: entry["rules"]))
+        F.filter(table, lambda entry: F.contains(window["plain"], entry["keyword"])),
+        lambda entry: F.filter(entry["rules"], lambda rule: F.contains(window["text"], rule["number"]))))
     places = lambda window: F.flatten(F.transform(applied(window), lambda rule: _spans(window, rule)))
-    short = F.when(suspect, F.regexp_replace(text, F.lit(_LONG_GAP), F.lit("$1$2")))
-    seen = (seen.withColumn("short", short).withColumn("pieces", _pieces(F.col("short")))
+    seen = (seen.withColumn("short", F.regexp_replace(text, F.lit(_LONG_GAP), F.lit("$1$2")))
+            .withColumn("pieces", _pieces(F.col("short")))
             .withColumn("windows", _windows(F.col("pieces"))))
     places = seen.withColumns({
         "spans": F.flatten(F.transform("windows", places)),
-        "around": F.when(suspect & text.rlike(_ANY_PHRASE), F.split(text, _ANY_PHRASE, -1)),
-        "phrases": F.when(suspect, F.regexp_extract_all(text, F.lit(_ANY_PHRASE), F.lit(0)))})
+        "around": F.when(text.rlike(_ANY_PHRASE), F.split(text, _ANY_PHRASE, -1)),
+        "phrases": F.regexp_extract_all(text, F.lit(_ANY_PHRASE), F.lit(0))})
     last_words = words(F.element_at("phrases", -1)) + words(F.element_at("around", -1))
     phrase_labels = F.array_compact(F.array(*[
         F.when(_has_place("phrases", phrase), F.lit(label))

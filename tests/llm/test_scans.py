@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from stratus.llm.common import WordHashes
 from stratus.llm.decontaminate import benchmark_leaks, without_leaks
 from stratus.llm.license_rules import rules
-from stratus.llm.licenses import GATE, PHRASES, scan_licenses
+from stratus.llm.licenses import GATE, PHRASES, scan_licenses, screened
 from stratus.llm.lm_scoring import (
     CODE_BITS, KINDS, NEXT_BITS, SLOTS, BitMixer, Tokens, _codes, find_kinds, refine_kinds, refine_weights, score_texts,
 )
@@ -79,6 +79,25 @@ def test_licences_are_found_across_lines_and_comment_marks(spark):
     assert all(label in r.labels.split(",") for r, label in zip(sorted(found), cases.values(), strict=True)), found
 
 
+def test_rules_see_only_texts_that_may_speak_of_a_licence(spark):
+    texts = ["", None, "Some plain é-text, 9 words: no more, no less", "An EXAMPLE", "x", "MIT\nLicense", "漢 字\x7f_a"]
+    found = screened(spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(2)).collect()
+    assert {r.doc_id: (r.n_words, r.text) for r in found} == {
+        i: (phrase_places(t)[0], t if i in (3, 5) else None) for i, t in enumerate(texts)}
+
+
+def test_rules_without_their_keyword_or_number_match_nothing():
+    texts = ["cc by-sa 3.0", "mpl-2.0", "(MPL) version 1.1", "isc license", "mit licence", "gnu gpl v3.0 or later", "php license 3.01",
+             "creative commons attribution 4", "apache license, version 2.0", "creativecommons.org/licenses/by/2.5", "example 2", "gplv2+"]
+    matched = 0
+    for text in map(str.lower, texts):
+        plain = " " + re.sub("[^a-z0-9]+", " ", text)
+        hits = [r for r in rules() if re.search(re.sub(r"\(\?<!per\|[^)]*\)", "", r.pattern), text)]
+        matched += bool(hits)
+        assert all(r.keyword in plain and r.number in text for r in hits), (text, hits)
+    assert matched == len(texts) - 1
+
+
 def test_every_rule_can_pass_the_gate():
     assert len(rules()) > 300
     assert all(any(stem in r.keyword for stem in GATE) or "licen" in r.pattern or "may not be" in r.pattern for r in rules())
