@@ -150,8 +150,9 @@ def _links_in_block(rows: pd.DataFrame, percent: int, needed: dict[int, int]) ->
     """Links between components among the rows of one or two chunks of a bucket."""
     groups = {c: i for i, c in enumerate(dict.fromkeys(rows["component"]))}
     group = rows["component"].map(groups).to_numpy()
-    signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint32).reshape(-1, HASHES)
     sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+    # Signatures follow from the sets, so they need not travel with every copy of a row.
+    signatures = np.stack([signature(s) for s in sets])
     ids, found = rows["doc_id"].tolist(), []
     for i in range(len(rows) - 1):
         others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
@@ -163,8 +164,8 @@ def _links_in_block(rows: pd.DataFrame, percent: int, needed: dict[int, int]) ->
     return found
 
 
-def _leftover_links(buckets: DataFrame, labels: DataFrame, features: DataFrame, docs: DataFrame, shingle_words: int,
-                    percent: int, needed: dict[int, int], chunk: int = 400) -> DataFrame:
+def _leftover_links(buckets: DataFrame, labels: DataFrame, docs: DataFrame, shingle_words: int, percent: int,
+                    needed: dict[int, int], chunk: int = 400) -> DataFrame:
     """Links between different components that met in a bucket of three or more."""
     members = stored(buckets.join(labels, "doc_id", "left")
                      .withColumn("component", F.coalesce("component", "doc_id")), "members")
@@ -175,9 +176,7 @@ def _leftover_links(buckets: DataFrame, labels: DataFrame, features: DataFrame,
     # Bands that gather the same documents need one look.
     mixed = mixed.groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     rows = stored(members.join(mixed, "bucket"), "members")
-    wanted = rows.select("doc_id").distinct()
-    known = (features.select("doc_id", "signature").join(wanted, "doc_id", "left_semi")
-             .join(_sets_of(docs, wanted, shingle_words), "doc_id"))
+    known = _sets_of(docs, rows.select("doc_id").distinct(), shingle_words)
     chunks = F.ceil(F.col("n") / chunk).cast("int")
     own = F.pmod(F.xxhash64("doc_id", F.lit(5)), chunks).cast("int")
     blocks = (rows.withColumn("own", own)
@@ -215,8 +214,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     pairs = stored(buckets.filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
     links = stored(_verified(pairs, leaders, docs, shingle_words, percent, needed), "links")
     labels = components(links).withColumnRenamed("node", "doc_id")
-    more = stored(_leftover_links(buckets.select("doc_id", "bucket"), labels, leaders, docs, shingle_words, percent, needed),
-                  "links")
+    more = stored(_leftover_links(buckets.select("doc_id", "bucket"), labels, docs, shingle_words, percent, needed), "links")
     if not more.isEmpty():
         labels = components(links.union(more)).withColumnRenamed("node", "doc_id")
     class_of = (first.join(labels.withColumnRenamed("doc_id", "first"), "first", "left")

@@ -13,7 +13,7 @@ import pytest
 from stratus.llm.components import components
 from stratus.llm.embedding_dedup import _linked_blocks, bucket_ids, rotations_for, similar_vectors
 from stratus.llm.line_dedup import repeated_lines, without_repeats
-from stratus.llm.minhash_dedup import near_duplicates, needed_matches, plausible, signature
+from stratus.llm.minhash_dedup import _links_in_block, near_duplicates, needed_matches, plausible, signature
 
 DOCS = "doc_id long, text string"
 
@@ -74,6 +74,14 @@ def test_signature_batches_keep_similar_and_drop_distant_pairs():
     assert plausible(*pairs, needed_matches(0.8, 1e-5)).tolist() == [0]
 
 
+def test_links_in_a_block_need_only_the_sets():
+    rng = np.random.default_rng(4)
+    base = np.sort(rng.integers(0, 2**63, 300, dtype=np.uint64))
+    near, far = base[10:], np.sort(rng.integers(0, 2**63, 300, dtype=np.uint64))
+    rows = pd.DataFrame({"doc_id": [1, 2, 3, 4], "component": [1, 2, 3, 1], "shingles": [s.tobytes() for s in (base, near, far, base)]})
+    assert _links_in_block(rows, 80, needed_matches(0.8, 1e-5)) == [(1, 2)]
+
+
 def test_components_of_chains_stars_and_self_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
