@@ -1,7 +1,7 @@
 """Licence detection with ordered signature rules.
 
-One cheap look at each text's bytes counts its words and picks the texts that may speak of a licence.
-Rules are SQL functions that see only those, and each applies only where its keyword occurs. Detections are intervals of the text: one that lies
+Everything is plain SQL functions. A few single words pick the texts that may speak of a licence. Rules
+see only those, and each applies only where its keyword occurs. Detections are intervals of the text: one that lies
 inside another of equal or higher priority is dropped, and so is one that
 holds a detection of higher priority. Texts never leave their row, so the scan
 needs no shuffle.
@@ -13,12 +13,9 @@ import json
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import map_batches, text_slices
 from stratus.llm.license_rules import GAP, rules
 
 #: Phrases whose places are counted word by word, and their labels.
@@ -40,27 +37,18 @@ _ANY_PHRASE = rf"(?<!{_WORD})(?:{'|'.join(map(_phrase, PHRASES))})(?!{_WORD})"
 #: Whatever parts two words for longer than rules allow, such as deep indents and rows of comment marks.
 _LONG_GAP = rf"([^a-z0-9]{{{GAP // 2}}})[^a-z0-9]+([^a-z0-9]{{{GAP // 2}}})"
 _SPAN = "struct<start:int,end:int,priority:int,label:string>"
-#: Bytes that belong to words, as ``_WORD`` has it for characters.
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def screened(docs: DataFrame) -> DataFrame:
-    """Each row's doc_id, number of words, and text, which is null where no rule or phrase can match."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    stems = [stem.encode() for stem in GATE]
+def _word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long")
 
-    def work(batch: pa.RecordBatch):
-        for part in text_slices(batch):
-            raw = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
-            joined = b"\n".join([*raw, b""])
-            starts = np.flatnonzero(np.diff(_IN_WORD[np.frombuffer(joined, dtype=np.uint8)].view(np.int8), prepend=0) == 1)
-            n_words = np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in raw])), prepend=0)
-            suspects = [t if any(stem in low for stem in stems) else None for t, low in zip(raw, map(bytes.lower, raw), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(suspects, pa.binary()).view(pa.string())],
-                ["doc_id", "n_words", "text"])
 
-    return map_batches(docs.select("doc_id", "text"), work, f"doc_id {kind}, n_words long, text string")
+def screened(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id, number of words, and text, which is null where no rule or phrase can match."""
+    text = F.coalesce("text", F.lit(""))
+    lowered = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lowered"))
+    return lowered.select("doc_id", _word_count(F.col("text")).alias("n_words"),
+                          F.when(_suspect(F.col("lowered")), F.col("text")).alias("text"))
 
 
 def _rule_table() -> Column:
@@ -188,7 +176,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     one row; columns other than doc_id and text are not read.
     """
     table = _rule_table()
-    words = lambda text: F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long")
     seen = screened(docs).withColumn("text", F.lower("text"))
     text = F.col("text")
     applied = lambda window: F.flatten(F.transform(
@@ -202,13 +189,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "spans": F.flatten(F.transform("windows", places)),
         "around": F.when(text.rlike(_ANY_PHRASE), F.split(text, _ANY_PHRASE, -1)),
         "phrases": F.regexp_extract_all(text, F.lit(_ANY_PHRASE), F.lit(0))})
-    last_words = words(F.element_at("phrases", -1)) + words(F.element_at("around", -1))
+    last_words = _word_count(F.element_at("phrases", -1)) + _word_count(F.element_at("around", -1))
     phrase_labels = F.array_compact(F.array(*[
         F.when(_has_place("phrases", phrase), F.lit(label))
         for phrase, label in PHRASES.items()]))
     found = places.select(
         "doc_id", "n_words", F.when(F.col("around").isNull(), 0).otherwise(F.size("around") - 1).cast("long").alias("n_base"),
-        words(F.get("around", F.lit(0))).alias("first_word"),
+        _word_count(F.get("around", F.lit(0))).alias("first_word"),
         F.when(F.col("around").isNotNull(), F.col("n_words") - last_words).alias("last_word"),
         F.when(F.col("around").isNull(), F.array().cast("array<string>")).otherwise(phrase_labels).alias("base"),
         F.when(F.size("spans") > 0, _resolved(F.col("spans")))

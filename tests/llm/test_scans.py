@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from conftest import physical_plan
 from tokenizers import Tokenizer
 
 from stratus.llm.common import WordHashes
@@ -86,6 +87,12 @@ def test_rules_see_only_texts_that_may_speak_of_a_licence(spark):
         i: (phrase_places(t)[0], t if i in (3, 5) else None) for i, t in enumerate(texts)}
 
 
+def test_licences_are_found_by_sql_functions_alone(spark):
+    plan = physical_plan(scan_licenses(spark.createDataFrame([(1, "MIT license")], DOCS)))
+    assert "Project" in plan
+    assert not any(step in plan for step in ("MapInArrow", "MapInPandas", "Python", "Exchange"))
+
+
 def test_rules_without_their_keyword_or_number_match_nothing():
     texts = ["cc by-sa 3.0", "mpl-2.0", "(MPL) version 1.1", "isc license", "mit licence", "gnu gpl v3.0 or later", "php license 3.01",
              "creative commons attribution 4", "apache license, version 2.0", "creativecommons.org/licenses/by/2.5", "example 2", "gplv2+"]
