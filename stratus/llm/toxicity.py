@@ -27,6 +27,8 @@ _SPAN_WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 STARTS = (4, 5, 6)
 #: Likelihood ratios from which a word may count as telling; each training picks one.
 LEVELS = (12.0, 15.0, 20.0, 25.0, 30.0, 40.0, 60.0)
+#: Words and texts that training looks at together, so that its memory hardly grows with the sample.
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 18, 20
 
 
 def scan_odds(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray, width: int = 256) -> np.ndarray:
@@ -169,11 +171,13 @@ def word_evidence(names: list[bytes], kind: np.ndarray, doc: np.ndarray, toxic:
     evidence = np.zeros(len(names))
     counted = fit[doc]
     number = np.cumsum(fit) - 1
+    pairs = np.unique(kind[counted].astype(np.int64) * len(toxic) + number[doc[counted]])
+    kind, doc = pairs // len(toxic), pairs % len(toxic)
     for cut in (None, *STARTS):
         forms: dict[bytes, int] = {}
         form = np.fromiter((forms.setdefault(w[:cut], len(forms)) for w in names), dtype=np.int64, count=len(names))
         ratio = np.zeros(len(forms))
-        found = _ratios(form[kind[counted]], number[doc[counted]], toxic[fit])
+        found = _ratios(form[kind], doc, toxic[fit])
         ratio[:len(found)] = found
         evidence = np.maximum(evidence, ratio[form])
     return evidence
@@ -228,7 +232,8 @@ def train(texts: list[str], toxic: list[int], share: float | None = None, bucket
         return model
     rest = ~fit if len(set(label[~fit])) == 2 else fit
     sizes, kind, names = np.array([len(c) for c in coded]), np.concatenate(coded), list(kinds)
-    doc = np.repeat(np.arange(len(coded)), sizes)
+    doc = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+    del coded, kinds
     evidence = word_evidence(names, kind, doc, marked, learned)
     top = np.zeros(len(distinct))
     np.maximum.at(top, np.array(chosen)[doc], evidence[kind])
@@ -236,7 +241,9 @@ def train(texts: list[str], toxic: list[int], share: float | None = None, bucket
     used = learned[doc]
     tags = (telling[kind] & (marked[doc] > 0))[used].astype(np.float64)
     _fit_field(model, names, kind[used], sizes[learned], tags, steps)
-    summary = model.summaries(*model.tag([plain_words(t) for t, use in zip(distinct, rest, strict=True) if use]))
+    unseen = [t for t, use in zip(distinct, rest, strict=True) if use]
+    summary = np.concatenate([model.summaries(*model.tag([plain_words(t) for t in unseen[i:i + TEXTS_AT_ONCE]]))
+                              for i in range(0, len(unseen), TEXTS_AT_ONCE)])
     model.score_weights = _logistic(summary, label[rest])
     # The sample may hold more toxic texts than there are elsewhere.
     model.score_weights[0] += _log_odds(share) - _log_odds(label[rest].mean())
@@ -247,33 +254,51 @@ def train(texts: list[str], toxic: list[int], share: float | None = None, bucket
 def _fit_field(model: ToxicityModel, names: list[bytes], kind: np.ndarray, sizes: np.ndarray, tags: np.ndarray,
                steps: int) -> None:
     """Climb the conditional likelihood of the tags by scaled gradients over all texts."""
-    index, bucket, value = word_features(names, len(model.weights))
+    parts = [word_features(names[i:i + WORDS_AT_ONCE], len(model.weights)) for i in range(0, len(names), WORDS_AT_ONCE)]
+    index = np.concatenate([part[0] + i * WORDS_AT_ONCE for i, part in enumerate(parts)])
+    bucket, value = (np.concatenate([part[k] for part in parts]) for k in (1, 2))
+    del parts
+    starts = np.cumsum(sizes) - sizes
     first = np.zeros(len(kind), dtype=bool)
-    first[np.cumsum(sizes) - sizes] = True
+    first[starts] = True
+    # Stretches of whole texts: chances in one text do not depend on another.
+    cuts = [*starts[np.flatnonzero(np.diff(starts // WORDS_AT_ONCE, prepend=-1))].tolist(), len(kind)]
+    stretches = [slice(*ends) for ends in zip(cuts, cuts[1:])]
     inner = np.flatnonzero(~first)
     pair = np.bincount((tags[inner - 1] * 2 + tags[inner]).astype(np.int64), minlength=4).reshape(2, 2) + 1.0
+    del inner
     # Transitions start from the tags' own counts, freed of what the words explain.
     model.moves = pair / pair.sum(axis=1, keepdims=True)
     speed = np.full(len(model.weights), 1e-8)
     prior, bias_speed = 1e-3, 1e-8
+    missed = np.empty(len(kind))
     for _ in range(steps):
         logits = np.bincount(index, model.weights[bucket] * value, len(names)) + model.bias
-        odds = np.exp(np.clip(logits, -30, 30))[kind]
-        chance, forward, backward = marginals(odds, first, model.moves)
-        error = np.bincount(kind, tags - chance, len(names))
+        word_odds = np.exp(np.clip(logits, -30, 30))
+        expected = np.ones((2, 2))
+        for part in stretches:
+            odds = word_odds[kind[part]]
+            chance, forward, backward = marginals(odds, first[part], model.moves)
+            missed[part] = tags[part] - chance
+            expected += _expected_moves(odds, forward, backward, np.flatnonzero(~first[part]), model.moves)
+        error = np.bincount(kind, missed, len(names))
         gradient = np.bincount(bucket, error[index] * value, len(model.weights)) - prior * model.weights
         speed += gradient ** 2
         model.weights += 0.5 * gradient / np.sqrt(speed)
         bias_speed += error.sum() ** 2
         model.bias += 0.5 * error.sum() / np.sqrt(bias_speed)
-        before, now = forward[inner - 1], odds[inner] * backward[inner]
-        joint = np.stack([np.full(len(inner), model.moves[0, 0]), model.moves[0, 1] * now,
-                          before * model.moves[1, 0], before * model.moves[1, 1] * now])
-        expected = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2) + 1.0
         model.moves = model.moves * (pair / expected) ** 0.3
         model.moves /= model.moves.sum(axis=1, keepdims=True)
 
 
+def _expected_moves(odds: np.ndarray, forward: np.ndarray, backward: np.ndarray, inner: np.ndarray,
+                    moves: np.ndarray) -> np.ndarray:
+    """How often each tag is expected to follow each other one; ``inner`` are the words that do not begin a text."""
+    before, now = forward[inner - 1], odds[inner] * backward[inner]
+    joint = np.stack([np.full(len(inner), moves[0, 0]), moves[0, 1] * now, before * moves[1, 0], before * moves[1, 1] * now])
+    return (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
     """Logistic regression by Newton's method with a small ridge."""
     w = np.zeros(x.shape[1])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -92,6 +93,18 @@ def test_rare_insults_are_learned_and_scores_fit_the_share_of_toxic_texts():
     assert model.scores(*model.tag([plain_words(text(0)) for _ in range(100)])).max() < 0.3
 
 
+def test_training_takes_little_more_memory_than_its_words():
+    rng = random.Random(6)
+    # Made-up texts: 1.2 million words of a small vocabulary, with one made-up insult in every other text.
+    words = made_up_text(rng, "aa", 3000).split()
+    texts = [" ".join(rng.choices(words, k=6000)) + (" grobnik" if i % 2 else "") for i in range(200)]
+    tracemalloc.start()
+    train(texts, [i % 2 for i in range(200)], steps=1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 80 * 1_200_000, peak
+
+
 def test_pipeline_handles_odd_rows_and_keeps_columns(spark, scratch):
     rng = random.Random(3)
     passage = made_up_text(rng, "aa", 80)
